@@ -21,7 +21,7 @@ def _strict(label: Column, parsed: Column, what: str) -> Column:
 def parse_month_label(c: Column | str) -> Column:
     """``Oct-19`` -> 2019-10-01. Two-digit years 69 to 99 are 19yy, 00 to 68 are 20yy."""
     label = _col(c)
-    parsed = F.try_to_date(label, F.lit("MMM-yy"))
+    parsed = F.try_to_date(label, "MMM-yy")
     # Spark reads "yy" as 2000-2099; move 2069-2099 back a century.
     fixed = F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
     return _strict(label, fixed, "month")
@@ -30,7 +30,7 @@ def parse_month_label(c: Column | str) -> Column:
 def parse_month_year(c: Column | str) -> Column:
     """``July 2023`` (full month name, four-digit year) -> 2023-07-01."""
     label = _col(c)
-    return _strict(label, F.try_to_date(label, F.lit("MMMM yyyy")), "month and year")
+    return _strict(label, F.try_to_date(label, "MMMM yyyy"), "month and year")
 
 
 _QUARTER_LABEL = r"^(\d{4}) Q([1-4])$"

@@ -15,12 +15,13 @@ WHITESPACE_CLASS = (
 )
 
 _EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# Patterns use UNIX_LINES ("(?d)") so "." and "$" treat only "\n" as a line end.
 # A single footnote reference at the very end of a label, with the whitespace before it.
-_TRAILING_NOTE = WHITESPACE_CLASS + r"*\[Note \p{Nd}+\]$"
+_TRAILING_NOTE = r"(?d)" + WHITESPACE_CLASS + r"*\[Note \p{Nd}+\]$"
 # Any bracketed remark, shortest match, e.g. "[x]" or "[Note 3]".
-_BRACKETED = r"\[.*?\]"
+_BRACKETED = r"(?d)\[.*?\]"
 # Any parenthesised remark, shortest match, e.g. the speed label "(25kW+)".
-_PARENTHESISED = r"\(.*?\)"
+_PARENTHESISED = r"(?d)\(.*?\)"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionstats.plans import measures, models
+from regionstats.plans import cleaning, measures, models
 from regionstats.sources.tables import read_table
 
 
@@ -119,3 +119,44 @@ def coverage_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     closure = _closure(spark, data_dir)
     chargers = _chargers(spark, data_dir)
     return measures.coverage_gap(chargers, models.chargers_atomic(chargers, closure), closure)
+
+
+# Cleaning.
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sheet_cells")
+
+
+def clean_chargers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, fast and other devices by region and quarter, from every charger workbook."""
+    return cleaning.clean_chargers(_cells(spark, data_dir))
+
+
+def clean_chargers_per_100k_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per 100,000 people by region and quarter, from every charger workbook."""
+    return cleaning.clean_chargers_per_100k(_cells(spark, data_dir))
+
+
+def clean_devices_speeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices by speed band and month with shares."""
+    return cleaning.clean_devices_speeds(_cells(spark, data_dir))
+
+
+def clean_devices_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices by location type and month with shares."""
+    return cleaning.clean_devices_locations(_cells(spark, data_dir))
+
+
+def clean_urban_rural_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices by rural-urban class and quarter with shares."""
+    return cleaning.clean_urban_rural(_cells(spark, data_dir))
+
+
+def clean_ev_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles by region, quarter end and fuel, from every vehicle workbook."""
+    return cleaning.clean_ev_registrations(_cells(spark, data_dir))
+
+
+def rapid_share_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rapid devices and their share, first to latest month, per charger release."""
+    return measures.rapid_share_shift(cleaning.clean_devices_speeds(_cells(spark, data_dir)))
