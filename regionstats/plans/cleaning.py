@@ -236,27 +236,27 @@ _SQL_WS = (
 )
 
 
-def _sql_trim(e: str) -> str:
+def sql_trim(e: str) -> str:
     return f"regexp_replace({e}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
 
 
-def _sql_note(e: str) -> str:
-    return _sql_trim(f"regexp_replace({e}, '{_SQL_WS}*\\[Note \\p{{Nd}}+\\]\\n?$', '')")
+def sql_note(e: str) -> str:
+    return sql_trim(f"regexp_replace({e}, '{_SQL_WS}*\\[Note \\p{{Nd}}+\\]\\n?$', '')")
 
 
-def _sql_brackets(e: str) -> str:
-    return _sql_trim(f"regexp_replace({e}, '\\[.*?\\]', '', 'g')")
+def sql_brackets(e: str) -> str:
+    return sql_trim(f"regexp_replace({e}, '\\[.*?\\]', '', 'g')")
 
 
-def _sql_parens(e: str) -> str:
-    return _sql_trim(f"regexp_replace({e}, '\\(.*?\\)', '', 'g')")
+def sql_parens(e: str) -> str:
+    return sql_trim(f"regexp_replace({e}, '\\(.*?\\)', '', 'g')")
 
 
-def _sql_collapse(e: str) -> str:
+def sql_collapse(e: str) -> str:
     return f"regexp_replace({e}, '{_SQL_WS}+', ' ', 'g')"
 
 
-def _sql_num(e: str) -> str:
+def sql_num(e: str) -> str:
     pattern = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
     return (
         f"CASE WHEN regexp_matches({e}, '{pattern}') "
@@ -264,19 +264,19 @@ def _sql_num(e: str) -> str:
     )
 
 
-def _sql_month(e: str) -> str:
+def sql_month(e: str) -> str:
     return f"CAST(try_strptime({e}, '%b-%y') AS DATE)"
 
 
-def _sql_month_year(e: str) -> str:
+def sql_month_year(e: str) -> str:
     return f"CAST(try_strptime({e}, '%B %Y') AS DATE)"
 
 
-def _sql_release(e: str) -> str:
+def sql_release(e: str) -> str:
     return f"string_split({e}, '/')[-2]"
 
 
-def _sql_cells(sheets: str, file_text: str) -> str:
+def sql_cells(sheets: str, file_text: str) -> str:
     return (
         "SELECT DISTINCT path, sheet, row_idx, col_idx, value_type, value FROM sheet_cells "
         f"WHERE sheet IN ({sheets}) AND contains(string_split(path, '/')[-1], '{file_text}')"
@@ -287,14 +287,14 @@ def _sql_region_pair(all_sheet: str, fast_sheet: str, rounded: bool, patched: bo
     def measure(e: str) -> str:
         return f"round_even({e}, 2)" if rounded else e
 
-    fast = measure(_sql_num("value"))
+    fast = measure(sql_num("value"))
     if patched:
         fast = (
-            f"CASE WHEN contains({_sql_note('name')}, 'Portsmouth') "
-            f"AND {_sql_month(_fast_label_sql())} = DATE '2023-04-01' THEN 7.0 ELSE {fast} END"
+            f"CASE WHEN contains({sql_note('name')}, 'Portsmouth') "
+            f"AND {sql_month(_fast_label_sql())} = DATE '2023-04-01' THEN 7.0 ELSE {fast} END"
         )
     return f"""
-WITH c AS ({_sql_cells(f"'{all_sheet}', '{fast_sheet}'", 'evci9001_')}),
+WITH c AS ({sql_cells(f"'{all_sheet}', '{fast_sheet}'", 'evci9001_')}),
 h AS (SELECT path, sheet, col_idx, value AS header FROM c WHERE row_idx = 3),
 r AS (SELECT path, sheet, row_idx,
              max(CASE WHEN col_idx = 1 THEN value END) AS code,
@@ -304,12 +304,12 @@ v AS (SELECT c.path, c.sheet, c.value, h.header, r.code, r.name
       FROM c JOIN r ON r.path = c.path AND r.sheet = c.sheet AND r.row_idx = c.row_idx
       LEFT JOIN h ON h.path = c.path AND h.sheet = c.sheet AND h.col_idx = c.col_idx
       WHERE c.row_idx >= 4 AND c.col_idx >= 3),
-a AS (SELECT path, code AS region_ons, {_sql_note('name')} AS region_name,
-             {_sql_month(_sql_note('header'))} AS quarter, {measure(_sql_num('value'))} AS all_chargers
+a AS (SELECT path, code AS region_ons, {sql_note('name')} AS region_name,
+             {sql_month(sql_note('header'))} AS quarter, {measure(sql_num('value'))} AS all_chargers
       FROM v WHERE sheet = '{all_sheet}'),
-b AS (SELECT path, code AS region_ons, {_sql_month(_fast_label_sql())} AS quarter, {fast} AS fast_chargers
+b AS (SELECT path, code AS region_ons, {sql_month(_fast_label_sql())} AS quarter, {fast} AS fast_chargers
       FROM v WHERE sheet = '{fast_sheet}')
-SELECT {_sql_release('a.path')} AS release_id, a.region_ons, a.region_name, a.quarter,
+SELECT {sql_release('a.path')} AS release_id, a.region_ons, a.region_name, a.quarter,
        a.all_chargers, b.fast_chargers, {measure('a.all_chargers - b.fast_chargers')} AS other_chargers
 FROM a LEFT JOIN b ON a.path = b.path AND a.region_ons IS NOT DISTINCT FROM b.region_ons
                    AND a.quarter IS NOT DISTINCT FROM b.quarter
@@ -317,23 +317,23 @@ FROM a LEFT JOIN b ON a.path = b.path AND a.region_ons IS NOT DISTINCT FROM b.re
 
 
 def _fast_label_sql() -> str:
-    e = _sql_parens(_sql_note("header"))
+    e = sql_parens(sql_note("header"))
     return f"CASE WHEN length({e}) > 6 THEN left({e}, 3) || right({e}, 3) ELSE {e} END"
 
 
 def _sql_by_month(sheet: str, first_row: int, names: list[str], category: str, label: str) -> str:
     listed = ", ".join(f"'{n}'" for n in names)
     return f"""
-WITH c AS ({_sql_cells(f"'{sheet}'", 'evci9001_')}),
+WITH c AS ({sql_cells(f"'{sheet}'", 'evci9001_')}),
 r AS (SELECT path, row_idx,
              max(CASE WHEN col_idx = 1 THEN value END) AS year,
              max(CASE WHEN col_idx = 2 THEN value END) AS month
       FROM c WHERE row_idx >= {first_row} GROUP BY path, row_idx),
-d AS (SELECT c.path, {_sql_month_year(label)} AS date, [{listed}][c.col_idx - 2] AS {category},
-             {_sql_num('c.value')} AS chargers
+d AS (SELECT c.path, {sql_month_year(label)} AS date, [{listed}][c.col_idx - 2] AS {category},
+             {sql_num('c.value')} AS chargers
       FROM c JOIN r ON r.path = c.path AND r.row_idx = c.row_idx
       WHERE c.row_idx >= {first_row} AND c.col_idx BETWEEN 3 AND {2 + len(names)})
-SELECT {_sql_release('path')} AS release_id, date, {category}, chargers,
+SELECT {sql_release('path')} AS release_id, date, {category}, chargers,
        CASE WHEN date IS NULL THEN NULL
             ELSE round_even(chargers / nullif(sum(chargers) OVER (PARTITION BY path, date), 0), 3) END AS proportion
 FROM d
@@ -346,32 +346,32 @@ CLEAN_CHARGERS_PER_100K_SQL = _sql_region_pair("2a", "2b", rounded=True, patched
 
 CLEAN_DEVICES_SPEEDS_SQL = _sql_by_month(
     "4", SPEEDS_FIRST_ROW, SPEED_BANDS, "speed",
-    _sql_collapse(f"{_sql_collapse(_sql_brackets('r.month'))} || ' ' || r.year"),
+    sql_collapse(f"{sql_collapse(sql_brackets('r.month'))} || ' ' || r.year"),
 )
 
 CLEAN_DEVICES_LOCATIONS_SQL = _sql_by_month(
     "5", LOCATIONS_FIRST_ROW, LOCATION_TYPES, "location",
-    _sql_collapse(f"{_sql_brackets('r.month')} || ' ' || r.year"),
+    sql_collapse(f"{sql_brackets('r.month')} || ' ' || r.year"),
 )
 
 _AREA_CASES = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in AREA_TYPE_LABELS.items())
 
 CLEAN_URBAN_RURAL_SQL = f"""
-WITH c AS ({_sql_cells("'6a'", 'evci9001_')}),
+WITH c AS ({sql_cells("'6a'", 'evci9001_')}),
 last AS (SELECT path, max(row_idx) AS last_row FROM c GROUP BY path),
 h AS (SELECT path, col_idx, value_type AS header_type, value AS header FROM c WHERE row_idx = 4),
 r AS (SELECT path, row_idx, max(CASE WHEN col_idx = 1 THEN value END) AS label
       FROM c WHERE row_idx >= 5 GROUP BY path, row_idx),
 d AS (SELECT c.path,
              CASE WHEN h.header_type = 'date' THEN CAST(date_trunc('month', CAST(h.header AS DATE)) AS DATE)
-                  ELSE {_sql_month(_sql_brackets('h.header'))} END AS date,
-             CASE {_sql_brackets('r.label')} {_AREA_CASES} ELSE {_sql_brackets('r.label')} END AS area_type,
-             {_sql_num('c.value')} AS chargers
+                  ELSE {sql_month(sql_brackets('h.header'))} END AS date,
+             CASE {sql_brackets('r.label')} {_AREA_CASES} ELSE {sql_brackets('r.label')} END AS area_type,
+             {sql_num('c.value')} AS chargers
       FROM c JOIN r ON r.path = c.path AND r.row_idx = c.row_idx
       JOIN last ON last.path = c.path
       LEFT JOIN h ON h.path = c.path AND h.col_idx = c.col_idx
       WHERE c.row_idx >= 5 AND c.row_idx <= last.last_row - 1 AND c.col_idx >= 2)
-SELECT {_sql_release('path')} AS release_id, date, area_type, chargers,
+SELECT {sql_release('path')} AS release_id, date, area_type, chargers,
        CASE WHEN date IS NULL THEN NULL
             ELSE round_even(chargers / nullif(sum(chargers) OVER (PARTITION BY path, date), 0), 3) END AS proportion
 FROM d
@@ -380,7 +380,7 @@ FROM d
 _QUARTER_SQL = r"^(\d{4}) Q([1-4])$"
 
 CLEAN_EV_REGISTRATIONS_SQL = f"""
-WITH c AS ({_sql_cells("'VEH0142'", 'veh0142')}),
+WITH c AS ({sql_cells("'VEH0142'", 'veh0142')}),
 h AS (SELECT path, col_idx, value AS header FROM c WHERE row_idx = 5),
 r AS (SELECT c.path, c.row_idx,
              max(CASE WHEN h.header = 'BodyType' AND c.col_idx <= 7 THEN c.value END) AS body_type,
@@ -393,13 +393,13 @@ v AS (SELECT c.path, r.code, r.fuel,
              CASE WHEN regexp_matches(h.header, '{_QUARTER_SQL}') THEN last_day(make_date(
                  CAST(regexp_extract(h.header, '{_QUARTER_SQL}', 1) AS INTEGER),
                  3 * CAST(regexp_extract(h.header, '{_QUARTER_SQL}', 2) AS INTEGER), 1)) END AS quarter,
-             {_sql_num('c.value')} AS vehicles
+             {sql_num('c.value')} AS vehicles
       FROM c JOIN r ON r.path = c.path AND r.row_idx = c.row_idx
       LEFT JOIN h ON h.path = c.path AND h.col_idx = c.col_idx
       WHERE c.row_idx >= 6 AND c.col_idx >= 8
         AND r.code IS DISTINCT FROM '[z]' AND r.body_type IS DISTINCT FROM 'Total'
         AND r.fuel IS DISTINCT FROM 'Total' AND r.keepership IS DISTINCT FROM 'Total')
-SELECT {_sql_release('path')} AS release_id, code AS region_ons, CAST(quarter AS DATE) AS quarter,
+SELECT {sql_release('path')} AS release_id, code AS region_ons, CAST(quarter AS DATE) AS quarter,
        upper(left(fuel, 1)) || lower(substr(fuel, 2)) AS fuel_type,
        coalesce(sum(vehicles), 0.0) AS vehicles
 FROM v

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionstats.plans import cleaning, measures, models
+from regionstats.plans import cleaning, measures, models, releases
+from regionstats.session import new_store
+from regionstats.sources.store import TableStore
 from regionstats.sources.tables import read_table
 
 
@@ -160,3 +162,70 @@ def clean_ev_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rapid_share_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rapid devices and their share, first to latest month, per charger release."""
     return measures.rapid_share_shift(cleaning.clean_devices_speeds(_cells(spark, data_dir)))
+
+
+# Releases and the ledger.
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "processed_files")
+
+
+def _store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, new_store(spark, name))
+
+
+def release_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods each decoded workbook covers."""
+    return releases.release_coverage(_cells(spark, data_dir))
+
+
+def unprocessed_releases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release ids in the landing cells that the ledger does not hold yet."""
+    return releases.unprocessed_releases(_cells(spark, data_dir), _ledger(spark, data_dir))
+
+
+def suppressed_cell_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppression and unavailability markers per workbook sheet."""
+    return releases.suppressed_cell_counts(_cells(spark, data_dir))
+
+
+def validate_workbook_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing sheets and bad header cells of every charger and vehicle workbook."""
+    return releases.validate_workbook_layout(_cells(spark, data_dir))
+
+
+def merge_chargers_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every charger release merged into a stored current history, newest release winning."""
+    return releases.merge_chargers_history(_store(spark, "history"), _cells(spark, data_dir))
+
+
+def merge_vehicles_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle release merged into a stored current history, newest release winning."""
+    return releases.merge_vehicles_history(_store(spark, "history"), _cells(spark, data_dir))
+
+
+def release_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charger figures each release revised relative to the one before it."""
+    return releases.release_revisions(_cells(spark, data_dir))
+
+
+def commit_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the release ids not yet in the ledger and return the whole ledger."""
+    store = _store(spark, "ledger")
+    releases.seed_ledger(store, _ledger(spark, data_dir))
+    new = releases.unprocessed_releases(_cells(spark, data_dir), store.read(releases.LEDGER))
+    return releases.commit_release(store, new)
+
+
+def build_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store the four hierarchy models; rows stored per model."""
+    return releases.build_models(
+        _store(spark, "models"), _chargers(spark, data_dir), _registrations(spark, data_dir), _lookup(spark, data_dir)
+    )
+
+
+def refresh_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh over the landing cells; the release ids it recorded."""
+    store = _store(spark, "refresh")
+    releases.seed_ledger(store, _ledger(spark, data_dir))
+    return releases.refresh_release(store, _cells(spark, data_dir), _lookup(spark, data_dir))
