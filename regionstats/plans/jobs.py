@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from regionstats.plans import cleaning, measures, models, releases
 from regionstats.session import new_store
 from regionstats.sources.store import TableStore
+from regionstats.sources import landed, links, workbook
 from regionstats.sources.tables import read_table
+from regionstats.streaming import ingest
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +231,36 @@ def refresh_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "refresh")
     releases.seed_ledger(store, _ledger(spark, data_dir))
     return releases.refresh_release(store, _cells(spark, data_dir), _lookup(spark, data_dir))
+
+
+# Sources.
+
+def list_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed spreadsheet files (``*.ods``) with size and arrival time."""
+    return landed.list_landed_files(read_table(spark, data_dir, "landed_files"), "*.ods")
+
+
+def read_workbook_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every landed spreadsheet; unreadable files give no rows."""
+    cells, _ = workbook.read_workbook_cells(read_table(spark, data_dir, "landed_files"))
+    return cells
+
+
+def extract_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real hyperlink of the release pages, in document order."""
+    return links.extract_links(read_table(spark, data_dir, "landing_pages"))
+
+
+def discover_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each release page's workbook link, its kind and release id."""
+    return links.discover_release(links.extract_links(read_table(spark, data_dir, "landing_pages")))
+
+
+# Streaming.
+
+def ingest_new_releases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed-file listing once through the ingest; the files it ingested."""
+    store = _store(spark, "ingest")
+    releases.seed_ledger(store, _ledger(spark, data_dir))
+    stream = ingest.listing_stream(spark, data_dir, "landed_files.parquet")
+    return ingest.ingest_new_releases(stream, store, f"{store.root}/_checkpoint")
