@@ -55,6 +55,8 @@ VEHICLE_ID_HEADERS = {"body_type": "BodyType", "fuel": "Fuel", "keepership": "Ke
 VEHICLE_ID_COLUMNS = 7
 # Vehicle rows dropped: unknown geography and the total rows of each breakdown.
 VEHICLE_MARKERS = {"code": "[z]", "body_type": "Total", "fuel": "Total", "keepership": "Total"}
+# ISO date text as written for date cells.
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # Vehicle figures are kept from this quarter on.
 VEHICLES_FROM = dt.date(2019, 10, 1)
 # A known reporting error: fast devices in Portsmouth for April 2023 were 7.
@@ -189,9 +191,13 @@ def clean_urban_rural(cells: DataFrame) -> DataFrame:
         first_value_col=2,
         drop_trailing_rows=1,
     )
-    date = F.when(
-        F.col("header_type") == "date", month_start(F.to_date(F.col("header")))
-    ).otherwise(parse_month_label(strip_brackets("header")))
+    # A date-typed header is a date; so is an untyped header whose text is exactly an ISO date.
+    is_date = (F.col("header_type") == "date") | (
+        F.col("header_type").isNull() & F.col("header").rlike(ISO_DATE_PATTERN)
+    )
+    date = F.when(is_date, month_start(F.to_date(F.col("header")))).otherwise(
+        parse_month_label(strip_brackets("header"))
+    )
     rows = t.select(
         "path",
         date.alias("date"),
@@ -363,7 +369,9 @@ h AS (SELECT path, col_idx, value_type AS header_type, value AS header FROM c WH
 r AS (SELECT path, row_idx, max(CASE WHEN col_idx = 1 THEN value END) AS label
       FROM c WHERE row_idx >= 5 GROUP BY path, row_idx),
 d AS (SELECT c.path,
-             CASE WHEN h.header_type = 'date' THEN CAST(date_trunc('month', CAST(h.header AS DATE)) AS DATE)
+             CASE WHEN h.header_type = 'date'
+                    OR (h.header_type IS NULL AND regexp_matches(h.header, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$'))
+                  THEN CAST(date_trunc('month', CAST(h.header AS DATE)) AS DATE)
                   ELSE {sql_month(sql_brackets('h.header'))} END AS date,
              CASE {sql_brackets('r.label')} {_AREA_CASES} ELSE {sql_brackets('r.label')} END AS area_type,
              {sql_num('c.value')} AS chargers

@@ -258,3 +258,32 @@ below AS (
 SELECT r.region_ons, r.quarter, r.all_chargers AS reported, b.atomic_sum, r.all_chargers - b.atomic_sum AS gap
 FROM removed r LEFT JOIN below b ON b.region_ons = r.region_ons AND b.quarter = r.quarter
 """
+
+_SPEEDS_PER_DATE_SQL = f"""
+SELECT release_id, date,
+       coalesce(sum(CASE WHEN speed IN ('Rapid', 'Ultra rapid') THEN chargers END), 0) AS rapid,
+       coalesce(sum(chargers), 0) AS total
+FROM ({{speeds}}) WHERE date IS NOT NULL
+GROUP BY release_id, date HAVING count(chargers) > 0
+"""
+
+
+def rapid_share_shift_sql(speeds_sql: str) -> str:
+    """SQL of :func:`rapid_share_shift` over a statement giving the cleaned speed rows."""
+    per_date = _SPEEDS_PER_DATE_SQL.replace("{speeds}", speeds_sql)
+    return f"""
+WITH d AS ({per_date}),
+e AS (SELECT release_id, min(date) AS first_date, max(date) AS last_date FROM d GROUP BY release_id),
+j AS (
+    SELECT e.release_id, e.first_date, e.last_date, f.rapid AS first_rapid, l.rapid AS last_rapid,
+           f.total AS first_total, l.total AS last_total
+    FROM e JOIN d f ON f.release_id = e.release_id AND f.date = e.first_date
+           JOIN d l ON l.release_id = e.release_id AND l.date = e.last_date)
+SELECT release_id, first_date, last_date, first_rapid, last_rapid,
+       CASE WHEN first_rapid = 0 THEN NULL ELSE last_rapid / first_rapid END AS rapid_multiple,
+       CASE WHEN first_total = 0 THEN NULL ELSE first_rapid / first_total END AS first_share,
+       CASE WHEN last_total = 0 THEN NULL ELSE last_rapid / last_total END AS last_share,
+       (CASE WHEN last_total = 0 THEN NULL ELSE last_rapid / last_total END)
+         - (CASE WHEN first_total = 0 THEN NULL ELSE first_rapid / first_total END) AS share_shift
+FROM j
+"""

@@ -48,3 +48,10 @@ def list_landed_files(files: DataFrame, glob: str = "*.ods") -> DataFrame:
     """Landed files whose name (last ``/`` segment) matches ``glob``: path, arrival time, size in bytes."""
     matching = files.where(file_name("path").rlike(glob_regex(glob)))
     return matching.select("path", "modificationTime", F.col("length").cast("bigint").alias("length"))
+
+
+# The ``*.ods`` listing stated in SQL (DuckDB dialect) over a view named landed_files.
+LIST_LANDED_FILES_SQL = r"""
+SELECT path, modificationTime, CAST(length AS BIGINT) AS length FROM landed_files
+WHERE regexp_matches(string_split(path, '/')[-1], '^.*\.ods$')
+"""

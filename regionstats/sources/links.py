@@ -86,3 +86,45 @@ def discover_release(links: DataFrame) -> DataFrame:
         F.when(F.col("href").contains(CHARGER_LINK_TEXT), F.lit("chargers")).otherwise(F.lit("vehicles")).alias("kind"),
         release_id("href").alias("release_id"),
     )
+
+
+# Link extraction restated with regular expressions (DuckDB dialect) over a view named
+# landing_pages: comments, scripts and styles are cut out, then every <a ...> start tag's
+# href value is taken, unquoted and entity-decoded. It agrees with the parser on
+# well-formed pages and serves as an independent check of it.
+_SQL_HREF = r"""(?i)\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+_SQL_STRIPPED = (
+    "regexp_replace(regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), "
+    "'(?is)<script\\b.*?</script\\s*>', '', 'g'), '(?is)<style\\b.*?</style\\s*>', '', 'g')"
+)
+
+_SQL_HREF_LITERAL = _SQL_HREF.replace("'", "''")
+_SQL_UNQUOTED = (
+    "CASE WHEN quoted LIKE '\"%' OR quoted LIKE '''%' THEN substr(quoted, 2, length(quoted) - 2) ELSE quoted END"
+)
+_SQL_DECODED = (
+    f"replace(replace(replace(replace(replace({_SQL_UNQUOTED}, '&lt;', '<'), '&gt;', '>'), "
+    "'&quot;', '\"'), '&#39;', ''''), '&amp;', '&')"
+)
+
+EXTRACT_LINKS_SQL = f"""
+WITH pages AS (
+    SELECT page_id, regexp_extract_all({_SQL_STRIPPED}, '(?i)<a(\\s[^>]*)?>', 0) AS tags FROM landing_pages),
+tags AS (SELECT page_id, unnest(tags) AS tag, generate_subscripts(tags, 1) AS i FROM pages),
+vals AS (
+    SELECT page_id, i, regexp_extract(tag, '{_SQL_HREF_LITERAL}', 1) AS quoted
+    FROM tags WHERE regexp_matches(tag, '{_SQL_HREF_LITERAL}')),
+decoded AS (SELECT page_id, i, {_SQL_DECODED} AS href FROM vals)
+SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id ORDER BY i) AS INTEGER) AS pos, href
+FROM decoded WHERE href <> ''
+"""
+
+DISCOVER_RELEASE_SQL = f"""
+WITH l AS ({EXTRACT_LINKS_SQL}),
+m AS (SELECT * FROM l WHERE contains(href, '{CHARGER_LINK_TEXT}') OR contains(href, '{VEHICLE_LINK_TEXT}')),
+f AS (SELECT page_id, arg_min(href, pos) AS href FROM m GROUP BY page_id)
+SELECT page_id, href,
+       CASE WHEN contains(href, '{CHARGER_LINK_TEXT}') THEN 'chargers' ELSE 'vehicles' END AS kind,
+       string_split(href, '/')[-2] AS release_id
+FROM f
+"""
