@@ -15,13 +15,13 @@ def release_id(c: Column | str) -> Column:
 
     NULL when there is no second-to-last segment.
     """
-    parts = F.split(_col(c), "/", -1)
-    return F.when(F.size(parts) >= 2, F.element_at(parts, -2))
+    c = _col(c)
+    return F.when(c.contains("/"), F.substring_index(F.substring_index(c, "/", -2), "/", 1))
 
 
 def file_name(c: Column | str) -> Column:
-    """Last ``/`` segment of a path."""
-    return F.element_at(F.split(_col(c), "/", -1), -1)
+    """Last ``/`` segment of a path (a byte scan, no regular expression or array)."""
+    return F.substring_index(_col(c), "/", -1)
 
 
 def is_charger_workbook(path: Column | str) -> Column:

@@ -85,7 +85,11 @@ def sheet_table(
         ).drop("last_row")
     body = body.join(header_cells(scoped, header_row), ["path", "sheet", "col_idx"], "left")
 
-    row = Window.partitionBy(*ROW_KEY)
+    # Ordered by column with a whole-partition frame: the sort that groups a row's
+    # cells also orders them by column, which the removal of repeats below reuses.
+    row = Window.partitionBy(*ROW_KEY).orderBy("col_idx").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     id_cols = []
     for name, position in ids_by_position.items():
         id_cols.append(F.max(F.when(F.col("col_idx") == position, F.col("value"))).over(row).alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.session import new_store
+from regionstats.sources.store import write_counted
 
 ANCESTOR = "ancestor_ons"
 DESCENDANT = "descendant_ons"
@@ -48,7 +49,7 @@ def transitive_closure(
     # Only codes with a line of their own are ancestors, so edges hang off nodes.
     edges = edges.join(nodes, ANCESTOR, "left_semi")
     base = nodes.select(ANCESTOR, F.col(ANCESTOR).alias(DESCENDANT)).unionByName(edges).distinct()
-    closure = _write_round(base, f"{folder}/round-0")
+    closure, _ = _write_round(base, f"{folder}/round-0")
     delta = closure.where(F.col(ANCESTOR) != F.col(DESCENDANT))
     for k in range(1, max_rounds + 1):
         d, c = delta.alias("d"), closure.alias("c")
@@ -58,16 +59,17 @@ def transitive_closure(
             .distinct()
             .join(closure, [ANCESTOR, DESCENDANT], "left_anti")
         )
-        delta = _write_round(longer, f"{folder}/round-{k}")
-        if delta.isEmpty():
+        delta, found = _write_round(longer, f"{folder}/round-{k}")
+        if found == 0:
             return closure
         closure = closure.unionByName(delta)
     raise RuntimeError(f"closure did not converge in {max_rounds} rounds")
 
 
-def _write_round(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _write_round(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write one round's pairs and read them back; the row count is observed during the write."""
+    rows = write_counted(df, path)
+    return df.sparkSession.read.parquet(path), rows
 
 
 def walk_paths(

@@ -173,61 +173,62 @@ def valid_cells(cells: DataFrame, failures: DataFrame) -> DataFrame:
 def merge_history(
     store: TableStore,
     table: str,
-    rows: DataFrame,
+    cells: DataFrame,
+    clean,
     order: DataFrame,
     keys: list[str],
     null_safe: list[str] = (),
 ) -> DataFrame:
     """Upsert releases into a stored history where the newest release wins each key.
 
-    The history keeps its merged release ids beside it. Releases already
-    merged are skipped, so a rerun with no new release writes nothing and
-    leaves the table unchanged. Otherwise the current history and the new
-    releases' rows are merged by :func:`newest_per_key` and written as a new
-    version; the release list is written last, so a failure in between only
-    repeats an idempotent merge next time.
+    ``order`` lists every release with its last period; it is release
+    metadata (one row per release) and is brought to the driver to decide
+    what is new. The history keeps the merged releases beside it, so a rerun
+    with no new release writes nothing and leaves the table unchanged.
+    Otherwise only the new releases' cells are cleaned (``clean`` maps cells
+    to rows with a ``release_id``), merged with the current history by
+    :func:`newest_per_key` and written as a new version in one job; the
+    release list is written last, so a failure in between only repeats an
+    idempotent merge next time.
     """
+    spark = store.spark
     releases_table = f"{table}__releases"
     merged = store.read(releases_table)
-    incoming = order.join(rows.select("release_id").distinct(), "release_id", "left_semi")
-    if merged is not None:
-        incoming = incoming.join(merged, "release_id", "left_anti")
-    new_ids = [r.release_id for r in incoming.select("release_id").collect()]
+    known_rows = {r.release_id: r.last_period for r in merged.collect()} if merged is not None else {}
+    offered = {r.release_id: r.last_period for r in order.collect()}
+    new_ids = sorted(set(offered) - set(known_rows))
     current = store.read(table)
     if not new_ids:
-        return current if current is not None else rows.limit(0)
-    known = incoming if merged is None else merged.unionByName(incoming)
-    new_rows = rows.where(F.col("release_id").isin(new_ids))
-    candidates = new_rows if current is None else current.unionByName(new_rows)
-    store.replace(table, newest_per_key(candidates, known, keys, null_safe).select(*rows.columns))
+        return current if current is not None else clean(cells.limit(0))
+    known_rows.update({rid: offered[rid] for rid in new_ids})
+    new_rows = clean(cells.where(release_id("path").isin(new_ids))).where(F.col("release_id").isin(new_ids))
+    candidates = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
+    known = spark.createDataFrame(sorted(known_rows.items()), "release_id string, last_period date")
+    store.replace(table, newest_per_key(candidates, known, keys, null_safe).select(*candidates.columns))
     store.replace(releases_table, known)
     return store.read(table)
 
 
-def charger_history_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean charger rows with a code, and the charger release order."""
-    rows = cleaning.clean_chargers(cells).where(F.col("region_ons").isNotNull()).select(
+def _charger_rows(cells: DataFrame) -> DataFrame:
+    return cleaning.clean_chargers(cells).where(F.col("region_ons").isNotNull()).select(
         "region_ons", "quarter", "region_name", "all_chargers", "fast_chargers", "other_chargers", "release_id"
     )
-    return rows, release_order(release_coverage(cells), CHARGERS)
 
 
-def vehicle_history_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean vehicle rows and the vehicle release order."""
-    rows = cleaning.clean_ev_registrations(cells).select("region_ons", "quarter", "fuel_type", "vehicles", "release_id")
-    return rows, release_order(release_coverage(cells), VEHICLES)
+def _vehicle_rows(cells: DataFrame) -> DataFrame:
+    return cleaning.clean_ev_registrations(cells).select("region_ons", "quarter", "fuel_type", "vehicles", "release_id")
 
 
 def merge_chargers_history(store: TableStore, cells: DataFrame, table: str = "chargers_history") -> DataFrame:
     """Current charger history: per region and quarter, all rows of the newest release holding it."""
-    rows, order = charger_history_rows(cells)
-    return merge_history(store, table, rows, order, ["region_ons", "quarter"], null_safe=["quarter"])
+    order = release_order(release_coverage(cells), CHARGERS)
+    return merge_history(store, table, cells, _charger_rows, order, ["region_ons", "quarter"], null_safe=["quarter"])
 
 
 def merge_vehicles_history(store: TableStore, cells: DataFrame, table: str = "vehicles_history") -> DataFrame:
     """Current vehicle history: per region, quarter and fuel, the row of the newest release holding it."""
-    rows, order = vehicle_history_rows(cells)
-    return merge_history(store, table, rows, order, ["region_ons", "quarter", "fuel_type"])
+    order = release_order(release_coverage(cells), VEHICLES)
+    return merge_history(store, table, cells, _vehicle_rows, order, ["region_ons", "quarter", "fuel_type"])
 
 
 def release_revisions(cells: DataFrame) -> DataFrame:
@@ -236,7 +237,8 @@ def release_revisions(cells: DataFrame) -> DataFrame:
     Keys held by exactly one row in both releases are compared; a NULL and a
     number differ, two NULLs are equal.
     """
-    rows, order = charger_history_rows(cells)
+    rows = _charger_rows(cells)
+    order = release_order(release_coverage(cells), CHARGERS)
     singles = rows.groupBy("release_id", "region_ons", "quarter").agg(
         F.count(F.lit(1)).alias("n"), F.first("all_chargers").alias("all_chargers")
     ).where(F.col("n") == 1).drop("n")
@@ -274,10 +276,14 @@ def commit_release(store: TableStore, release_ids: DataFrame) -> DataFrame:
         .distinct()
         .join(ledger.select("filename"), "filename", "left_anti")
     )
-    fresh = fresh.withColumn("processed_at", F.current_timestamp())
-    if fresh.isEmpty():
+    # Release ids are a handful per run; fixing them first keeps the commit a single write.
+    new = sorted(r.filename for r in fresh.collect())
+    if not new:
         return ledger
-    store.replace(LEDGER, ledger.unionByName(fresh))
+    stamped = store.spark.createDataFrame([(i,) for i in new], "filename string").withColumn(
+        "processed_at", F.current_timestamp()
+    )
+    store.replace(LEDGER, ledger.unionByName(stamped))
     return store.read(LEDGER)
 
 
@@ -354,7 +360,8 @@ def refresh_release(store: TableStore, cells: DataFrame, lookup: DataFrame) -> D
         return spark.createDataFrame([], "release_id string")
 
     paths = [p for p, _ in chosen]
-    latest_cells = usable.where(F.col("path").isin(paths))
+    store.replace("refresh_cells", usable.where(F.col("path").isin(paths)))
+    latest_cells = store.read("refresh_cells")
     for table, clean in PUBLISHED_CLEAN_TABLES.items():
         store.replace(table, clean(latest_cells).drop("release_id"))
     store.replace("ev_registrations", cleaning.clean_ev_registrations(latest_cells).drop("release_id"))

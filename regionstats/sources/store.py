@@ -12,7 +12,8 @@ stores and local disks. One writer per table is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION_WIDTH = 8
@@ -59,8 +60,17 @@ class TableStore:
         return self.spark.read.parquet(self._version_path(table, versions[-1]))
 
     def replace(self, table: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version of ``table`` and return its row count."""
+        """Write ``df`` as the next version of ``table`` and return its row count.
+
+        The count is observed while writing, so it costs no second pass.
+        """
         versions = self.versions(table)
         path = self._version_path(table, (versions[-1] if versions else 0) + 1)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
+        return write_counted(df, path)
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet at ``path`` (which must not exist) and return the rows written."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(seen.get["rows"])
