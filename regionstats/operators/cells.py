@@ -61,6 +61,8 @@ def sheet_table(
     first_value_col: int = 1,
     last_value_col: int | None = None,
     drop_trailing_rows: int = 0,
+    header_values: Mapping[str, Column] | None = None,
+    keep_rows: Column | None = None,
 ) -> DataFrame:
     """Long form of wide sheets: one row per data row and value column.
 
@@ -73,6 +75,11 @@ def sheet_table(
     col_idx``, the column's ``header_type`` and ``header``, the named ids, and
     the cell's ``value_type`` and ``value``. Repeated cells count once; empty
     cells stay as rows with NULL value, as in the sheet.
+
+    ``header_values`` derives typed columns from each value column's header
+    (for example its period); they are computed once per workbook column in
+    the small header table, not once per cell. ``keep_rows`` filters on the
+    named ids before repeated cells are removed.
     """
     ids_by_position = dict(ids_by_position or {})
     ids_by_header = dict(ids_by_header or {})
@@ -83,7 +90,14 @@ def sheet_table(
         body = body.join(last_rows(scoped), ["path", "sheet"]).where(
             F.col("row_idx") <= F.col("last_row") - drop_trailing_rows
         ).drop("last_row")
-    body = body.join(header_cells(scoped, header_row), ["path", "sheet", "col_idx"], "left")
+    headers = header_cells(scoped, header_row)
+    derived = list((header_values or {}).items())
+    if derived:
+        in_value_cols = F.col("col_idx") >= first_value_col
+        if last_value_col is not None:
+            in_value_cols = in_value_cols & (F.col("col_idx") <= last_value_col)
+        headers = headers.select("*", *[F.when(in_value_cols, expr).alias(name) for name, expr in derived])
+    body = body.join(headers, ["path", "sheet", "col_idx"], "left")
 
     # Ordered by column with a whole-partition frame: the sort that groups a row's
     # cells also orders them by column, which the removal of repeats below reuses.
@@ -102,5 +116,7 @@ def sheet_table(
     in_values = F.col("col_idx") >= first_value_col
     if last_value_col is not None:
         in_values = in_values & (F.col("col_idx") <= last_value_col)
-    assembled = body.select(*CELL_KEY, "header_type", "header", *id_cols, "value_type", "value")
-    return assembled.where(in_values).dropDuplicates(CELL_KEY)
+    derived_names = [name for name, _ in derived]
+    assembled = body.select(*CELL_KEY, "header_type", "header", *derived_names, *id_cols, "value_type", "value")
+    kept = assembled.where(in_values if keep_rows is None else in_values & keep_rows)
+    return kept.dropDuplicates(CELL_KEY)

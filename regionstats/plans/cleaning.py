@@ -30,7 +30,7 @@ from regionstats.functions import (
 )
 from regionstats.functions.text import WHITESPACE_CLASS
 from regionstats.operators.cells import sheet_table
-from regionstats.operators.tables import exclude_markers, left_join_null_safe, recode, share_of_total
+from regionstats.operators.tables import left_join_null_safe, recode, share_of_total
 
 # Sheet geometry of the charger workbook: header row and first data row per table.
 REGION_SHEETS_HEADER_ROW = 3
@@ -65,15 +65,22 @@ PATCH_QUARTER = dt.date(2023, 4, 1)
 PATCH_FAST_CHARGERS = 7.0
 
 
-def _region_sheets(cells: DataFrame, sheets: list[str]) -> DataFrame:
+def _region_sheets(cells: DataFrame, all_sheet: str, fast_sheet: str) -> DataFrame:
+    """Both sheets of a pair in one pass; each header's quarter is parsed once per workbook column."""
+    quarter = F.when(F.col("sheet") == all_sheet, _all_quarter("header")).otherwise(_fast_quarter("header"))
     return sheet_table(
-        cells, sheets, REGION_SHEETS_HEADER_ROW, REGION_SHEETS_FIRST_ROW,
+        cells, [all_sheet, fast_sheet], REGION_SHEETS_HEADER_ROW, REGION_SHEETS_FIRST_ROW,
         path_filter=is_charger_workbook("path"),
         ids_by_position={"code": 1, "name": 2},
         first_value_col=3,
+        header_values={"quarter": quarter},
     )
 
 
+def _all_quarter(header: str):
+    return parse_month_label(strip_trailing_note(header))
+
+
 def _all_side(t: DataFrame, measure: str, rounded: bool) -> DataFrame:
     value = to_number("value")
     if rounded:
@@ -82,7 +89,7 @@ def _all_side(t: DataFrame, measure: str, rounded: bool) -> DataFrame:
         "path",
         F.col("code").alias("region_ons"),
         strip_trailing_note("name").alias("region_name"),
-        parse_month_label(strip_trailing_note("header")).alias("quarter"),
+        "quarter",
         value.alias(measure),
     )
 
@@ -105,10 +112,10 @@ def _join_all_and_fast(all_side: DataFrame, fast_side: DataFrame, rounded: bool)
 
 def clean_chargers(cells: DataFrame) -> DataFrame:
     """All, fast and other devices by region and quarter from sheets 1a and 1b of every charger workbook."""
-    t = _region_sheets(cells, ["1a", "1b"])
+    t = _region_sheets(cells, "1a", "1b")
     all_side = _all_side(t.where(F.col("sheet") == "1a"), "all_chargers", rounded=False)
     fast = t.where(F.col("sheet") == "1b")
-    quarter = _fast_quarter("header")
+    quarter = F.col("quarter")
     patched = F.when(
         strip_trailing_note("name").contains(PATCH_REGION_TEXT) & (quarter == F.lit(PATCH_QUARTER)),
         F.lit(PATCH_FAST_CHARGERS),
@@ -121,10 +128,10 @@ def clean_chargers(cells: DataFrame) -> DataFrame:
 
 def clean_chargers_per_100k(cells: DataFrame) -> DataFrame:
     """The same per 100,000 people from sheets 2a and 2b, rounded to 2 places, without the patch."""
-    t = _region_sheets(cells, ["2a", "2b"])
+    t = _region_sheets(cells, "2a", "2b")
     all_side = _all_side(t.where(F.col("sheet") == "2a"), "all_chargers", rounded=True)
     fast_side = t.where(F.col("sheet") == "2b").select(
-        "path", F.col("code").alias("region_ons"), _fast_quarter("header").alias("quarter"),
+        "path", F.col("code").alias("region_ons"), "quarter",
         round_half_even(to_number("value"), 2).alias("fast_chargers"),
     )
     return _join_all_and_fast(all_side, fast_side, rounded=True)
@@ -184,13 +191,6 @@ def clean_urban_rural(cells: DataFrame) -> DataFrame:
 
     The share's denominator includes the subtotal rows, as published.
     """
-    t = sheet_table(
-        cells, ["6a"], URBAN_RURAL_HEADER_ROW, URBAN_RURAL_FIRST_ROW,
-        path_filter=is_charger_workbook("path"),
-        ids_by_position={"label": 1},
-        first_value_col=2,
-        drop_trailing_rows=1,
-    )
     # A date-typed header is a date; so is an untyped header whose text is exactly an ISO date.
     is_date = (F.col("header_type") == "date") | (
         F.col("header_type").isNull() & F.col("header").rlike(ISO_DATE_PATTERN)
@@ -198,9 +198,17 @@ def clean_urban_rural(cells: DataFrame) -> DataFrame:
     date = F.when(is_date, month_start(F.to_date(F.col("header")))).otherwise(
         parse_month_label(strip_brackets("header"))
     )
+    t = sheet_table(
+        cells, ["6a"], URBAN_RURAL_HEADER_ROW, URBAN_RURAL_FIRST_ROW,
+        path_filter=is_charger_workbook("path"),
+        ids_by_position={"label": 1},
+        first_value_col=2,
+        drop_trailing_rows=1,
+        header_values={"date": date},
+    )
     rows = t.select(
         "path",
-        date.alias("date"),
+        "date",
         recode(strip_brackets("label"), AREA_TYPE_LABELS).alias("area_type"),
         to_number("value").alias("chargers"),
     )
@@ -214,20 +222,26 @@ def clean_ev_registrations(cells: DataFrame) -> DataFrame:
     partial aggregation, so even a region holding a large share of the rows
     reaches the shuffle as one partial row per task.
     """
+    keep = None
+    for column, marker in VEHICLE_MARKERS.items():
+        c = ~F.col(column).eqNullSafe(F.lit(marker))
+        keep = c if keep is None else keep & c
     t = sheet_table(
         cells, ["VEH0142"], VEHICLES_HEADER_ROW, VEHICLES_FIRST_ROW,
         path_filter=is_vehicle_workbook("path"),
         ids_by_header=VEHICLE_ID_HEADERS, id_columns=VEHICLE_ID_COLUMNS,
         first_value_col=VEHICLE_ID_COLUMNS + 1,
+        header_values={"quarter": parse_quarter_end("header")},
+        keep_rows=keep & F.col("code").isNotNull() & F.col("fuel").isNotNull()
+        & (F.col("quarter") >= F.lit(VEHICLES_FROM)),
     )
-    kept = exclude_markers(t, VEHICLE_MARKERS)
-    rows = kept.select(
+    rows = t.select(
         release_id("path").alias("release_id"),
         F.col("code").alias("region_ons"),
-        parse_quarter_end("header").alias("quarter"),
+        "quarter",
         capitalize_first("fuel").alias("fuel_type"),
         to_number("value").alias("vehicles"),
-    ).where(F.col("region_ons").isNotNull() & F.col("fuel_type").isNotNull())
+    )
     summed = rows.groupBy("release_id", "region_ons", "quarter", "fuel_type").agg(
         F.coalesce(F.sum("vehicles"), F.lit(0.0)).alias("vehicles")
     )
