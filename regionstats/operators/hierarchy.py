@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regionstats.session import new_store
-from regionstats.sources.store import write_counted
 
 ANCESTOR = "ancestor_ons"
 DESCENDANT = "descendant_ons"
@@ -30,46 +29,66 @@ def transitive_closure(
     ancestor; a line whose ``parent`` equals a node makes its ``node`` a child of
     it, to any depth. Several parents are allowed and cycles terminate.
 
-    The loop is semi-naive with path doubling: ``delta`` holds the pairs whose
-    shortest path is longer than ``2**(k-1)`` and at most ``2**k``; joining it
-    with everything found so far and removing known pairs gives the pairs of
-    the next band. A hierarchy of depth ``D`` takes about ``log2(D) + 1``
-    rounds, each a single join, and stops on an empty band. Every round's new
-    pairs are written to the shared checkpoint folder and read back, so lineage
-    never grows and a lost executor only recomputes the current round.
+    The loop is semi-naive with path doubling and carries each pair's shortest
+    distance. Round ``k`` holds the band of pairs whose shortest path is longer
+    than ``2**(k-1)`` and at most ``2**k``; joining that band with everything
+    found so far and dropping known pairs gives the next band, with exact
+    distances (a shortest path splits at its ``2**k``-th step into a pair of
+    this band and a known pair). The loop stops as soon as a band has no pair
+    at distance exactly ``2**k``: a longer shortest path would have one as its
+    prefix. A hierarchy of depth ``D`` takes about ``log2(D)`` rounds, each a
+    single join and one shuffle. Every band is written to the shared
+    checkpoint folder and read back, so lineage never grows and a lost
+    executor only recomputes the current round.
     """
     spark = lookup.sparkSession
     folder = new_store(spark, "closure")
     nodes = lookup.where(F.col(node).isNotNull()).select(F.col(node).alias(ANCESTOR)).distinct()
     edges = (
         lookup.where(F.col(node).isNotNull() & F.col(parent).isNotNull())
-        .select(F.col(parent).alias(ANCESTOR), F.col(node).alias(DESCENDANT))
-        .distinct()
+        .select(F.col(parent).alias(ANCESTOR), F.col(node).alias(DESCENDANT), F.lit(1).alias(_DIST))
+        # Only codes with a line of their own are ancestors, so edges hang off nodes.
+        .join(nodes, ANCESTOR, "left_semi")
     )
-    # Only codes with a line of their own are ancestors, so edges hang off nodes.
-    edges = edges.join(nodes, ANCESTOR, "left_semi")
-    base = nodes.select(ANCESTOR, F.col(ANCESTOR).alias(DESCENDANT)).unionByName(edges).distinct()
-    closure, _ = _write_round(base, f"{folder}/round-0")
-    delta = closure.where(F.col(ANCESTOR) != F.col(DESCENDANT))
+    selves = nodes.select(ANCESTOR, F.col(ANCESTOR).alias(DESCENDANT), F.lit(0).alias(_DIST))
+    base = selves.unionByName(edges).groupBy(ANCESTOR, DESCENDANT).agg(F.min(_DIST).alias(_DIST))
+    closure, _, longest = _write_round(base, f"{folder}/round-0")
+    band = closure.where(F.col(_DIST) > 0)
+    reach = 1
     for k in range(1, max_rounds + 1):
-        d, c = delta.alias("d"), closure.alias("c")
+        if longest < reach:
+            return closure.select(ANCESTOR, DESCENDANT)
+        b, c = band.alias("b"), closure.alias("c")
         longer = (
-            d.join(c, F.col(f"d.{DESCENDANT}") == F.col(f"c.{ANCESTOR}"))
-            .select(F.col(f"d.{ANCESTOR}").alias(ANCESTOR), F.col(f"c.{DESCENDANT}").alias(DESCENDANT))
-            .distinct()
+            b.join(c, F.col(f"b.{DESCENDANT}") == F.col(f"c.{ANCESTOR}"))
+            .select(
+                F.col(f"b.{ANCESTOR}").alias(ANCESTOR),
+                F.col(f"c.{DESCENDANT}").alias(DESCENDANT),
+                (F.col(f"b.{_DIST}") + F.col(f"c.{_DIST}")).alias(_DIST),
+            )
             .join(closure, [ANCESTOR, DESCENDANT], "left_anti")
+            .groupBy(ANCESTOR, DESCENDANT)
+            .agg(F.min(_DIST).alias(_DIST))
         )
-        delta, found = _write_round(longer, f"{folder}/round-{k}")
+        band, found, longest = _write_round(longer, f"{folder}/round-{k}")
         if found == 0:
-            return closure
-        closure = closure.unionByName(delta)
+            return closure.select(ANCESTOR, DESCENDANT)
+        closure = closure.unionByName(band)
+        reach *= 2
     raise RuntimeError(f"closure did not converge in {max_rounds} rounds")
 
 
-def _write_round(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write one round's pairs and read them back; the row count is observed during the write."""
-    rows = write_counted(df, path)
-    return df.sparkSession.read.parquet(path), rows
+# Shortest path length of a closure pair while the closure is built.
+_DIST = "distance"
+
+
+def _write_round(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+    """Write one band and read it back; its size and longest distance are observed during the write."""
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(_DIST).alias("longest"))
+    counted.write.mode("errorifexists").parquet(path)
+    stats = seen.get
+    return df.sparkSession.read.parquet(path), int(stats["rows"]), int(stats["longest"] or 0)
 
 
 def walk_paths(
