@@ -56,6 +56,11 @@ def evs_atomic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.evs_atomic(_registrations(spark, data_dir), _closure(spark, data_dir))
 
 
+def hierarchy_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup lines that break the hierarchy: repeats, orphans, cycles, missing and mismatched names."""
+    return models.hierarchy_anomalies(_lookup(spark, data_dir))
+
+
 # Measures.
 
 def _rolled_chargers(spark: SparkSession, data_dir: str, closure: DataFrame | None = None) -> DataFrame:

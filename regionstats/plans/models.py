@@ -43,6 +43,56 @@ def evs_atomic(registrations: DataFrame, closure: DataFrame) -> DataFrame:
     return kept.select("region_ons", "quarter", "fuel_type", "vehicles")
 
 
+def hierarchy_anomalies(lookup: DataFrame, closure: DataFrame | None = None) -> DataFrame:
+    """Lookup lines that break the hierarchy, one row per code and problem.
+
+    Identical repeated lines count once. Problems: ``repeated code`` (a code on
+    two or more different lines), ``orphan`` (a parent code with no line of its
+    own), ``cycle`` (a code that is its own strict ancestor), ``no name``,
+    ``named like parent`` and ``parent name mismatch`` (the parent name matches
+    none of the names on the parent code's lines). Comparisons are exact.
+    Every check is an aggregate or an equi-join; the cycle test looks for
+    closure pairs that also hold reversed.
+    """
+    lines = lookup.select("region_ons", "region_name", "parent", "parent_ons").distinct()
+    codes = lines.select(F.col("region_ons").alias("parent_ons")).distinct()
+    closure = closure if closure is not None else region_closure(lookup)
+
+    def tagged(df: DataFrame, problem: str) -> DataFrame:
+        return df.select("region_ons", F.lit(problem).alias("problem"))
+
+    repeated = lines.groupBy("region_ons").count().where(F.col("count") > 1)
+    orphan = lines.where(F.col("parent_ons").isNotNull()).join(codes, "parent_ons", "left_anti")
+    strict = closure.where(F.col("ancestor_ons") != F.col("descendant_ons"))
+    there, back = strict.alias("there"), strict.alias("back")
+    on_cycle = there.join(
+        back,
+        (F.col("there.ancestor_ons") == F.col("back.descendant_ons"))
+        & (F.col("there.descendant_ons") == F.col("back.ancestor_ons")),
+        "left_semi",
+    ).select(F.col("ancestor_ons").alias("region_ons"))
+    own_parent = lines.where(F.col("parent_ons") == F.col("region_ons"))
+    no_name = lines.where(F.col("region_name").isNull())
+    like_parent = lines.where(F.col("region_name") == F.col("parent"))
+    with_parent = lines.where(F.col("parent").isNotNull() & F.col("parent_ons").isNotNull()).join(
+        codes, "parent_ons", "left_semi"
+    ).alias("l")
+    names = lines.select(F.col("region_ons").alias("p_ons"), F.col("region_name").alias("p_name")).alias("m")
+    mismatch = with_parent.join(
+        names, (F.col("l.parent_ons") == F.col("m.p_ons")) & (F.col("l.parent") == F.col("m.p_name")), "left_anti"
+    )
+    found = (
+        tagged(repeated, "repeated code")
+        .unionByName(tagged(orphan, "orphan"))
+        .unionByName(tagged(on_cycle, "cycle"))
+        .unionByName(tagged(own_parent, "cycle"))
+        .unionByName(tagged(no_name, "no name"))
+        .unionByName(tagged(like_parent, "named like parent"))
+        .unionByName(tagged(mismatch, "parent name mismatch"))
+    )
+    return found.distinct()
+
+
 # Independent statement of the four models over views named after the stored tables.
 REGION_CLOSURE_SQL = """
 WITH RECURSIVE rc(ancestor_ons, descendant_ons) AS (
@@ -92,3 +142,30 @@ WHERE NOT EXISTS (
     WHERE rc.ancestor_ons = e.region_ons AND rc.descendant_ons <> e.region_ons
 )
 """
+
+HIERARCHY_ANOMALIES_SQL = f"""
+WITH l AS (SELECT DISTINCT region_ons, region_name, parent, parent_ons FROM region_lookup),
+codes AS (SELECT DISTINCT region_ons FROM l),
+closure AS ({REGION_CLOSURE_SQL}),
+problems AS (
+    SELECT region_ons, 'repeated code' AS problem FROM l GROUP BY region_ons HAVING count(*) > 1
+    UNION ALL
+    SELECT region_ons, 'orphan' FROM l
+    WHERE parent_ons IS NOT NULL AND parent_ons NOT IN (SELECT region_ons FROM codes)
+    UNION ALL
+    SELECT x.ancestor_ons, 'cycle' FROM closure x
+    JOIN closure y ON x.ancestor_ons = y.descendant_ons AND x.descendant_ons = y.ancestor_ons
+    WHERE x.ancestor_ons <> x.descendant_ons
+    UNION ALL
+    SELECT region_ons, 'cycle' FROM l WHERE parent_ons = region_ons
+    UNION ALL
+    SELECT region_ons, 'no name' FROM l WHERE region_name IS NULL
+    UNION ALL
+    SELECT region_ons, 'named like parent' FROM l WHERE region_name = parent
+    UNION ALL
+    SELECT l.region_ons, 'parent name mismatch' FROM l
+    WHERE l.parent IS NOT NULL AND l.parent_ons IS NOT NULL
+      AND l.parent_ons IN (SELECT region_ons FROM codes)
+      AND NOT EXISTS (SELECT 1 FROM l m WHERE m.region_ons = l.parent_ons AND m.region_name = l.parent))
+SELECT DISTINCT region_ons, problem FROM problems
+"""

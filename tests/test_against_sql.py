@@ -13,6 +13,7 @@ CASES = {
     "filtered_hierarchy": (jobs.filtered_hierarchy_job, models.FILTERED_HIERARCHY_SQL),
     "chargers_atomic": (jobs.chargers_atomic_job, models.CHARGERS_ATOMIC_SQL),
     "evs_atomic": (jobs.evs_atomic_job, models.EVS_ATOMIC_SQL),
+    "hierarchy_anomalies": (jobs.hierarchy_anomalies_job, models.HIERARCHY_ANOMALIES_SQL),
     "rollup_chargers": (jobs.rollup_chargers_job, measures.ROLLUP_CHARGERS_SQL),
     "rollup_vehicles": (jobs.rollup_vehicles_job, measures.ROLLUP_VEHICLES_SQL),
     "fast_share_by_region": (jobs.fast_share_by_region_job, measures.FAST_SHARE_BY_REGION_SQL),
@@ -60,6 +61,6 @@ def test_odd_rows(spark, data_root):
     """The small copy with NULLs, repeated rows and repeated keys gives the same rows too."""
     odd = f"{data_root}/odd"
     con = duck_connection(odd)
-    for name in ("chargers_atomic", "evs_atomic", "clean_urban_rural", "clean_ev_registrations", "validate_workbook_layout"):
+    for name in ("chargers_atomic", "evs_atomic", "hierarchy_anomalies", "clean_urban_rural", "clean_ev_registrations", "validate_workbook_layout"):
         job, sql = CASES[name]
         assert_same_rows(job(spark, odd), con, sql) >= 0

@@ -171,3 +171,24 @@ def test_rollup_totals_hold_when_children_are_complete(spark):
     assert totals[("K0", Q[2])] == 40.0
     assert totals[("E1", Q[3])] is None
     assert ("Z9", Q[3]) not in totals
+
+
+def test_hierarchy_anomalies_golden(spark):
+    lines = LOOKUP + [
+        ("E4", "Portsmouth City", "England", "E0"),   # a code renamed: two different lines
+        ("E2", "Westminster", "London", "E1"),        # an identical repeated line counts once
+        ("X1", "Oldtown", "Gone", "RETIRED"),         # parent code without a line
+        ("Y1", "Y", "Z", "Z1"), ("Z1", "Z", "Y", "Y1"),  # two codes that are each other's parent
+        ("S1", "Selfie", "Selfie", "S1"),             # its own parent, named like it
+        ("N1", None, "England", "E0"),                # no name
+        ("M1", "Mayfair", "london", "E1"),            # parent name differs in case
+    ]
+    got = sorted((r.region_ons, r.problem) for r in models.hierarchy_anomalies(_lookup(spark, lines)).collect())
+    assert got == sorted([
+        ("E4", "repeated code"),
+        ("X1", "orphan"),
+        ("Y1", "cycle"), ("Z1", "cycle"), ("S1", "cycle"),
+        ("S1", "named like parent"),
+        ("N1", "no name"),
+        ("M1", "parent name mismatch"),
+    ])
