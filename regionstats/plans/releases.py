@@ -31,8 +31,9 @@ from regionstats.plans.cleaning import (
     sql_trim,
 )
 from regionstats.plans.models import CHARGERS_ATOMIC_SQL, EVS_ATOMIC_SQL, FILTERED_HIERARCHY_SQL, REGION_CLOSURE_SQL
-from regionstats.schemas import PROCESSED_FILES
+from regionstats.schemas import PROCESSED_FILES, REGION_LOOKUP
 from regionstats.sources.store import TableStore
+from regionstats.sources.tables import read_optional_csv
 
 CHARGERS, VEHICLES = "chargers", "vehicles"
 
@@ -335,7 +336,24 @@ PUBLISHED_CLEAN_TABLES = {
 }
 
 
-def refresh_release(store: TableStore, cells: DataFrame, lookup: DataFrame) -> DataFrame:
+def current_lookup(store: TableStore, lookup: DataFrame, lookup_csv: str | None = None) -> DataFrame:
+    """The region lookup to build models with.
+
+    A lookup CSV, when one has landed at ``lookup_csv``, replaces the stored
+    lookup; otherwise the stored lookup stays, and ``lookup`` seeds the store
+    the first time.
+    """
+    landed = read_optional_csv(store.spark, lookup_csv, REGION_LOOKUP) if lookup_csv else None
+    if landed is not None:
+        store.replace("region_lookup", landed)
+    elif not store.exists("region_lookup"):
+        store.replace("region_lookup", lookup.select("region_ons", "region_name", "parent", "parent_ons"))
+    return store.read("region_lookup")
+
+
+def refresh_release(
+    store: TableStore, cells: DataFrame, lookup: DataFrame, lookup_csv: str | None = None
+) -> DataFrame:
     """Gate on the ledger, publish the latest workbooks' tables, rebuild the models, then commit.
 
     Workbooks failing the layout checks are kept out (their failures are
@@ -365,7 +383,7 @@ def refresh_release(store: TableStore, cells: DataFrame, lookup: DataFrame) -> D
     for table, clean in PUBLISHED_CLEAN_TABLES.items():
         store.replace(table, clean(latest_cells).drop("release_id"))
     store.replace("ev_registrations", cleaning.clean_ev_registrations(latest_cells).drop("release_id"))
-    build_models(store, store.read("chargers"), store.read("ev_registrations"), lookup)
+    build_models(store, store.read("chargers"), store.read("ev_registrations"), current_lookup(store, lookup, lookup_csv))
     commit_release(store, spark.createDataFrame([(i,) for i in new], "release_id string"))
     return spark.createDataFrame([(i,) for i in sorted(new)], "release_id string")
 

@@ -18,3 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_optional_csv(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A headed CSV file read with a fixed schema, or None when the file is absent."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False)
