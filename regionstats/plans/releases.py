@@ -22,6 +22,7 @@ from regionstats.functions import (
 from regionstats.operators.cells import distinct_cells
 from regionstats.operators.history import newest_per_key, previous_release
 from regionstats.plans import cleaning, models
+from regionstats.plans.concurrent import run_all
 from regionstats.plans.cleaning import (
     CLEAN_CHARGERS_SQL,
     CLEAN_EV_REGISTRATIONS_SQL,
@@ -187,8 +188,8 @@ def merge_history(
     what is new. The history keeps the merged releases beside it, so a rerun
     with no new release writes nothing and leaves the table unchanged.
     Otherwise only the new releases' cells are cleaned (``clean`` maps cells
-    to rows with a ``release_id``), merged with the current history by
-    :func:`newest_per_key` and written as a new version in one job; the
+    to rows with a ``release_id``) and staged once, merged with the current
+    history by :func:`newest_per_key` and written as a new version; the
     release list is written last, so a failure in between only repeats an
     idempotent merge next time.
     """
@@ -202,7 +203,8 @@ def merge_history(
     if not new_ids:
         return current if current is not None else clean(cells.limit(0))
     known_rows.update({rid: offered[rid] for rid in new_ids})
-    new_rows = clean(cells.where(release_id("path").isin(new_ids))).where(F.col("release_id").isin(new_ids))
+    store.replace(f"{table}__incoming", clean(cells.where(release_id("path").isin(new_ids))))
+    new_rows = store.read(f"{table}__incoming").where(F.col("release_id").isin(new_ids))
     candidates = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
     known = spark.createDataFrame(sorted(known_rows.items()), "release_id string, last_period date")
     store.replace(table, newest_per_key(candidates, known, keys, null_safe).select(*candidates.columns))
@@ -305,12 +307,15 @@ def build_models(store: TableStore, chargers: DataFrame, registrations: DataFram
     Each model replaces its table whole; both atomic models read the closure
     just stored. Any failure propagates, so the run fails and reports nothing.
     """
-    counts = {}
-    counts["region_closure"] = store.replace("region_closure", models.region_closure(lookup))
+    counts = run_all({
+        "region_closure": lambda: store.replace("region_closure", models.region_closure(lookup)),
+        "filtered_hierarchy": lambda: store.replace("filtered_hierarchy", models.filtered_hierarchy(lookup)),
+    })
     closure = store.read("region_closure")
-    counts["filtered_hierarchy"] = store.replace("filtered_hierarchy", models.filtered_hierarchy(lookup))
-    counts["chargers_atomic"] = store.replace("chargers_atomic", models.chargers_atomic(chargers, closure))
-    counts["evs_atomic"] = store.replace("evs_atomic", models.evs_atomic(registrations, closure))
+    counts.update(run_all({
+        "chargers_atomic": lambda: store.replace("chargers_atomic", models.chargers_atomic(chargers, closure)),
+        "evs_atomic": lambda: store.replace("evs_atomic", models.evs_atomic(registrations, closure)),
+    }))
     return store.spark.createDataFrame([(m, counts[m]) for m in MODEL_NAMES], "model string, rows bigint")
 
 
@@ -380,9 +385,14 @@ def refresh_release(
     paths = [p for p, _ in chosen]
     store.replace("refresh_cells", usable.where(F.col("path").isin(paths)))
     latest_cells = store.read("refresh_cells")
-    for table, clean in PUBLISHED_CLEAN_TABLES.items():
-        store.replace(table, clean(latest_cells).drop("release_id"))
-    store.replace("ev_registrations", cleaning.clean_ev_registrations(latest_cells).drop("release_id"))
+    publish = {
+        table: (lambda t=table, clean=clean: store.replace(t, clean(latest_cells).drop("release_id")))
+        for table, clean in PUBLISHED_CLEAN_TABLES.items()
+    }
+    publish["ev_registrations"] = lambda: store.replace(
+        "ev_registrations", cleaning.clean_ev_registrations(latest_cells).drop("release_id")
+    )
+    run_all(publish)
     build_models(store, store.read("chargers"), store.read("ev_registrations"), current_lookup(store, lookup, lookup_csv))
     commit_release(store, spark.createDataFrame([(i,) for i in new], "release_id string"))
     return spark.createDataFrame([(i,) for i in sorted(new)], "release_id string")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from regionstats.functions import release_id
 from regionstats.plans import cleaning
+from regionstats.plans.concurrent import run_all
 from regionstats.plans.releases import LEDGER, commit_release
 from regionstats.schemas import LANDED_FILES, PROCESSED_FILES
 from regionstats.sources.store import TableStore
@@ -107,8 +108,11 @@ class ReleaseIngest:
         if not new_ids:
             return
         new_cells = cells.where(F.col("release_id").isin(new_ids)).drop("release_id")
-        for table, clean in PUBLISHED.items():
-            _overwrite_partitions(clean(new_cells), self.table_path(f"published/{table}"), "release_id")
+        run_all({
+            table: (lambda t=table, clean=clean: _overwrite_partitions(
+                clean(new_cells), self.table_path(f"published/{t}"), "release_id"))
+            for table, clean in PUBLISHED.items()
+        })
         _overwrite_partitions(fresh.select("path", "release_id"), self.table_path(INGESTED), "release_id")
         commit_release(self.store, spark.createDataFrame([(i,) for i in new_ids], "release_id string"))
 
