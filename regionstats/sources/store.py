@@ -32,8 +32,8 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath, jvm
 
-    def versions(self, table: str) -> list[int]:
-        """Complete versions of ``table``, oldest first."""
+    def _version_folders(self, table: str) -> list[tuple[int, bool]]:
+        """Every version folder of ``table`` as ``(number, complete)``, oldest first."""
         fs, folder, jvm = self._fs_and_path(f"{self.root}/{table}")
         if not fs.exists(folder):
             return []
@@ -42,10 +42,14 @@ class TableStore:
             name = status.getPath().getName()
             if not (status.isDirectory() and name.startswith("v") and name[1:].isdigit()):
                 continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[1:]))
+            complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(name[1:]), complete))
         return sorted(found)
 
+    def versions(self, table: str) -> list[int]:
+        """Complete versions of ``table``, oldest first."""
+        return [number for number, complete in self._version_folders(table) if complete]
+
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:0{_VERSION_WIDTH}d}"
 
@@ -64,8 +68,9 @@ class TableStore:
 
         The count is observed while writing, so it costs no second pass.
         """
-        versions = self.versions(table)
-        path = self._version_path(table, (versions[-1] if versions else 0) + 1)
+        # Numbering skips folders of failed writes, which stay unread without _SUCCESS.
+        folders = self._version_folders(table)
+        path = self._version_path(table, (folders[-1][0] if folders else 0) + 1)
         return write_counted(df, path)
 
 

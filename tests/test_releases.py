@@ -96,3 +96,18 @@ def test_lookup_csv_replaces_stored_lookup_only_when_present(spark):
     got = sorted((r.region_ons, r.parent_ons) for r in releases.current_lookup(store, stored, missing).collect())
     assert got == [("E0", "K0"), ("K0", None)]
     assert sorted(r.region_ons for r in releases.current_lookup(store, stored, None).collect()) == ["E0", "K0"]
+
+
+def test_store_writes_again_after_a_failed_write(spark):
+    store = _store(spark, "store-retry")
+
+    # A column that fails while the table is written, made up for the test.
+    @F.udf("int")
+    def failing(x):
+        raise ValueError("write interrupted")
+
+    with pytest.raises(Exception):
+        store.replace("t", spark.range(3).select(failing("id").alias("x")))
+    assert store.read("t") is None
+    store.replace("t", spark.createDataFrame([(5,)], "x int"))
+    assert [r.x for r in store.read("t").collect()] == [5]
