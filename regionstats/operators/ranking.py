@@ -8,38 +8,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_with_ties(
+def top_and_bottom_k(
     df: DataFrame,
     partition_by: Sequence[str],
     order_col: str,
     k: int,
-    descending: bool,
     rank_col: str = "rank",
+    side_col: str = "side",
+    sides: tuple[str, str] = ("highest", "lowest"),
     spread_by: Sequence[str] | None = None,
     buckets: int = 64,
 ) -> DataFrame:
-    """Rows whose ``rank()`` within their partition is at most ``k``, with the rank.
+    """Rows whose ``rank()`` is at most ``k`` from the top and from the bottom, in one pass.
 
     ``rank()`` gives equal values the smaller rank and skips the following
-    ranks, so ties can yield more than ``k`` rows. A partition with very many
-    rows (one quarter holding every region) is first split into ``buckets``
-    sub-partitions by a hash of ``spread_by``; only each bucket's own top ``k``
-    (ties included) can reach the global top ``k``, because a row's rank in its
-    bucket never exceeds its overall rank. The candidates are then ranked again
-    per partition, which reproduces the exact overall rank of every row with
-    rank at most ``k``. NULL ``order_col`` values are left out.
+    ranks, so ties can yield more than ``k`` rows per side, and a row can be on
+    both sides. A partition with very many rows (one quarter holding every
+    region) is first split into ``buckets`` sub-partitions by a hash of
+    ``spread_by``; only rows within their bucket's top or bottom ``k`` (ties
+    included) can reach the overall top or bottom ``k``, because a row's rank
+    in its bucket never exceeds its overall rank, and the extra candidates of
+    the other side can only push ranks that already exceed ``k`` further. The
+    candidates are ranked again per partition, which reproduces the exact
+    overall ranks, and each row is emitted once per side it qualifies for.
+    Both orders share one partitioning, so the input is read and shuffled once.
+    NULL ``order_col`` values are left out.
     """
     part = list(partition_by)
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    top, bottom = sides
     rows = df.where(F.col(order_col).isNotNull())
     if spread_by:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
-        rows = rows.withColumn("_bucket", bucket)
-        local = Window.partitionBy(*part, "_bucket").orderBy(order)
-        rows = rows.withColumn("_local_rank", F.rank().over(local)).where(F.col("_local_rank") <= k)
-        rows = rows.drop("_bucket", "_local_rank")
-    overall = Window.partitionBy(*part).orderBy(order)
-    return rows.withColumn(rank_col, F.rank().over(overall)).where(F.col(rank_col) <= k)
+        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)))
+        local = Window.partitionBy(*part, "_bucket")
+        rows = (
+            rows.withColumn("_local_top", F.rank().over(local.orderBy(F.col(order_col).desc())))
+            .withColumn("_local_bottom", F.rank().over(local.orderBy(F.col(order_col).asc())))
+            .where((F.col("_local_top") <= k) | (F.col("_local_bottom") <= k))
+            .drop("_bucket", "_local_top", "_local_bottom")
+        )
+    overall = Window.partitionBy(*part)
+    ranked = rows.withColumn("_top", F.rank().over(overall.orderBy(F.col(order_col).desc()))).withColumn(
+        "_bottom", F.rank().over(overall.orderBy(F.col(order_col).asc()))
+    )
+    both = F.explode(F.array(
+        F.struct(F.lit(top).alias(side_col), F.col("_top").alias(rank_col)),
+        F.struct(F.lit(bottom).alias(side_col), F.col("_bottom").alias(rank_col)),
+    )).alias("_side")
+    cols = [c for c in rows.columns]
+    return (
+        ranked.select(*cols, both)
+        .select(*cols, F.col(f"_side.{side_col}").alias(side_col), F.col(f"_side.{rank_col}").alias(rank_col))
+        .where(F.col(rank_col) <= k)
+    )
 
 
 def first_and_last(

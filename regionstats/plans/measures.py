@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from regionstats.functions import quarter_end, quarter_start, safe_ratio
 from regionstats.operators.hierarchy import ANCESTOR, DESCENDANT, covered_keys, rollup_to_ancestors, strict_pairs
-from regionstats.operators.ranking import first_and_last, top_k_with_ties
+from regionstats.operators.ranking import first_and_last, top_and_bottom_k
 from regionstats.plans.models import CHARGERS_ATOMIC_SQL, EVS_ATOMIC_SQL, FILTERED_HIERARCHY_SQL, REGION_CLOSURE_SQL
 
 
@@ -84,19 +84,13 @@ def vehicles_per_charger(rolled_vehicles: DataFrame, rolled_chargers: DataFrame)
 
 def rank_regions_by_ratio(ratios: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest and lowest vehicles-per-charger regions per quarter, ties included."""
-    sides = []
-    for side, descending in (("highest", True), ("lowest", False)):
-        ranked = top_k_with_ties(
-            ratios, ["quarter"], "vehicles_per_charger", k, descending,
-            rank_col="ratio_rank", spread_by=["region_ons"],
-        )
-        sides.append(
-            ranked.select(
-                "quarter", F.lit(side).alias("side"), F.col("ratio_rank").cast("int").alias("ratio_rank"),
-                "region_ons", "vehicles_per_charger",
-            )
-        )
-    return sides[0].unionByName(sides[1])
+    ranked = top_and_bottom_k(
+        ratios, ["quarter"], "vehicles_per_charger", k,
+        rank_col="ratio_rank", side_col="side", sides=("highest", "lowest"), spread_by=["region_ons"],
+    )
+    return ranked.select(
+        "quarter", "side", F.col("ratio_rank").cast("int").alias("ratio_rank"), "region_ons", "vehicles_per_charger"
+    )
 
 
 def drilldown_totals(atomic: DataFrame, hierarchy: DataFrame, n: int = 3) -> DataFrame:

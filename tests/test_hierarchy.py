@@ -192,3 +192,22 @@ def test_hierarchy_anomalies_golden(spark):
         ("N1", "no name"),
         ("M1", "parent name mismatch"),
     ])
+
+
+def test_top_and_bottom_k_matches_plain_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from regionstats.operators.ranking import top_and_bottom_k
+
+    # Many ties and a NULL, spread over few buckets so bucket winners must be re-ranked.
+    rows = [("q1" if i % 3 else "q2", f"r{i}", float((i * 7) % 5) if i % 11 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "quarter string, region string, v double")
+    got = sorted(tuple(r) for r in top_and_bottom_k(df, ["quarter"], "v", 3, spread_by=["region"], buckets=4)
+                 .select("quarter", "side", "rank", "region").collect())
+    valued = df.where("v IS NOT NULL")
+    want = []
+    for side, order in (("highest", F.col("v").desc()), ("lowest", F.col("v").asc())):
+        r = valued.withColumn("rank", F.rank().over(Window.partitionBy("quarter").orderBy(order))).where("rank <= 3")
+        want += [(x.quarter, side, x["rank"], x.region) for x in r.collect()]
+    assert got == sorted(want)
