@@ -30,14 +30,15 @@ def transitive_closure(
     it, to any depth. Several parents are allowed and cycles terminate.
 
     The loop is semi-naive with path doubling and carries each pair's shortest
-    distance. Round ``k`` holds the band of pairs whose shortest path is longer
-    than ``2**(k-1)`` and at most ``2**k``; joining that band with everything
-    found so far and dropping known pairs gives the next band, with exact
-    distances (a shortest path splits at its ``2**k``-th step into a pair of
-    this band and a known pair). The loop stops as soon as a band has no pair
-    at distance exactly ``2**k``: a longer shortest path would have one as its
-    prefix. A hierarchy of depth ``D`` takes about ``log2(D)`` rounds, each a
-    single join and one shuffle. Every band is written to the shared
+    distance. The first written round holds every pair up to distance 2;
+    round ``k`` then adds the band of pairs whose shortest path is longer than
+    ``2**k`` and at most ``2**(k+1)``, by joining the previous band with
+    everything found so far and dropping known pairs. Distances stay exact: a
+    shortest path splits at its ``2**k``-th step into a pair of the previous
+    band and a known pair. The loop stops as soon as a band has no pair at its
+    full reach, since a longer shortest path would have one as its prefix. A
+    hierarchy of depth ``D`` takes about ``log2(D)`` rounds, each a single
+    join and one shuffle. Every band is written to the shared
     checkpoint folder and read back, so lineage never grows and a lost
     executor only recomputes the current round.
     """
@@ -51,10 +52,19 @@ def transitive_closure(
         .join(nodes, ANCESTOR, "left_semi")
     )
     selves = nodes.select(ANCESTOR, F.col(ANCESTOR).alias(DESCENDANT), F.lit(0).alias(_DIST))
-    base = selves.unionByName(edges).groupBy(ANCESTOR, DESCENDANT).agg(F.min(_DIST).alias(_DIST))
+    # The first round also takes two-step paths (edge joined to edge), so the
+    # written base already holds every pair up to distance 2.
+    up, down = edges.alias("up"), edges.alias("down")
+    two_steps = up.join(down, F.col(f"up.{DESCENDANT}") == F.col(f"down.{ANCESTOR}")).select(
+        F.col(f"up.{ANCESTOR}").alias(ANCESTOR), F.col(f"down.{DESCENDANT}").alias(DESCENDANT), F.lit(2).alias(_DIST)
+    )
+    base = (
+        selves.unionByName(edges).unionByName(two_steps)
+        .groupBy(ANCESTOR, DESCENDANT).agg(F.min(_DIST).alias(_DIST))
+    )
     closure, _, longest = _write_round(base, f"{folder}/round-0")
-    band = closure.where(F.col(_DIST) > 0)
-    reach = 1
+    reach = 2
+    band = closure.where(F.col(_DIST) == reach)
     for k in range(1, max_rounds + 1):
         if longest < reach:
             return closure.select(ANCESTOR, DESCENDANT)
