@@ -27,13 +27,17 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     )
 
 
+def not_marked(markers: Mapping[str, str]) -> Column:
+    """True unless a column equals its marker exactly; NULL values count as unmarked."""
+    cond = F.lit(True)
+    for column, marker in markers.items():
+        cond = cond & ~F.col(column).eqNullSafe(F.lit(marker))
+    return cond
+
+
 def exclude_markers(df: DataFrame, markers: Mapping[str, str]) -> DataFrame:
     """Drop rows where a column equals its marker exactly; rows with NULL there stay."""
-    cond = None
-    for column, marker in markers.items():
-        c = ~F.col(column).eqNullSafe(F.lit(marker))
-        cond = c if cond is None else cond & c
-    return df if cond is None else df.where(cond)
+    return df.where(not_marked(markers))
 
 
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:

@@ -30,7 +30,7 @@ from regionstats.functions import (
 )
 from regionstats.functions.text import WHITESPACE_CLASS
 from regionstats.operators.cells import sheet_table
-from regionstats.operators.tables import left_join_null_safe, recode, share_of_total
+from regionstats.operators.tables import left_join_null_safe, not_marked, recode, share_of_total
 
 # Sheet geometry of the charger workbook: header row and first data row per table.
 REGION_SHEETS_HEADER_ROW = 3
@@ -222,17 +222,13 @@ def clean_ev_registrations(cells: DataFrame) -> DataFrame:
     partial aggregation, so even a region holding a large share of the rows
     reaches the shuffle as one partial row per task.
     """
-    keep = None
-    for column, marker in VEHICLE_MARKERS.items():
-        c = ~F.col(column).eqNullSafe(F.lit(marker))
-        keep = c if keep is None else keep & c
     t = sheet_table(
         cells, ["VEH0142"], VEHICLES_HEADER_ROW, VEHICLES_FIRST_ROW,
         path_filter=is_vehicle_workbook("path"),
         ids_by_header=VEHICLE_ID_HEADERS, id_columns=VEHICLE_ID_COLUMNS,
         first_value_col=VEHICLE_ID_COLUMNS + 1,
         header_values={"quarter": parse_quarter_end("header")},
-        keep_rows=keep & F.col("code").isNotNull() & F.col("fuel").isNotNull()
+        keep_rows=not_marked(VEHICLE_MARKERS) & F.col("code").isNotNull() & F.col("fuel").isNotNull()
         & (F.col("quarter") >= F.lit(VEHICLES_FROM)),
     )
     rows = t.select(

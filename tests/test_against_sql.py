@@ -57,10 +57,13 @@ def test_job_matches_sql(spark, sf001, duck, name):
     assert_same_rows(job(spark, sf001), duck, sql) >= 0
 
 
-def test_odd_rows(spark, data_root):
+@pytest.fixture(scope="module")
+def duck_odd(data_root):
+    return duck_connection(f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, data_root, duck_odd, name):
     """The small copy with NULLs, repeated rows and repeated keys gives the same rows too."""
-    odd = f"{data_root}/odd"
-    con = duck_connection(odd)
-    for name in ("chargers_atomic", "evs_atomic", "hierarchy_anomalies", "clean_urban_rural", "clean_ev_registrations", "validate_workbook_layout"):
-        job, sql = CASES[name]
-        assert_same_rows(job(spark, odd), con, sql) >= 0
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, f"{data_root}/odd"), duck_odd, sql) >= 0
