@@ -52,6 +52,7 @@ def list_landed_files(files: DataFrame, glob: str = "*.ods") -> DataFrame:
 
 # The ``*.ods`` listing stated in SQL (DuckDB dialect) over a view named landed_files.
 LIST_LANDED_FILES_SQL = r"""
-SELECT path, modificationTime, CAST(length AS BIGINT) AS length FROM landed_files
+SELECT path, CAST(modificationTime AS TIMESTAMP) AS modificationTime, CAST(length AS BIGINT) AS length
+FROM landed_files
 WHERE regexp_matches(string_split(path, '/')[-1], '^.*\.ods$')
 """
