@@ -191,6 +191,9 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], batch_rows: int = 65536)
                 for c, v in zip(CELL_COLUMNS, [path, None, None, None, None, None, reason]):
                     columns[c].append(v)
             else:
+                # One row with no sheet marks the file as readable, even when it holds no cells.
+                for c in CELL_COLUMNS:
+                    columns[c].append(path if c == "path" else None)
                 for sheet, row_idx, col_idx, kind, value in decoded:
                     columns["path"].append(path)
                     columns["sheet"].append(sheet)
@@ -215,7 +218,9 @@ def spreadsheet_files(files: DataFrame, suffix: str = ".ods") -> DataFrame:
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decoded cells and failures of ``(path, content)`` rows, with an ``error`` column.
 
-    Rows with a NULL ``error`` are cells; the others name an unreadable file.
+    Rows with a NULL ``error`` and a sheet are cells; each readable file also
+    gets one row with neither (see :func:`readable_files`); rows with an
+    ``error`` name an unreadable file and why.
     Files are spread over partitions first so large landings decode in parallel.
     """
     spark = files.sparkSession
@@ -232,6 +237,16 @@ def read_workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     or the files are decoded twice.
     """
     decoded = decode_workbooks(spreadsheet_files(files))
-    cells = decoded.where(F.col("error").isNull()).drop("error")
+    cells = decoded.where(F.col("error").isNull() & F.col("sheet").isNotNull()).drop("error")
     quarantine = decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     return cells, quarantine
+
+
+def readable_files(decoded: DataFrame) -> DataFrame:
+    """Paths of the files in a :func:`decode_workbooks` result that decoded as spreadsheets."""
+    return decoded.where(F.col("error").isNull() & F.col("sheet").isNull()).select("path")
+
+
+def decoded_cells(decoded: DataFrame) -> DataFrame:
+    """The cells of a :func:`decode_workbooks` result."""
+    return decoded.where(F.col("error").isNull() & F.col("sheet").isNotNull()).drop("error")

@@ -29,7 +29,7 @@ from regionstats.plans.concurrent import run_all
 from regionstats.plans.releases import LEDGER, commit_release
 from regionstats.schemas import LANDED_FILES, PROCESSED_FILES
 from regionstats.sources.store import TableStore
-from regionstats.sources.workbook import decode_workbooks, spreadsheet_files
+from regionstats.sources.workbook import decode_workbooks, decoded_cells, readable_files, spreadsheet_files
 
 INGESTED = "ingested_files"
 QUARANTINE = "quarantine"
@@ -99,9 +99,9 @@ class ReleaseIngest:
         )
         _overwrite_partitions(failed, self.table_path(QUARANTINE), "batch_id")
 
-        cells = decoded.where(F.col("error").isNull()).drop("error")
+        cells = decoded_cells(decoded)
         ledger = self.store.read(LEDGER, PROCESSED_FILES)
-        fresh = cells.select("path", "release_id").distinct().join(
+        fresh = readable_files(decoded).select("path", release_id("path").alias("release_id")).join(
             ledger.select(F.col("filename").alias("release_id")), "release_id", "left_anti"
         )
         new_ids = [r.release_id for r in fresh.select("release_id").distinct().collect()]
