@@ -66,7 +66,11 @@ PATCH_FAST_CHARGERS = 7.0
 
 
 def _region_sheets(cells: DataFrame, all_sheet: str, fast_sheet: str) -> DataFrame:
-    """Both sheets of a pair in one pass; each header's quarter is parsed once per workbook column."""
+    """Long rows of a sheet pair; each header's quarter is parsed once per workbook column.
+
+    Spark pushes each side's sheet filter into its own scan, so the two sheets
+    are read separately, each scan reading only its sheet.
+    """
     quarter = F.when(F.col("sheet") == all_sheet, _all_quarter("header")).otherwise(_fast_quarter("header"))
     return sheet_table(
         cells, [all_sheet, fast_sheet], REGION_SHEETS_HEADER_ROW, REGION_SHEETS_FIRST_ROW,

@@ -83,6 +83,12 @@ def rollup_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rolled_vehicles(spark, data_dir)
 
 
+def vehicles_share_of_parent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's plug-in vehicles as a share of its parent's, per quarter and fuel."""
+    closure = _closure(spark, data_dir)
+    return measures.vehicles_share_of_parent(_rolled_vehicles(spark, data_dir, closure), _lookup(spark, data_dir))
+
+
 def fast_share_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of fast devices by region and quarter."""
     return measures.fast_share_by_region(_rolled_chargers(spark, data_dir))

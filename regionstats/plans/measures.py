@@ -93,6 +93,36 @@ def rank_regions_by_ratio(ratios: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def vehicles_share_of_parent(rolled_vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each region's plug-in vehicles as a share of its parent's, per quarter and fuel.
+
+    Both figures come from the atomic roll-up, so a parent's total never counts
+    a vehicle twice. A region with several parent codes gets one row per
+    parent; only pairs where both have a rolled-up figure appear. The share is
+    NULL when either figure is NULL or the parent's is 0.
+    """
+    links = lookup.where(F.col("region_ons").isNotNull() & F.col("parent_ons").isNotNull()).select(
+        "region_ons", "parent_ons"
+    ).distinct()
+    child = rolled_vehicles.alias("c")
+    parent = rolled_vehicles.alias("p")
+    return (
+        child.join(links, "region_ons")
+        .join(
+            parent,
+            (F.col("parent_ons") == F.col("p.region_ons"))
+            & (F.col("c.quarter") == F.col("p.quarter"))
+            & (F.col("c.fuel_type") == F.col("p.fuel_type")),
+        )
+        .select(
+            F.col("c.region_ons").alias("region_ons"), "parent_ons",
+            F.col("c.quarter").alias("quarter"), F.col("c.fuel_type").alias("fuel_type"),
+            F.col("c.vehicles").alias("vehicles"), F.col("p.vehicles").alias("parent_vehicles"),
+            safe_ratio(F.col("c.vehicles"), F.col("p.vehicles")).alias("share"),
+        )
+    )
+
+
 def drilldown_totals(atomic: DataFrame, hierarchy: DataFrame, n: int = 3) -> DataFrame:
     """Charger totals by ``level1`` .. ``level{n}`` and quarter, summed from atomic rows.
 
@@ -281,3 +311,13 @@ SELECT release_id, first_date, last_date, first_rapid, last_rapid,
          - (CASE WHEN first_total = 0 THEN NULL ELSE first_rapid / first_total END) AS share_shift
 FROM j
 """
+
+VEHICLES_SHARE_OF_PARENT_SQL = f"""
+WITH r AS ({ROLLUP_VEHICLES_SQL}),
+links AS (SELECT DISTINCT region_ons, parent_ons FROM region_lookup
+          WHERE region_ons IS NOT NULL AND parent_ons IS NOT NULL)
+SELECT c.region_ons, l.parent_ons, c.quarter, c.fuel_type, c.vehicles, p.vehicles AS parent_vehicles,
+       CASE WHEN p.vehicles = 0 THEN NULL ELSE c.vehicles / p.vehicles END AS share
+FROM r c JOIN links l ON l.region_ons = c.region_ons
+JOIN r p ON p.region_ons = l.parent_ons AND p.quarter = c.quarter AND p.fuel_type = c.fuel_type
+"""

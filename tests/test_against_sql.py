@@ -17,6 +17,7 @@ CASES = {
     "rollup_chargers": (jobs.rollup_chargers_job, measures.ROLLUP_CHARGERS_SQL),
     "rollup_vehicles": (jobs.rollup_vehicles_job, measures.ROLLUP_VEHICLES_SQL),
     "fast_share_by_region": (jobs.fast_share_by_region_job, measures.FAST_SHARE_BY_REGION_SQL),
+    "vehicles_share_of_parent": (jobs.vehicles_share_of_parent_job, measures.VEHICLES_SHARE_OF_PARENT_SQL),
     "charger_growth_multiple": (jobs.charger_growth_multiple_job, measures.CHARGER_GROWTH_MULTIPLE_SQL),
     "align_chargers_to_vehicle_quarters": (
         jobs.align_chargers_to_vehicle_quarters_job, measures.ALIGN_CHARGERS_TO_VEHICLE_QUARTERS_SQL),
