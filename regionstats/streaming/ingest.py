@@ -5,8 +5,9 @@ each run picks up exactly the files that arrived since the previous run, and
 the stream checkpoint records which files were handed out, so a restart after
 a stop neither repeats nor skips files. Each micro-batch, in order:
 
-1. decodes its spreadsheet files once into a staging table of the batch
-   (unreadable files go to a quarantine table with the reason);
+1. decodes its spreadsheet files once into a staging table of the batch,
+   partitioned by sheet (unreadable files go to a quarantine table with the
+   reason);
 2. keeps the files whose release id the ledger does not hold yet;
 3. publishes their cleaned tables, one partition per release, overwriting
    only those partitions;
@@ -29,7 +30,13 @@ from regionstats.plans.concurrent import run_all
 from regionstats.plans.releases import LEDGER, commit_release
 from regionstats.schemas import LANDED_FILES, PROCESSED_FILES
 from regionstats.sources.store import TableStore
-from regionstats.sources.workbook import decode_workbooks, decoded_cells, readable_files, spreadsheet_files
+from regionstats.sources.workbook import (
+    CELL_COLUMNS as DECODED_COLUMNS,
+    decode_workbooks,
+    decoded_cells,
+    readable_files,
+    spreadsheet_files,
+)
 
 INGESTED = "ingested_files"
 QUARANTINE = "quarantine"
@@ -90,9 +97,12 @@ class ReleaseIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = spreadsheet_files(batch.select("path", "content"))
-        staging = f"{self.root}/staging/batch={batch_id}"
-        decode_workbooks(files).withColumn("release_id", release_id("path")).write.mode("overwrite").parquet(staging)
-        decoded = spark.read.parquet(staging)
+        staging = f"{self.root}/staging/batch_{batch_id}"
+        # Partitioned by sheet, so each cleaning job and its header lookup read only their sheet.
+        decode_workbooks(files).withColumn("release_id", release_id("path")).write.mode("overwrite").partitionBy(
+            "sheet"
+        ).parquet(staging)
+        decoded = spark.read.parquet(staging).select(*DECODED_COLUMNS, "release_id")
 
         failed = decoded.where(F.col("error").isNotNull()).select(
             "path", F.col("error").alias("reason"), F.lit(batch_id).alias("batch_id")
