@@ -252,9 +252,17 @@ def list_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_workbook_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every landed spreadsheet; unreadable files give no rows."""
-    cells, _ = workbook.read_workbook_cells(read_table(spark, data_dir, "landed_files"))
-    return cells
+    """Every cell of every landed spreadsheet; unreadable files give no rows.
+
+    The files are decoded once into a stored table; the unreadable ones are
+    kept as a quarantine table with their path and reason.
+    """
+    store = _store(spark, "workbooks")
+    files = workbook.spreadsheet_files(read_table(spark, data_dir, "landed_files"))
+    store.replace("decoded", workbook.decode_workbooks(files))
+    decoded = store.read("decoded")
+    store.replace("quarantine", decoded.where("error IS NOT NULL").selectExpr("path", "error AS reason"))
+    return workbook.decoded_cells(decoded)
 
 
 def extract_links_job(spark: SparkSession, data_dir: str) -> DataFrame:

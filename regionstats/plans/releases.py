@@ -362,16 +362,18 @@ def refresh_release(
     """Gate on the ledger, publish the latest workbooks' tables, rebuild the models, then commit.
 
     Workbooks failing the layout checks are kept out (their failures are
-    stored as ``layout_quarantine``). If neither the latest charger nor the
-    latest vehicle release is new, nothing is written and the result is
-    empty. Otherwise the six cleaned tables are replaced, the four models are
+    stored as ``layout_quarantine`` once the run goes ahead). If neither the
+    latest charger nor the latest vehicle release is new, nothing is written
+    and the result is empty. Otherwise the six cleaned tables are replaced, the four models are
     rebuilt over them, and only then are the new release ids recorded; any
     failure raises before the ledger is touched. Returns the ids recorded.
     """
     spark = store.spark
-    failures = validate_workbook_layout(cells)
-    store.replace("layout_quarantine", failures)
-    usable = valid_cells(cells, store.read("layout_quarantine"))
+    # Layout failures are a few rows per broken workbook; fixing them first lets the
+    # gate decide before anything is written.
+    failures = validate_workbook_layout(cells).collect()
+    failing = sorted({r.path for r in failures})
+    usable = cells.where(~F.col("path").isin(failing)) if failing else cells
     latest = latest_workbooks(release_coverage(usable))
     chosen = [latest[k] for k in (CHARGERS, VEHICLES) if k in latest]
     ids = spark.createDataFrame([(rid,) for _, rid in chosen], "release_id string")
@@ -382,6 +384,7 @@ def refresh_release(
     if not new:
         return spark.createDataFrame([], "release_id string")
 
+    store.replace("layout_quarantine", spark.createDataFrame(failures, "path string, sheet string, problem string"))
     paths = [p for p, _ in chosen]
     store.replace("refresh_cells", usable.where(F.col("path").isin(paths)))
     latest_cells = store.read("refresh_cells")

@@ -111,3 +111,16 @@ def test_store_writes_again_after_a_failed_write(spark):
     assert store.read("t") is None
     store.replace("t", spark.createDataFrame([(5,)], "x int"))
     assert [r.x for r in store.read("t").collect()] == [5]
+
+
+def test_refresh_with_nothing_new_writes_nothing(spark, sf0001):
+    cells = read_table(spark, sf0001, "sheet_cells")
+    lookup = read_table(spark, sf0001, "region_lookup")
+    store = _store(spark, "refresh-idle")
+    everything = releases.candidate_releases(cells).select(
+        F.col("release_id").alias("filename"), F.current_timestamp().alias("processed_at")
+    )
+    releases.seed_ledger(store, everything)
+    assert releases.refresh_release(store, cells, lookup).count() == 0
+    assert not store.exists("layout_quarantine") and not store.exists("refresh_cells")
+    assert not store.exists("chargers") and store.versions(releases.LEDGER) == [1]
