@@ -4,7 +4,8 @@ A decoded workbook is kept as one row per cell, so workbooks with different
 period columns share one schema and many releases are cleaned in one job.
 Turning a wide sheet into long rows needs three things per value cell: the
 header text of its column, the identifying cells of its row, and the cell
-itself. The header row is a small per-workbook lookup joined on
+itself. The header row is a small per-workbook lookup, written once with its
+size counted and broadcast when under a bound, joined on
 ``(path, sheet, col_idx)``; the row's identifying cells are attached with a
 window partitioned by ``(path, sheet, row_idx)`` -- one shuffle that also
 co-locates exact repeats of a cell, so removing them needs no second shuffle.
@@ -17,8 +18,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionstats.sources.store import broadcast_if_small
+
 CELL_KEY = ["path", "sheet", "row_idx", "col_idx"]
 ROW_KEY = ["path", "sheet", "row_idx"]
+# Header lookups (one row per workbook column) up to this many rows are broadcast.
+HEADER_BROADCAST_ROWS = 500_000
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -87,7 +92,8 @@ def sheet_table(
     scoped = select_sheets(cells, sheets, path_filter)
     body = scoped.where(F.col("row_idx") >= first_row)
     if drop_trailing_rows:
-        body = body.join(last_rows(scoped), ["path", "sheet"]).where(
+        last = broadcast_if_small(last_rows(scoped), "last-rows", HEADER_BROADCAST_ROWS)
+        body = body.join(last, ["path", "sheet"]).where(
             F.col("row_idx") <= F.col("last_row") - drop_trailing_rows
         ).drop("last_row")
     headers = header_cells(scoped, header_row)
@@ -97,6 +103,9 @@ def sheet_table(
         if last_value_col is not None:
             in_value_cols = in_value_cols & (F.col("col_idx") <= last_value_col)
         headers = headers.select("*", *[F.when(in_value_cols, expr).alias(name) for name, expr in derived])
+    # The header lookup is written once with its size known: broadcast when small, so the
+    # cells are shuffled only once (by row, for the window); a shuffle join beyond the bound.
+    headers = broadcast_if_small(headers, "headers", HEADER_BROADCAST_ROWS)
     body = body.join(headers, ["path", "sheet", "col_idx"], "left")
 
     # Ordered by column with a whole-partition frame: the sort that groups a row's

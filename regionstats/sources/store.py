@@ -79,3 +79,25 @@ def write_counted(df: DataFrame, path: str) -> int:
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(seen.get["rows"])
+
+
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write ``df`` once to a fresh folder under the shared checkpoint location; return it read back and its rows.
+
+    The written copy has an exact size, cuts lineage and survives lost executors.
+    """
+    from regionstats.session import new_store
+
+    path = new_store(df.sparkSession, name) + "/data"
+    rows = write_counted(df, path)
+    return df.sparkSession.read.parquet(path), rows
+
+
+def broadcast_if_small(df: DataFrame, name: str, max_rows: int) -> DataFrame:
+    """``df`` materialized; marked for broadcast when it has at most ``max_rows`` rows.
+
+    Larger inputs stay an ordinary join side, so the join falls back to a
+    shuffle instead of shipping an oversized table to every executor.
+    """
+    table, rows = materialize(df, name)
+    return F.broadcast(table) if rows <= max_rows else table
