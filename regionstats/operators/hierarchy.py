@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regionstats.session import new_store
+from regionstats.sources.store import broadcast_if_small
 
 ANCESTOR = "ancestor_ons"
 DESCENDANT = "descendant_ons"
+# Covered (code, period) keys up to this many rows are broadcast to the fact scan.
+COVERED_BROADCAST_ROWS = 2_000_000
 
 
 def transitive_closure(
@@ -180,7 +183,9 @@ def atomize_facts(facts: DataFrame, closure: DataFrame, node: str = "region_ons"
     closure, are kept. Repeated rows are kept as they are. Other key columns
     (such as fuel) are deliberately not part of the test.
     """
-    covered = covered_keys(facts, closure, node, period)
+    # Covered keys are bounded by codes x periods, not by the fact rows: written once
+    # and broadcast when under the bound, so the facts are never shuffled for the anti join.
+    covered = broadcast_if_small(covered_keys(facts, closure, node, period), "covered", COVERED_BROADCAST_ROWS)
     return facts.join(covered, [node, period], "left_anti")
 
 
