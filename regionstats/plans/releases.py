@@ -20,7 +20,7 @@ from regionstats.functions import (
     strip_whitespace,
 )
 from regionstats.operators.cells import distinct_cells
-from regionstats.operators.history import newest_per_key, previous_release
+from regionstats.operators.history import newest_per_key
 from regionstats.plans import cleaning, models
 from regionstats.plans.concurrent import run_all
 from regionstats.plans.cleaning import (
@@ -245,7 +245,13 @@ def release_revisions(cells: DataFrame) -> DataFrame:
     singles = rows.groupBy("release_id", "region_ons", "quarter").agg(
         F.count(F.lit(1)).alias("n"), F.first("all_chargers").alias("all_chargers")
     ).where(F.col("n") == 1).drop("n")
-    pairs = previous_release(order.withColumn("kind", F.lit(CHARGERS)), ["kind"])
+    # Release order is metadata (one row per release): pair each release with its predecessor
+    # on the driver and broadcast the pairs.
+    ordered = sorted((r.last_period, r.release_id) for r in order.collect())
+    pairs = F.broadcast(order.sparkSession.createDataFrame(
+        [(rid, prev) for (_, prev), (_, rid) in zip(ordered, ordered[1:])],
+        "release_id string, prev_release_id string",
+    ))
     new = singles.join(pairs, "release_id").alias("n")
     old = singles.alias("o")
     cond = (
