@@ -134,3 +134,40 @@ def test_extract_links_and_discover(spark):
     ]
     first = [tuple(r) for r in links.discover_release(links.extract_links(pages)).collect()]
     assert first == [(1, "https://x.test/media/rel42/evci9001_202510.ods", "chargers", "rel42")]
+
+
+def _cell_xml(kind, value):
+    from xml.sax.saxutils import escape
+
+    if kind is None:
+        return "<table:table-cell/>"
+    if kind == "float":
+        return f'<table:table-cell office:value-type="float" office:value="{value}"><text:p>{value}</text:p></table:table-cell>'
+    if kind == "date":
+        return f'<table:table-cell office:value-type="date" office:date-value="{value}"><text:p>{value}</text:p></table:table-cell>'
+    paragraphs = "".join(f"<text:p>{escape(p)}</text:p>" for p in value.split("\n"))
+    return f'<table:table-cell office:value-type="string">{paragraphs}</table:table-cell>'
+
+
+def test_stored_workbook_round_trips_through_the_decoder(spark, sf0001):
+    """Cells of a stored charger workbook, written back as ODS, decode to the same dense cells."""
+    from regionstats.sources.tables import read_table
+
+    cells = read_table(spark, sf0001, "sheet_cells")
+    path = sorted(r.path for r in cells.select("path").distinct().collect() if "evci9001_" in r.path)[0]
+    rows = {tuple(r) for r in cells.where(cells.path == path).select("sheet", "row_idx", "col_idx", "value_type", "value").collect()}
+    tables = []
+    for sheet in sorted({r[0] for r in rows}):
+        grid = {}
+        for _, r, c, kind, value in (x for x in rows if x[0] == sheet):
+            grid[(r, c)] = (kind, value)
+        last_row = max(r for r, _ in grid)
+        width = max(c for _, c in grid)
+        body = "".join(
+            "<table:table-row>" + "".join(_cell_xml(*grid.get((r, c), (None, None))) for c in range(1, width + 1))
+            + "</table:table-row>"
+            for r in range(1, last_row + 1)
+        )
+        tables.append(f'<table:table table:name="{sheet}">{body}</table:table>')
+    decoded = set(workbook.decode_ods(ods_bytes("".join(tables))))
+    assert decoded == rows
