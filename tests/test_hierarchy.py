@@ -211,3 +211,39 @@ def test_top_and_bottom_k_matches_plain_rank(spark):
         r = valued.withColumn("rank", F.rank().over(Window.partitionBy("quarter").orderBy(order))).where("rank <= 3")
         want += [(x.quarter, side, x["rank"], x.region) for x in r.collect()]
     assert got == sorted(want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=20),
+    st.lists(st.integers(min_value=0, max_value=9), min_size=21, max_size=21),
+    st.integers(min_value=1, max_value=7),
+)
+def test_atomic_totals_are_conserved_and_partition_free(spark, parents, leaf_values, partitions):
+    # A random tree: node i+1 hangs under an earlier node; every node reports the sum of its leaves.
+    n = len(parents) + 1
+    parent = {i + 1: p % (i + 1) for i, p in enumerate(parents)}
+    children = defaultdict(list)
+    for c, p in parent.items():
+        children[p].append(c)
+    totals = {}
+
+    def total(v):
+        if v not in totals:
+            totals[v] = float(leaf_values[v]) if not children[v] else sum(total(c) for c in children[v])
+        return totals[v]
+
+    lookup = spark.createDataFrame(
+        [(f"N{v}", f"n{v}", None if v == 0 else f"n{parent[v]}", None if v == 0 else f"N{parent[v]}") for v in range(n)],
+        REGION_LOOKUP,
+    )
+    facts = spark.createDataFrame(
+        [(f"N{v}", Q[0], total(v)) for v in range(n)], "region_ons string, quarter date, all_chargers double"
+    )
+    closure = models.region_closure(lookup)
+    atomic = atomize_facts(facts, closure)
+    kept = sorted(tuple(r) for r in atomic.collect())
+    assert sum(r[2] for r in kept) == total(0)
+    assert all(not children[int(r[0][1:])] for r in kept)
+    spread = sorted(tuple(r) for r in atomize_facts(facts.repartition(partitions), closure).collect())
+    assert spread == kept
