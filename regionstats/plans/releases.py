@@ -325,17 +325,21 @@ def build_models(store: TableStore, chargers: DataFrame, registrations: DataFram
     return store.spark.createDataFrame([(m, counts[m]) for m in MODEL_NAMES], "model string, rows bigint")
 
 
-def latest_workbooks(coverage: DataFrame) -> dict[str, tuple[str, str]]:
+def latest_workbooks(coverage_rows, exclude: set[str] = frozenset()) -> dict[str, tuple[str, str]]:
     """The latest workbook of each kind as ``{kind: (path, release_id)}``.
 
-    Latest means the latest last period, ties going to the greater path. The
-    coverage table has one row per workbook, so the choice collects at most
-    one small row per kind to the driver.
+    ``coverage_rows`` are collected :func:`release_coverage` rows (one per
+    workbook); paths in ``exclude`` are skipped. Latest means the latest last
+    period, ties going to the greater path.
     """
-    best = coverage.groupBy("kind").agg(
-        F.max(F.struct("last_period", "path", "release_id")).alias("best")
-    ).collect()
-    return {r.kind: (r.best.path, r.best.release_id) for r in best}
+    best: dict[str, tuple] = {}
+    for r in coverage_rows:
+        if r.path in exclude:
+            continue
+        key = (r.last_period, r.path)
+        if r.kind not in best or key > best[r.kind][0]:
+            best[r.kind] = (key, r.path, r.release_id)
+    return {kind: (path, rid) for kind, (_, path, rid) in best.items()}
 
 
 PUBLISHED_CLEAN_TABLES = {
@@ -375,12 +379,16 @@ def refresh_release(
     failure raises before the ledger is touched. Returns the ids recorded.
     """
     spark = store.spark
-    # Layout failures are a few rows per broken workbook; fixing them first lets the
-    # gate decide before anything is written.
-    failures = validate_workbook_layout(cells).collect()
+    # Layout failures (a few rows per broken workbook) and coverage (one row per workbook)
+    # are small and independent; both are fixed first so the gate decides before any write.
+    found = run_all({
+        "failures": lambda: validate_workbook_layout(cells).collect(),
+        "coverage": lambda: release_coverage(cells).collect(),
+    })
+    failures = found["failures"]
     failing = sorted({r.path for r in failures})
     usable = cells.where(~F.col("path").isin(failing)) if failing else cells
-    latest = latest_workbooks(release_coverage(usable))
+    latest = latest_workbooks(found["coverage"], set(failing))
     chosen = [latest[k] for k in (CHARGERS, VEHICLES) if k in latest]
     ids = spark.createDataFrame([(rid,) for _, rid in chosen], "release_id string")
     new_ids = ids.join(
