@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionstats.functions import strip_whitespace
 from regionstats.sources.store import broadcast_if_small
 
 CELL_KEY = ["path", "sheet", "row_idx", "col_idx"]
@@ -73,7 +74,7 @@ def sheet_table(
 
     Data rows run from ``first_row`` to the sheet's last row minus
     ``drop_trailing_rows``. Identifying cells are named either by 1-based
-    column position (``ids_by_position``) or by the text of their header cell
+    column position (``ids_by_position``) or by the trimmed text of their header cell
     among the first ``id_columns`` columns (``ids_by_header``), whatever order
     a release puts them in. Value cells are columns ``first_value_col`` to
     ``last_value_col``. Each output row carries ``path, sheet, row_idx,
@@ -103,6 +104,8 @@ def sheet_table(
         if last_value_col is not None:
             in_value_cols = in_value_cols & (F.col("col_idx") <= last_value_col)
         headers = headers.select("*", *[F.when(in_value_cols, expr).alias(name) for name, expr in derived])
+    if ids_by_header:
+        headers = headers.withColumn("header_name", strip_whitespace("header"))
     # The header lookup is written once with its size known: broadcast when small, so the
     # cells are shuffled only once (by row, for the window); a shuffle join beyond the bound.
     headers = broadcast_if_small(headers, "headers", HEADER_BROADCAST_ROWS)
@@ -117,7 +120,7 @@ def sheet_table(
     for name, position in ids_by_position.items():
         id_cols.append(F.max(F.when(F.col("col_idx") == position, F.col("value"))).over(row).alias(name))
     for name, text in ids_by_header.items():
-        in_ids = F.col("header") == text
+        in_ids = F.col("header_name") == text
         if id_columns is not None:
             in_ids = in_ids & (F.col("col_idx") <= id_columns)
         id_cols.append(F.max(F.when(in_ids, F.col("value"))).over(row).alias(name))

@@ -2,8 +2,9 @@
 
 Every job has the signature ``job(spark, data_dir) -> DataFrame`` so a
 scheduler, a notebook or a test can run it the same way. Jobs that store
-tables (models, histories, the ledger) write under a fresh folder of the
-session's shared checkpoint location and return what they stored.
+tables (models, histories, the ledger) write under the folder that the Spark
+setting ``spark.regionstats.store`` names, where the next run finds them.
+Without it each run takes a fresh folder of the shared checkpoint location.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from regionstats.sources import landed, links, workbook
 from regionstats.sources.tables import read_table
 from regionstats.streaming import ingest
 
+STORE_SETTING = "spark.regionstats.store"
+
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_lookup")
@@ -116,6 +119,16 @@ def vehicles_per_charger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vehicles_per_charger(spark, data_dir)
 
 
+def compare_neighbouring_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per charger of each region beside the others under the same parent."""
+    return measures.compare_neighbouring_regions(_vehicles_per_charger(spark, data_dir), _lookup(spark, data_dir))
+
+
+def stalled_rollouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a region gained vehicles but no chargers."""
+    return measures.stalled_rollouts(_vehicles_per_charger(spark, data_dir))
+
+
 def rank_regions_by_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five highest and lowest vehicles-per-charger regions per quarter."""
     return measures.rank_regions_by_ratio(_vehicles_per_charger(spark, data_dir), k=5)
@@ -184,7 +197,8 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, new_store(spark, name))
+    lasting = spark.conf.get(STORE_SETTING, None)
+    return TableStore(spark, f"{lasting.rstrip('/')}/{name}" if lasting else new_store(spark, name))
 
 
 def release_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,5 +295,5 @@ def ingest_new_releases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed-file listing once through the ingest; the files it ingested."""
     store = _store(spark, "ingest")
     releases.seed_ledger(store, _ledger(spark, data_dir))
-    stream = ingest.listing_stream(spark, data_dir, "landed_files.parquet")
+    stream = ingest.listing_stream(spark, f"{data_dir}/landed_files.parquet")
     return ingest.ingest_new_releases(stream, store, f"{store.root}/_checkpoint")

@@ -6,13 +6,12 @@ counts each device or vehicle once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionstats.functions import quarter_end, quarter_start, safe_ratio
 from regionstats.operators.hierarchy import ANCESTOR, DESCENDANT, covered_keys, rollup_to_ancestors, strict_pairs
 from regionstats.operators.ranking import first_and_last, top_and_bottom_k
-from regionstats.plans.models import CHARGERS_ATOMIC_SQL, EVS_ATOMIC_SQL, FILTERED_HIERARCHY_SQL, REGION_CLOSURE_SQL
 
 
 def rollup_chargers(atomic: DataFrame, closure: DataFrame) -> DataFrame:
@@ -93,6 +92,51 @@ def rank_regions_by_ratio(ratios: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def compare_neighbouring_regions(ratios: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each region's vehicles per charger beside the others under the same parent code, per quarter.
+
+    A region with several parent codes is in several groups, one alone in its
+    group is kept, and regions without a parent code give no row. Equal ratios
+    share a rank; ``times_median`` is NULL when the group's median is 0.
+    """
+    links = lookup.where(F.col("parent_ons").isNotNull()).select("region_ons", "parent_ons").distinct()
+    group = Window.partitionBy("parent_ons", "quarter")
+    rows = ratios.where(F.col("vehicles_per_charger").isNotNull()).join(links, "region_ons")
+    return rows.select(
+        "parent_ons", "region_ons", "quarter", "vehicles_per_charger",
+        F.count(F.lit(1)).over(group).alias("regions"),
+        F.rank().over(group.orderBy("vehicles_per_charger")).alias("group_rank"),
+        F.median("vehicles_per_charger").over(group).alias("group_median"),
+    ).withColumn("times_median", safe_ratio("vehicles_per_charger", "group_median"))
+
+
+def stalled_rollouts(ratios: DataFrame) -> DataFrame:
+    """Spells of quarters in which a region gained plug-in vehicles but no chargers.
+
+    A quarter counts when the region has both figures in it and in the calendar
+    quarter just before. Added vehicles and chargers are measured from the
+    quarter before the spell to its last one.
+    """
+    region = Window.partitionBy("region_ons").orderBy("quarter")
+    both = ratios.where(F.col("vehicles").isNotNull() & F.col("chargers").isNotNull())
+    changes = both.select(
+        "region_ons", "quarter", "vehicles", "chargers",
+        *[F.lag(c).over(region).alias(f"{c}_before") for c in ("quarter", "vehicles", "chargers")],
+    )
+    stalled = changes.where(
+        (F.col("quarter_before") == F.add_months("quarter", -3))
+        & (F.col("vehicles") > F.col("vehicles_before")) & (F.col("chargers") <= F.col("chargers_before"))
+    )
+    number = F.year("quarter") * 4 + F.quarter("quarter")
+    spells = stalled.withColumn("spell", number - F.row_number().over(region)).groupBy("region_ons", "spell").agg(
+        F.min("quarter").alias("first_quarter"),
+        F.max("quarter").alias("last_quarter"),
+        F.count(F.lit(1)).alias("quarters"),
+        *[(F.max_by(c, "quarter") - F.min_by(f"{c}_before", "quarter")).alias(f"{c}_added") for c in ("vehicles", "chargers")],
+    )
+    return spells.drop("spell")
+
+
 def vehicles_share_of_parent(rolled_vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each region's plug-in vehicles as a share of its parent's, per quarter and fuel.
 
@@ -196,37 +240,6 @@ def rapid_share_shift(speeds: DataFrame) -> DataFrame:
 
 # Independent statements of the measures in SQL over views named after the stored tables.
 
-ROLLUP_CHARGERS_SQL = f"""
-WITH closure AS ({REGION_CLOSURE_SQL}), atomic AS ({CHARGERS_ATOMIC_SQL})
-SELECT rc.ancestor_ons AS region_ons, a.quarter,
-       sum(a.all_chargers) AS all_chargers, sum(a.fast_chargers) AS fast_chargers
-FROM atomic a JOIN closure rc ON rc.descendant_ons = a.region_ons
-GROUP BY rc.ancestor_ons, a.quarter
-"""
-
-ROLLUP_VEHICLES_SQL = f"""
-WITH closure AS ({REGION_CLOSURE_SQL}), atomic AS ({EVS_ATOMIC_SQL})
-SELECT rc.ancestor_ons AS region_ons, a.quarter, a.fuel_type, sum(a.vehicles) AS vehicles
-FROM atomic a JOIN closure rc ON rc.descendant_ons = a.region_ons
-GROUP BY rc.ancestor_ons, a.quarter, a.fuel_type
-"""
-
-FAST_SHARE_BY_REGION_SQL = f"""
-SELECT region_ons, quarter, all_chargers, fast_chargers,
-       CASE WHEN all_chargers = 0 THEN NULL ELSE fast_chargers / all_chargers END AS fast_share
-FROM ({ROLLUP_CHARGERS_SQL})
-"""
-
-CHARGER_GROWTH_MULTIPLE_SQL = f"""
-WITH r AS (SELECT * FROM ({ROLLUP_CHARGERS_SQL}) WHERE all_chargers IS NOT NULL),
-ends AS (SELECT region_ons, min(quarter) AS first_quarter, max(quarter) AS last_quarter FROM r GROUP BY region_ons)
-SELECT e.region_ons, e.first_quarter, e.last_quarter, f.all_chargers AS first_value, l.all_chargers AS last_value,
-       CASE WHEN f.all_chargers = 0 THEN NULL ELSE l.all_chargers / f.all_chargers END AS multiple
-FROM ends e
-JOIN r f ON f.region_ons = e.region_ons AND f.quarter = e.first_quarter
-JOIN r l ON l.region_ons = e.region_ons AND l.quarter = e.last_quarter
-"""
-
 ALIGN_CHARGERS_TO_VEHICLE_QUARTERS_SQL = """
 SELECT c.region_ons, c.region_name, c.quarter, c.all_chargers, c.fast_chargers, c.other_chargers,
        CAST(date_trunc('quarter', c.quarter) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end
@@ -235,54 +248,6 @@ WHERE c.quarter IS NOT NULL
   AND date_trunc('quarter', c.quarter) IN (SELECT date_trunc('quarter', quarter) FROM ev_registrations)
 """
 
-VEHICLES_PER_CHARGER_SQL = f"""
-WITH v AS (
-    SELECT region_ons, CAST(date_trunc('quarter', quarter) AS DATE) AS quarter, sum(vehicles) AS vehicles
-    FROM ({ROLLUP_VEHICLES_SQL}) GROUP BY 1, 2),
-c AS (
-    SELECT region_ons, CAST(date_trunc('quarter', quarter) AS DATE) AS quarter, sum(all_chargers) AS chargers
-    FROM ({ROLLUP_CHARGERS_SQL}) GROUP BY 1, 2)
-SELECT v.region_ons, v.quarter, v.vehicles, c.chargers,
-       CASE WHEN c.chargers = 0 THEN NULL ELSE v.vehicles / c.chargers END AS vehicles_per_charger
-FROM v JOIN c ON v.region_ons = c.region_ons AND v.quarter = c.quarter
-"""
-
-RANK_REGIONS_BY_RATIO_SQL = f"""
-WITH r AS (SELECT * FROM ({VEHICLES_PER_CHARGER_SQL}) WHERE vehicles_per_charger IS NOT NULL),
-ranked AS (
-    SELECT quarter, 'highest' AS side,
-           CAST(rank() OVER (PARTITION BY quarter ORDER BY vehicles_per_charger DESC) AS INTEGER) AS ratio_rank,
-           region_ons, vehicles_per_charger FROM r
-    UNION ALL
-    SELECT quarter, 'lowest' AS side,
-           CAST(rank() OVER (PARTITION BY quarter ORDER BY vehicles_per_charger ASC) AS INTEGER) AS ratio_rank,
-           region_ons, vehicles_per_charger FROM r)
-SELECT * FROM ranked WHERE ratio_rank <= 5
-"""
-
-DRILLDOWN_TOTALS_SQL = f"""
-WITH atomic AS ({CHARGERS_ATOMIC_SQL}), h AS ({FILTERED_HIERARCHY_SQL})
-SELECT h.level1, h.level2, h.level3, a.quarter,
-       sum(a.all_chargers) AS all_chargers, sum(a.fast_chargers) AS fast_chargers
-FROM atomic a JOIN h ON h.region_ons = a.region_ons
-GROUP BY h.level1, h.level2, h.level3, a.quarter
-"""
-
-COVERAGE_GAP_SQL = f"""
-WITH closure AS ({REGION_CLOSURE_SQL}), atomic AS ({CHARGERS_ATOMIC_SQL}),
-removed AS (
-    SELECT c.* FROM chargers c
-    WHERE EXISTS (
-        SELECT 1 FROM closure rc JOIN chargers d ON d.region_ons = rc.descendant_ons AND d.quarter = c.quarter
-        WHERE rc.ancestor_ons = c.region_ons AND rc.descendant_ons <> c.region_ons)),
-below AS (
-    SELECT rc.ancestor_ons AS region_ons, a.quarter, sum(a.all_chargers) AS atomic_sum
-    FROM atomic a JOIN closure rc ON rc.descendant_ons = a.region_ons AND rc.ancestor_ons <> rc.descendant_ons
-    GROUP BY 1, 2)
-SELECT r.region_ons, r.quarter, r.all_chargers AS reported, b.atomic_sum, r.all_chargers - b.atomic_sum AS gap
-FROM removed r LEFT JOIN below b ON b.region_ons = r.region_ons AND b.quarter = r.quarter
-"""
-
 _SPEEDS_PER_DATE_SQL = f"""
 SELECT release_id, date,
        coalesce(sum(CASE WHEN speed IN ('Rapid', 'Ultra rapid') THEN chargers END), 0) AS rapid,
@@ -311,13 +276,3 @@ SELECT release_id, first_date, last_date, first_rapid, last_rapid,
          - (CASE WHEN first_total = 0 THEN NULL ELSE first_rapid / first_total END) AS share_shift
 FROM j
 """
-
-VEHICLES_SHARE_OF_PARENT_SQL = f"""
-WITH r AS ({ROLLUP_VEHICLES_SQL}),
-links AS (SELECT DISTINCT region_ons, parent_ons FROM region_lookup
-          WHERE region_ons IS NOT NULL AND parent_ons IS NOT NULL)
-SELECT c.region_ons, l.parent_ons, c.quarter, c.fuel_type, c.vehicles, p.vehicles AS parent_vehicles,
-       CASE WHEN p.vehicles = 0 THEN NULL ELSE c.vehicles / p.vehicles END AS share
-FROM r c JOIN links l ON l.region_ons = c.region_ons
-JOIN r p ON p.region_ons = l.parent_ons AND p.quarter = c.quarter AND p.fuel_type = c.fuel_type
-"""

@@ -31,8 +31,8 @@ from regionstats.plans.cleaning import (
     sql_release,
     sql_trim,
 )
-from regionstats.plans.models import CHARGERS_ATOMIC_SQL, EVS_ATOMIC_SQL, FILTERED_HIERARCHY_SQL, REGION_CLOSURE_SQL
-from regionstats.schemas import PROCESSED_FILES, REGION_LOOKUP
+from regionstats.schemas import CHARGERS as CHARGERS_TABLE
+from regionstats.schemas import EV_REGISTRATIONS, PROCESSED_FILES, REGION_LOOKUP
 from regionstats.sources.store import TableStore
 from regionstats.sources.tables import read_optional_csv
 
@@ -325,29 +325,30 @@ def build_models(store: TableStore, chargers: DataFrame, registrations: DataFram
     return store.spark.createDataFrame([(m, counts[m]) for m in MODEL_NAMES], "model string, rows bigint")
 
 
-def latest_workbooks(coverage_rows, exclude: set[str] = frozenset()) -> dict[str, tuple[str, str]]:
+def latest_workbooks(coverage_rows) -> dict[str, tuple[str, str]]:
     """The latest workbook of each kind as ``{kind: (path, release_id)}``.
 
     ``coverage_rows`` are collected :func:`release_coverage` rows (one per
-    workbook); paths in ``exclude`` are skipped. Latest means the latest last
-    period, ties going to the greater path.
+    workbook). Latest means the latest last period, ties going to the greater path.
     """
     best: dict[str, tuple] = {}
     for r in coverage_rows:
-        if r.path in exclude:
-            continue
         key = (r.last_period, r.path)
         if r.kind not in best or key > best[r.kind][0]:
             best[r.kind] = (key, r.path, r.release_id)
     return {kind: (path, rid) for kind, (_, path, rid) in best.items()}
 
 
+# Tables cleaned from each kind of workbook.
 PUBLISHED_CLEAN_TABLES = {
-    "chargers": cleaning.clean_chargers,
-    "chargers_per_100k": cleaning.clean_chargers_per_100k,
-    "devices_speeds": cleaning.clean_devices_speeds,
-    "devices_locations": cleaning.clean_devices_locations,
-    "urban_rural": cleaning.clean_urban_rural,
+    CHARGERS: {
+        "chargers": cleaning.clean_chargers,
+        "chargers_per_100k": cleaning.clean_chargers_per_100k,
+        "devices_speeds": cleaning.clean_devices_speeds,
+        "devices_locations": cleaning.clean_devices_locations,
+        "urban_rural": cleaning.clean_urban_rural,
+    },
+    VEHICLES: {"ev_registrations": cleaning.clean_ev_registrations},
 }
 
 
@@ -371,24 +372,19 @@ def refresh_release(
 ) -> DataFrame:
     """Gate on the ledger, publish the latest workbooks' tables, rebuild the models, then commit.
 
-    Workbooks failing the layout checks are kept out (their failures are
-    stored as ``layout_quarantine`` once the run goes ahead). If neither the
-    latest charger nor the latest vehicle release is new, nothing is written
-    and the result is empty. Otherwise the six cleaned tables are replaced, the four models are
-    rebuilt over them, and only then are the new release ids recorded; any
-    failure raises before the ledger is touched. Returns the ids recorded.
+    Workbooks failing the layout checks are left out before anything else is
+    read from them (their failures are stored as ``layout_quarantine`` once the
+    run goes ahead). If neither the latest charger nor the latest vehicle
+    release is new, nothing is written and the result is empty. Otherwise the
+    cleaned tables are replaced, the four models are rebuilt over them, and only
+    then are the new release ids recorded; any failure raises before the ledger
+    is touched. A kind without a valid workbook keeps the tables it has.
+    Returns the ids recorded.
     """
     spark = store.spark
-    # Layout failures (a few rows per broken workbook) and coverage (one row per workbook)
-    # are small and independent; both are fixed first so the gate decides before any write.
-    found = run_all({
-        "failures": lambda: validate_workbook_layout(cells).collect(),
-        "coverage": lambda: release_coverage(cells).collect(),
-    })
-    failures = found["failures"]
-    failing = sorted({r.path for r in failures})
-    usable = cells.where(~F.col("path").isin(failing)) if failing else cells
-    latest = latest_workbooks(found["coverage"], set(failing))
+    failures = spark.createDataFrame(validate_workbook_layout(cells).collect(), "path string, sheet string, problem string")
+    usable = valid_cells(cells, failures)
+    latest = latest_workbooks(release_coverage(usable).collect())
     chosen = [latest[k] for k in (CHARGERS, VEHICLES) if k in latest]
     ids = spark.createDataFrame([(rid,) for _, rid in chosen], "release_id string")
     new_ids = ids.join(
@@ -398,19 +394,17 @@ def refresh_release(
     if not new:
         return spark.createDataFrame([], "release_id string")
 
-    store.replace("layout_quarantine", spark.createDataFrame(failures, "path string, sheet string, problem string"))
+    store.replace("layout_quarantine", failures)
     paths = [p for p, _ in chosen]
     store.replace("refresh_cells", usable.where(F.col("path").isin(paths)))
     latest_cells = store.read("refresh_cells")
     publish = {
         table: (lambda t=table, clean=clean: store.replace(t, clean(latest_cells).drop("release_id")))
-        for table, clean in PUBLISHED_CLEAN_TABLES.items()
+        for kind in latest for table, clean in PUBLISHED_CLEAN_TABLES[kind].items()
     }
-    publish["ev_registrations"] = lambda: store.replace(
-        "ev_registrations", cleaning.clean_ev_registrations(latest_cells).drop("release_id")
-    )
     run_all(publish)
-    build_models(store, store.read("chargers"), store.read("ev_registrations"), current_lookup(store, lookup, lookup_csv))
+    facts = store.read("chargers", CHARGERS_TABLE), store.read("ev_registrations", EV_REGISTRATIONS)
+    build_models(store, *facts, current_lookup(store, lookup, lookup_csv))
     commit_release(store, spark.createDataFrame([(i,) for i in new], "release_id string"))
     return spark.createDataFrame([(i,) for i in sorted(new)], "release_id string")
 
@@ -536,13 +530,6 @@ JOIN singles old ON old.release_id = p.prev_id AND old.region_ons = n.region_ons
 WHERE old.all_chargers IS DISTINCT FROM n.all_chargers
 """
 
-BUILD_MODELS_SQL = f"""
-SELECT 'region_closure' AS model, count(*) AS rows FROM ({REGION_CLOSURE_SQL})
-UNION ALL SELECT 'filtered_hierarchy', count(*) FROM ({FILTERED_HIERARCHY_SQL})
-UNION ALL SELECT 'chargers_atomic', count(*) FROM ({CHARGERS_ATOMIC_SQL})
-UNION ALL SELECT 'evs_atomic', count(*) FROM ({EVS_ATOMIC_SQL})
-"""
-
 REFRESH_RELEASE_SQL = f"""
 WITH failing AS (SELECT DISTINCT path FROM ({VALIDATE_WORKBOOK_LAYOUT_SQL})),
 usable AS (SELECT * FROM sheet_cells WHERE path NOT IN (SELECT path FROM failing)),

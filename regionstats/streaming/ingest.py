@@ -5,12 +5,13 @@ each run picks up exactly the files that arrived since the previous run, and
 the stream checkpoint records which files were handed out, so a restart after
 a stop neither repeats nor skips files. Each micro-batch, in order:
 
-1. decodes its spreadsheet files once into a staging table of the batch,
-   partitioned by sheet (unreadable files go to a quarantine table with the
-   reason);
-2. keeps the files whose release id the ledger does not hold yet;
-3. publishes their cleaned tables, one partition per release, overwriting
-   only those partitions;
+1. decodes its spreadsheet files once into a staging table, partitioned by
+   batch and sheet (unreadable files go to a quarantine table with the reason);
+2. keeps the files of releases that were not in the ledger before this ingest
+   first saw them;
+3. cleans each of these releases from all its staged files, those of earlier
+   batches included, and replaces the release's partition of every published
+   table; workbooks with a wrong layout go to the quarantine instead;
 4. records the ingested files, then appends the new release ids to the
    ledger -- the ledger is always written last.
 
@@ -25,37 +26,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionstats.functions import release_id
-from regionstats.plans import cleaning
 from regionstats.plans.concurrent import run_all
-from regionstats.plans.releases import LEDGER, commit_release
+from regionstats.plans.releases import LEDGER, PUBLISHED_CLEAN_TABLES, commit_release, valid_cells, validate_workbook_layout
 from regionstats.schemas import LANDED_FILES, PROCESSED_FILES
 from regionstats.sources.store import TableStore
-from regionstats.sources.workbook import (
-    CELL_COLUMNS as DECODED_COLUMNS,
-    decode_workbooks,
-    decoded_cells,
-    readable_files,
-    spreadsheet_files,
-)
+from regionstats.sources.workbook import DECODED_SCHEMA, decode_workbooks, decoded_cells, readable_files, spreadsheet_files
 
+STAGING = "staging"
 INGESTED = "ingested_files"
 QUARANTINE = "quarantine"
+STAGED_SCHEMA = f"{DECODED_SCHEMA}, release_id string, batch_id long"
+INGESTED_SCHEMA = "path string, release_id string"
+QUARANTINE_SCHEMA = "path string, reason string, batch_id long"
 
-# Tables published per release from a batch's cells.
-PUBLISHED = {
-    "chargers": cleaning.clean_chargers,
-    "chargers_per_100k": cleaning.clean_chargers_per_100k,
-    "devices_speeds": cleaning.clean_devices_speeds,
-    "devices_locations": cleaning.clean_devices_locations,
-    "urban_rural": cleaning.clean_urban_rural,
-    "ev_registrations": cleaning.clean_ev_registrations,
-}
+# Tables published per release, from either kind of workbook.
+PUBLISHED = {table: clean for tables in PUBLISHED_CLEAN_TABLES.values() for table, clean in tables.items()}
 
 
 def landing_stream(spark: SparkSession, folder: str, glob: str = "*.ods", max_files_per_trigger: int = 1000) -> DataFrame:
     """Files landing under ``folder`` as a stream of ``(path, modificationTime, length, content)``."""
     return (
         spark.readStream.format("binaryFile")
+        .schema(LANDED_FILES)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -63,25 +55,29 @@ def landing_stream(spark: SparkSession, folder: str, glob: str = "*.ods", max_fi
     )
 
 
-def listing_stream(spark: SparkSession, folder: str, table_glob: str) -> DataFrame:
-    """A stored binary listing (Parquet files matching ``table_glob`` in ``folder``) read as a stream."""
-    return spark.readStream.schema(LANDED_FILES).option("pathGlobFilter", table_glob).parquet(folder)
+def _exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder)."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(there) and (not folder or files.getFileStatus(there).isDirectory())
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+def listing_stream(spark: SparkSession, table: str) -> DataFrame:
+    """A stored binary listing, one Parquet file or a folder of them, read as a stream."""
+    reader = spark.readStream.schema(LANDED_FILES)
+    if _exists(spark, table, folder=True):
+        return reader.parquet(table)
+    folder, _, name = table.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written there yet
-        return spark.createDataFrame([], schema)
+    """The table at ``path`` with the types of ``schema``, partition columns included; empty before the first write."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 class ReleaseIngest:
@@ -94,37 +90,41 @@ class ReleaseIngest:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        return _read_or_empty(spark, self.table_path(name), schema)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = spreadsheet_files(batch.select("path", "content"))
-        staging = f"{self.root}/staging/batch_{batch_id}"
-        # Partitioned by sheet, so each cleaning job and its header lookup read only their sheet.
-        decode_workbooks(files).withColumn("release_id", release_id("path")).write.mode("overwrite").partitionBy(
-            "sheet"
-        ).parquet(staging)
-        decoded = spark.read.parquet(staging).select(*DECODED_COLUMNS, "release_id")
-
-        failed = decoded.where(F.col("error").isNotNull()).select(
-            "path", F.col("error").alias("reason"), F.lit(batch_id).alias("batch_id")
-        )
-        _overwrite_partitions(failed, self.table_path(QUARANTINE), "batch_id")
-
-        cells = decoded_cells(decoded)
-        ledger = self.store.read(LEDGER, PROCESSED_FILES)
-        fresh = readable_files(decoded).select("path", release_id("path").alias("release_id")).join(
-            ledger.select(F.col("filename").alias("release_id")), "release_id", "left_anti"
-        )
-        new_ids = [r.release_id for r in fresh.select("release_id").distinct().collect()]
-        if not new_ids:
+        numbered = F.lit(batch_id).cast("long").alias("batch_id")
+        decoded = decode_workbooks(spreadsheet_files(batch.select("path", "content")))
+        _overwrite_partitions(decoded.select("*", release_id("path").alias("release_id"), numbered), self.table_path(STAGING), "batch_id", "sheet")
+        staged = self.read(spark, STAGING, STAGED_SCHEMA)
+        own = staged.where(F.col("batch_id") == batch_id)
+        failed = own.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"), "batch_id")
+
+        # Releases that this ingest recorded itself stay open for files that land later.
+        recorded = self.read(spark, INGESTED, INGESTED_SCHEMA).select("release_id").distinct()
+        ledger = self.store.read(LEDGER, PROCESSED_FILES).select(F.col("filename").alias("release_id"))
+        closed = ledger.join(recorded, "release_id", "left_anti")
+        releases = readable_files(own).select(release_id("path").alias("release_id")).distinct().join(closed, "release_id", "left_anti")
+        self.store.replace("open_releases", releases)
+        releases = self.store.read("open_releases")
+        files = staged.join(releases, "release_id", "left_semi")
+        cells = decoded_cells(files).drop("batch_id", "release_id")
+        self.store.replace("layout_failures", validate_workbook_layout(cells))
+        failures = self.store.read("layout_failures")
+        misplaced = failures.select("path", F.concat_ws(": ", "sheet", "problem").alias("reason"), numbered)
+        _overwrite_partitions(failed.unionByName(misplaced), self.table_path(QUARANTINE), "batch_id")
+        if releases.isEmpty():
             return
-        new_cells = cells.where(F.col("release_id").isin(new_ids)).drop("release_id")
+        valid = valid_cells(cells, failures)
         run_all({
-            table: (lambda t=table, clean=clean: _overwrite_partitions(
-                clean(new_cells), self.table_path(f"published/{t}"), "release_id"))
+            table: (lambda t=table, clean=clean: _overwrite_partitions(clean(valid), self.table_path(f"published/{t}"), "release_id"))
             for table, clean in PUBLISHED.items()
         })
-        _overwrite_partitions(fresh.select("path", "release_id"), self.table_path(INGESTED), "release_id")
-        commit_release(self.store, spark.createDataFrame([(i,) for i in new_ids], "release_id string"))
+        ingested = readable_files(files).distinct().select("path", release_id("path").alias("release_id"))
+        _overwrite_partitions(ingested, self.table_path(INGESTED), "release_id")
+        commit_release(self.store, releases)
 
 
 def ingest_new_releases(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
@@ -142,7 +142,4 @@ def ingest_new_releases(stream: DataFrame, store: TableStore, checkpoint: str) -
         .start()
     )
     query.awaitTermination()
-    spark = stream.sparkSession
-    return _read_or_empty(spark, handler.table_path(INGESTED), "path string, release_id string").select(
-        "path", "release_id"
-    )
+    return handler.read(stream.sparkSession, INGESTED, INGESTED_SCHEMA)

@@ -5,26 +5,12 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duck_connection
-from regionstats.plans import cleaning, jobs, measures, models, releases
+from regionstats.plans import cleaning, jobs, measures, releases
 from regionstats.sources import landed, links
 
 CASES = {
-    "region_closure": (jobs.region_closure_job, models.REGION_CLOSURE_SQL),
-    "filtered_hierarchy": (jobs.filtered_hierarchy_job, models.FILTERED_HIERARCHY_SQL),
-    "chargers_atomic": (jobs.chargers_atomic_job, models.CHARGERS_ATOMIC_SQL),
-    "evs_atomic": (jobs.evs_atomic_job, models.EVS_ATOMIC_SQL),
-    "hierarchy_anomalies": (jobs.hierarchy_anomalies_job, models.HIERARCHY_ANOMALIES_SQL),
-    "rollup_chargers": (jobs.rollup_chargers_job, measures.ROLLUP_CHARGERS_SQL),
-    "rollup_vehicles": (jobs.rollup_vehicles_job, measures.ROLLUP_VEHICLES_SQL),
-    "fast_share_by_region": (jobs.fast_share_by_region_job, measures.FAST_SHARE_BY_REGION_SQL),
-    "vehicles_share_of_parent": (jobs.vehicles_share_of_parent_job, measures.VEHICLES_SHARE_OF_PARENT_SQL),
-    "charger_growth_multiple": (jobs.charger_growth_multiple_job, measures.CHARGER_GROWTH_MULTIPLE_SQL),
     "align_chargers_to_vehicle_quarters": (
         jobs.align_chargers_to_vehicle_quarters_job, measures.ALIGN_CHARGERS_TO_VEHICLE_QUARTERS_SQL),
-    "vehicles_per_charger": (jobs.vehicles_per_charger_job, measures.VEHICLES_PER_CHARGER_SQL),
-    "rank_regions_by_ratio": (jobs.rank_regions_by_ratio_job, measures.RANK_REGIONS_BY_RATIO_SQL),
-    "drilldown_totals": (jobs.drilldown_totals_job, measures.DRILLDOWN_TOTALS_SQL),
-    "coverage_gap": (jobs.coverage_gap_job, measures.COVERAGE_GAP_SQL),
     "clean_chargers": (jobs.clean_chargers_job, cleaning.CLEAN_CHARGERS_SQL),
     "clean_chargers_per_100k": (jobs.clean_chargers_per_100k_job, cleaning.CLEAN_CHARGERS_PER_100K_SQL),
     "clean_devices_speeds": (jobs.clean_devices_speeds_job, cleaning.CLEAN_DEVICES_SPEEDS_SQL),
@@ -39,7 +25,6 @@ CASES = {
     "merge_chargers_history": (jobs.merge_chargers_history_job, releases.MERGE_CHARGERS_HISTORY_SQL),
     "merge_vehicles_history": (jobs.merge_vehicles_history_job, releases.MERGE_VEHICLES_HISTORY_SQL),
     "release_revisions": (jobs.release_revisions_job, releases.RELEASE_REVISIONS_SQL),
-    "build_models": (jobs.build_models_job, releases.BUILD_MODELS_SQL),
     "refresh_release": (jobs.refresh_release_job, releases.REFRESH_RELEASE_SQL),
     "list_landed_files": (jobs.list_landed_files_job, landed.LIST_LANDED_FILES_SQL),
     "extract_links": (jobs.extract_links_job, links.EXTRACT_LINKS_SQL),

@@ -124,3 +124,18 @@ def test_refresh_with_nothing_new_writes_nothing(spark, sf0001):
     assert releases.refresh_release(store, cells, lookup).count() == 0
     assert not store.exists("layout_quarantine") and not store.exists("refresh_cells")
     assert not store.exists("chargers") and store.versions(releases.LEDGER) == [1]
+
+
+def test_refresh_keeps_tables_of_a_kind_without_valid_workbook(spark, sf0001):
+    """Charger sheets moved down one row (made up for the test) fail the layout check and leave the charger tables alone."""
+    cells = read_table(spark, sf0001, "sheet_cells")
+    lookup = read_table(spark, sf0001, "region_lookup")
+    store = _store(spark, "refresh-invalid")
+    assert releases.refresh_release(store, cells, lookup).count() == 2
+    before = store.versions("chargers"), store.read("chargers_atomic").count()
+    moved = cells.withColumn("row_idx", F.when(F.col("sheet") == "1a", F.col("row_idx") + 1).otherwise(F.col("row_idx")))
+    renamed = moved.withColumn("path", F.regexp_replace("path", "^landing/", "landing/again-"))
+    recorded = releases.refresh_release(store, renamed, lookup).collect()
+    assert len(recorded) == 1 and recorded[0].release_id.startswith("again-")
+    assert (store.versions("chargers"), store.read("chargers_atomic").count()) == before
+    assert store.read("layout_quarantine").count() > 0
