@@ -32,7 +32,7 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 #: Endings that stay together with their apostrophe.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Pre-tokens that a worker remembers, and pieces kept for them.
-_SLOTS, _POOL = 1 << 21, 1 << 24
+_SLOTS, _POOL = 1 << 20, 1 << 22
 #: Rank of a pair that doesn't merge.
 _NEVER = 1 << 31
 

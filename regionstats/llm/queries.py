@@ -79,9 +79,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in files of token sequences, as read back from them."""
     written = token_files.write_token_files(_documents(spark, data_dir), tokenizer_path())
-    checksum = F.udf(token_files.checksum, "long")
     return token_files.read_documents(spark, written).select(
-        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), checksum("token_ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )
 
 

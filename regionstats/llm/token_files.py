@@ -14,7 +14,6 @@ so only files of tasks that succeeded are ever listed.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -159,8 +158,3 @@ def read_documents(spark: SparkSession, written: TokenFiles, id_col: str = "doc_
     names = spark.createDataFrame(written.files, "ids string, documents string, before long")
     spread = names.repartition(max(1, len(written.files)))
     return spread.mapInArrow(read, f"id {written.id_type}, start long, token_ids binary").withColumnRenamed("id", id_col)
-
-
-def checksum(token_ids: bytes) -> int:
-    """The unsigned CRC-32 of packed ids."""
-    return zlib.crc32(token_ids)
