@@ -108,7 +108,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
         def encoded() -> Iterator[np.ndarray]:
             for batch in chunks(batches, "text"):
                 ids, at = known.encode(batch.column("text").fill_null("").to_pylist(), quick=True)
-                owners.append(batch.column("id"))
+                # A copy: a slice would keep the whole batch with its texts in memory.
+                owners.append(batch.column("id").take(pa.array(np.arange(batch.num_rows))))
                 sizes.append(np.diff(at) + 1)
                 yield np.insert(ids, at[1:], END_ID)
 
