@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cells import Date, cells_df, d
 from regionstats.plans import cleaning
+from regionstats.sources.tables import read_table
 
 BOOK = "landing/r1/evci9001_202310.ods"
 TITLE = ["Table", None]
@@ -132,3 +134,11 @@ def test_ev_registrations_filters_sums_and_cutoff(spark):
         ("v1", "E2", d("2019-12-31"), "Plug-in hybrid", 2.0): 1,
         ("v1", "E2", d("2020-03-31"), "Plug-in hybrid", 0.0): 1,
     })
+
+
+def test_stray_space_in_vehicle_headers_changes_nothing(spark, sf0001):
+    """``Fuel `` with a trailing space, made up for the test, still names the fuel column."""
+    cells = read_table(spark, sf0001, "sheet_cells").where("sheet = 'VEH0142'")
+    spaced = cells.withColumn("value", F.when((F.col("row_idx") == 5) & (F.col("value") == "Fuel"), "Fuel ").otherwise(F.col("value")))
+    rows = Counter(map(tuple, cleaning.clean_ev_registrations(cells).collect()))
+    assert rows and rows == Counter(map(tuple, cleaning.clean_ev_registrations(spaced).collect()))
