@@ -23,8 +23,6 @@ from regionstats.sources.store import broadcast_if_small
 
 CELL_KEY = ["path", "sheet", "row_idx", "col_idx"]
 ROW_KEY = ["path", "sheet", "row_idx"]
-# Header lookups (one row per workbook column) up to this many rows are broadcast.
-HEADER_BROADCAST_ROWS = 500_000
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -62,38 +60,31 @@ def sheet_table(
     *,
     path_filter: Column | None = None,
     ids_by_position: Mapping[str, int] | None = None,
-    ids_by_header: Mapping[str, str] | None = None,
-    id_columns: int | None = None,
     first_value_col: int = 1,
     last_value_col: int | None = None,
     drop_trailing_rows: int = 0,
     header_values: Mapping[str, Column] | None = None,
-    keep_rows: Column | None = None,
 ) -> DataFrame:
     """Long form of wide sheets: one row per data row and value column.
 
     Data rows run from ``first_row`` to the sheet's last row minus
-    ``drop_trailing_rows``. Identifying cells are named either by 1-based
-    column position (``ids_by_position``) or by the trimmed text of their header cell
-    among the first ``id_columns`` columns (``ids_by_header``), whatever order
-    a release puts them in. Value cells are columns ``first_value_col`` to
-    ``last_value_col``. Each output row carries ``path, sheet, row_idx,
+    ``drop_trailing_rows``. Identifying cells are named by 1-based
+    column position (``ids_by_position``). Value cells are columns
+    ``first_value_col`` to ``last_value_col``. Each output row carries ``path, sheet, row_idx,
     col_idx``, the column's ``header_type`` and ``header``, the named ids, and
     the cell's ``value_type`` and ``value``. Repeated cells count once; empty
     cells stay as rows with NULL value, as in the sheet.
 
     ``header_values`` derives typed columns from each value column's header
     (for example its period); they are computed once per workbook column in
-    the small header table, not once per cell. ``keep_rows`` filters on the
-    named ids before repeated cells are removed.
+    the small header table, not once per cell.
     """
     ids_by_position = dict(ids_by_position or {})
-    ids_by_header = dict(ids_by_header or {})
     sheets = list(sheets)
     scoped = select_sheets(cells, sheets, path_filter)
     body = scoped.where(F.col("row_idx") >= first_row)
     if drop_trailing_rows:
-        last = broadcast_if_small(last_rows(scoped), "last-rows", HEADER_BROADCAST_ROWS)
+        last = broadcast_if_small(last_rows(scoped), "last-rows")
         body = body.join(last, ["path", "sheet"]).where(
             F.col("row_idx") <= F.col("last_row") - drop_trailing_rows
         ).drop("last_row")
@@ -104,11 +95,9 @@ def sheet_table(
         if last_value_col is not None:
             in_value_cols = in_value_cols & (F.col("col_idx") <= last_value_col)
         headers = headers.select("*", *[F.when(in_value_cols, expr).alias(name) for name, expr in derived])
-    if ids_by_header:
-        headers = headers.withColumn("header_name", strip_whitespace("header"))
     # The header lookup is written once with its size known: broadcast when small, so the
     # cells are shuffled only once (by row, for the window); a shuffle join beyond the bound.
-    headers = broadcast_if_small(headers, "headers", HEADER_BROADCAST_ROWS)
+    headers = broadcast_if_small(headers, "headers")
     body = body.join(headers, ["path", "sheet", "col_idx"], "left")
 
     # Ordered by column with a whole-partition frame: the sort that groups a row's
@@ -119,16 +108,50 @@ def sheet_table(
     id_cols = []
     for name, position in ids_by_position.items():
         id_cols.append(F.max(F.when(F.col("col_idx") == position, F.col("value"))).over(row).alias(name))
-    for name, text in ids_by_header.items():
-        in_ids = F.col("header_name") == text
-        if id_columns is not None:
-            in_ids = in_ids & (F.col("col_idx") <= id_columns)
-        id_cols.append(F.max(F.when(in_ids, F.col("value"))).over(row).alias(name))
 
     in_values = F.col("col_idx") >= first_value_col
     if last_value_col is not None:
         in_values = in_values & (F.col("col_idx") <= last_value_col)
     derived_names = [name for name, _ in derived]
     assembled = body.select(*CELL_KEY, "header_type", "header", *derived_names, *id_cols, "value_type", "value")
-    kept = assembled.where(in_values if keep_rows is None else in_values & keep_rows)
-    return kept.dropDuplicates(CELL_KEY)
+    return assembled.where(in_values).dropDuplicates(CELL_KEY)
+
+
+def chosen_values(
+    cells: DataFrame,
+    sheet: str,
+    header_row: int,
+    *,
+    id_columns: int,
+    ids_by_header: Mapping[str, str],
+    keep_rows: Column,
+    header_values: Mapping[str, Column],
+    keep_columns: Column,
+    path_filter: Column | None = None,
+) -> DataFrame:
+    """Long form of a large wide sheet of which only some rows and columns are wanted.
+
+    The first ``id_columns`` columns identify a row; ``ids_by_header`` names
+    those to use by the trimmed text of their header, whatever order a release
+    puts them in. ``header_values`` derives typed columns from the other
+    headers. ``keep_rows`` filters on the ids and ``keep_columns`` on the
+    derived columns. Both choices are made on small tables first, so cells of
+    other rows and columns are dropped at the scan and never shuffled. Each
+    value cell comes once with its key, ids, derived columns and ``value``.
+    """
+    scoped = select_sheets(cells, [sheet], path_filter)
+    is_id = F.col("col_idx") <= id_columns
+    headers = header_cells(scoped, header_row).select(
+        "path", "sheet", "col_idx", F.when(is_id, strip_whitespace("header")).alias("header_name"),
+        *[F.when(~is_id, value).alias(name) for name, value in header_values.items()],
+    )
+    headers = broadcast_if_small(headers, "headers")
+    body = scoped.where(F.col("row_idx") > header_row)
+    named = headers.where(F.col("header_name").isin(list(ids_by_header.values()))).select("path", "sheet", "col_idx", "header_name")
+    rows = body.where(is_id).join(named, ["path", "sheet", "col_idx"]).groupBy(*ROW_KEY).agg(
+        *[F.max(F.when(F.col("header_name") == text, F.col("value"))).alias(name) for name, text in ids_by_header.items()]
+    )
+    columns = headers.where(keep_columns).select("path", "sheet", "col_idx", *header_values)
+    values = body.where(~is_id).join(columns, ["path", "sheet", "col_idx"])
+    chosen = values.join(broadcast_if_small(rows.where(keep_rows), "rows"), ROW_KEY)
+    return chosen.select(*CELL_KEY, *ids_by_header, *header_values, "value").distinct()

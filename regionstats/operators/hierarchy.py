@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regionstats.session import new_store
-from regionstats.sources.store import broadcast_if_small
+from regionstats.sources.store import broadcast_if_small, materialize
 
 ANCESTOR = "ancestor_ons"
 DESCENDANT = "descendant_ons"
-# Covered (code, period) keys up to this many rows are broadcast to the fact scan.
-COVERED_BROADCAST_ROWS = 2_000_000
 
 
 def transitive_closure(
@@ -118,16 +116,17 @@ def walk_paths(
     A line extends a walked line of depth below ``max_depth`` when its ``parent``
     equals that line's name and its own name differs (exact text; NULL never
     matches). Every line takes part, repeats included, so repeated lines and
-    equal-named parents multiply rows. The depth bound is fixed, so the plan is a
-    static chain of ``max_depth - 1`` joins with no driver-side loop.
+    equal-named parents multiply rows. Each level is written once and joined to
+    the lookup for the next, so there are at most ``max_depth - 1`` joins.
     """
     lines = lookup.select(F.col(node), F.col(name), F.col(parent))
     level = lines.where(F.col(parent).isNull() | (F.col(name) == F.lit(root_name))).select(
         node, name, parent, F.lit(1).alias("depth"), F.array(F.col(name)).alias("path")
     )
+    level, rows = materialize(level, "level")
     levels = [level]
     child = lines.alias("c")
-    for _ in range(max_depth - 1):
+    while rows and len(levels) < max_depth:
         up = level.select(
             F.col(name).alias("p_name"), F.col("depth").alias("p_depth"), F.col("path").alias("p_path")
         ).alias("p")
@@ -138,6 +137,7 @@ def walk_paths(
             (F.col("p.p_depth") + 1).alias("depth"),
             F.concat(F.col("p.p_path"), F.array(F.col(f"c.{name}"))).alias("path"),
         )
+        level, rows = materialize(level, "level")
         levels.append(level)
     walked = levels[0]
     for more in levels[1:]:
@@ -185,7 +185,7 @@ def atomize_facts(facts: DataFrame, closure: DataFrame, node: str = "region_ons"
     """
     # Covered keys are bounded by codes x periods, not by the fact rows: written once
     # and broadcast when under the bound, so the facts are never shuffled for the anti join.
-    covered = broadcast_if_small(covered_keys(facts, closure, node, period), "covered", COVERED_BROADCAST_ROWS)
+    covered = broadcast_if_small(covered_keys(facts, closure, node, period), "covered")
     return facts.join(covered, [node, period], "left_anti")
 
 

@@ -29,7 +29,7 @@ from regionstats.functions import (
     to_number,
 )
 from regionstats.functions.text import WHITESPACE_CLASS
-from regionstats.operators.cells import sheet_table
+from regionstats.operators.cells import chosen_values, sheet_table
 from regionstats.operators.tables import left_join_null_safe, not_marked, recode, share_of_total
 
 # Sheet geometry of the charger workbook: header row and first data row per table.
@@ -38,7 +38,7 @@ REGION_SHEETS_FIRST_ROW = 4
 SPEEDS_HEADER_ROW, SPEEDS_FIRST_ROW = 4, 12
 LOCATIONS_HEADER_ROW, LOCATIONS_FIRST_ROW = 4, 5
 URBAN_RURAL_HEADER_ROW, URBAN_RURAL_FIRST_ROW = 4, 5
-VEHICLES_HEADER_ROW, VEHICLES_FIRST_ROW = 5, 6
+VEHICLES_HEADER_ROW = 5
 
 # Sheet 4: device counts by speed band, columns 3 to 6 in this order.
 SPEED_BANDS = ["Slow", "Fast", "Rapid", "Ultra rapid"]
@@ -222,18 +222,18 @@ def clean_urban_rural(cells: DataFrame) -> DataFrame:
 def clean_ev_registrations(cells: DataFrame) -> DataFrame:
     """Vehicles by region, quarter end and fuel from every vehicle workbook, totals removed.
 
-    Rows are summed per release, region, quarter and fuel with map-side
-    partial aggregation, so even a region holding a large share of the rows
-    reaches the shuffle as one partial row per task.
+    Only cells of wanted rows and quarters are shuffled. Rows are summed per
+    release, region, quarter and fuel with map-side partial aggregation, so
+    even a region holding a large share of the rows reaches the shuffle as one
+    partial row per task.
     """
-    t = sheet_table(
-        cells, ["VEH0142"], VEHICLES_HEADER_ROW, VEHICLES_FIRST_ROW,
+    t = chosen_values(
+        cells, "VEH0142", VEHICLES_HEADER_ROW,
         path_filter=is_vehicle_workbook("path"),
-        ids_by_header=VEHICLE_ID_HEADERS, id_columns=VEHICLE_ID_COLUMNS,
-        first_value_col=VEHICLE_ID_COLUMNS + 1,
+        id_columns=VEHICLE_ID_COLUMNS, ids_by_header=VEHICLE_ID_HEADERS,
+        keep_rows=not_marked(VEHICLE_MARKERS) & F.col("code").isNotNull() & F.col("fuel").isNotNull(),
         header_values={"quarter": parse_quarter_end("header")},
-        keep_rows=not_marked(VEHICLE_MARKERS) & F.col("code").isNotNull() & F.col("fuel").isNotNull()
-        & (F.col("quarter") >= F.lit(VEHICLES_FROM)),
+        keep_columns=F.col("quarter") >= F.lit(VEHICLES_FROM),
     )
     rows = t.select(
         release_id("path").alias("release_id"),
@@ -242,10 +242,9 @@ def clean_ev_registrations(cells: DataFrame) -> DataFrame:
         capitalize_first("fuel").alias("fuel_type"),
         to_number("value").alias("vehicles"),
     )
-    summed = rows.groupBy("release_id", "region_ons", "quarter", "fuel_type").agg(
+    return rows.groupBy("release_id", "region_ons", "quarter", "fuel_type").agg(
         F.coalesce(F.sum("vehicles"), F.lit(0.0)).alias("vehicles")
     )
-    return summed.where(F.col("quarter") >= F.lit(VEHICLES_FROM))
 
 
 # Independent statements of the cleaning jobs in SQL (DuckDB dialect) over a view named

@@ -7,7 +7,7 @@ only does work when a new release has landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionstats.functions import (
@@ -32,8 +32,8 @@ from regionstats.plans.cleaning import (
     sql_trim,
 )
 from regionstats.schemas import CHARGERS as CHARGERS_TABLE
-from regionstats.schemas import EV_REGISTRATIONS, PROCESSED_FILES, REGION_LOOKUP
-from regionstats.sources.store import TableStore
+from regionstats.schemas import EV_REGISTRATIONS, PROCESSED_FILES, REGION_LOOKUP, SHEET_CELLS
+from regionstats.sources.store import TableStore, materialize
 from regionstats.sources.tables import read_optional_csv
 
 CHARGERS, VEHICLES = "chargers", "vehicles"
@@ -172,46 +172,40 @@ def valid_cells(cells: DataFrame, failures: DataFrame) -> DataFrame:
 
 # History merges.
 
-def merge_history(
-    store: TableStore,
-    table: str,
-    cells: DataFrame,
-    clean,
-    order: DataFrame,
-    keys: list[str],
-    null_safe: list[str] = (),
-) -> DataFrame:
+RELEASE_ORDER = "release_id string, last_period date"
+
+
+def merge_history(store: TableStore, table: str, cells: DataFrame, clean, order: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert releases into a stored history where the newest release wins each key.
 
-    ``order`` lists every release with its last period; it is release
-    metadata (one row per release) and is brought to the driver to decide
-    what is new. The history keeps the merged releases beside it, so a rerun
-    with no new release writes nothing and leaves the table unchanged.
-    Otherwise only the new releases' cells are cleaned (``clean`` maps cells
-    to rows with a ``release_id``) and staged once, merged with the current
-    history by :func:`newest_per_key` and written as a new version; the
-    release list is written last, so a failure in between only repeats an
+    ``order`` lists every release with its last period. The history keeps the
+    merged releases beside it, so a rerun with no new release writes nothing
+    and leaves the table unchanged. Otherwise only the new releases' cells are
+    cleaned (``clean`` maps cells to rows with a ``release_id``), merged with
+    the current history by :func:`newest_per_key` and written as a new version;
+    the release list is written last, so a failure in between only repeats an
     idempotent merge next time.
     """
-    spark = store.spark
     releases_table = f"{table}__releases"
-    merged = store.read(releases_table)
-    known_rows = {r.release_id: r.last_period for r in merged.collect()} if merged is not None else {}
-    offered = {r.release_id: r.last_period for r in order.collect()}
-    new_ids = sorted(set(offered) - set(known_rows))
+    merged = store.read(releases_table, RELEASE_ORDER)
+    fresh, found = materialize(order.join(merged, "release_id", "left_anti"), "new-releases")
     current = store.read(table)
-    if not new_ids:
+    if not found:
         return current if current is not None else clean(cells.limit(0))
-    known_rows.update({rid: offered[rid] for rid in new_ids})
-    store.replace(f"{table}__incoming", clean(cells.where(release_id("path").isin(new_ids))))
-    new_rows = store.read(f"{table}__incoming").where(F.col("release_id").isin(new_ids))
-    candidates = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
-    known = spark.createDataFrame(sorted(known_rows.items()), "release_id string, last_period date")
-    store.replace(table, newest_per_key(candidates, known, keys, null_safe).select(*candidates.columns))
+    rows = clean(of_releases(cells, fresh))
+    if current is not None:
+        rows = current.unionByName(rows)
+    known = merged.unionByName(fresh)
+    store.replace(table, newest_per_key(rows, known, keys))
     store.replace(releases_table, known)
     return store.read(table)
 
 
+def of_releases(cells: DataFrame, releases: DataFrame) -> DataFrame:
+    """The cells of workbooks whose release id is in ``releases``."""
+    return cells.join(releases.select("release_id"), release_id("path") == F.col("release_id"), "left_semi")
+
+
 def _charger_rows(cells: DataFrame) -> DataFrame:
     return cleaning.clean_chargers(cells).where(F.col("region_ons").isNotNull()).select(
         "region_ons", "quarter", "region_name", "all_chargers", "fast_chargers", "other_chargers", "release_id"
@@ -222,16 +216,44 @@ def _vehicle_rows(cells: DataFrame) -> DataFrame:
     return cleaning.clean_ev_registrations(cells).select("region_ons", "quarter", "fuel_type", "vehicles", "release_id")
 
 
+CHARGER_KEY = ["region_ons", "quarter"]
+VEHICLE_KEY = ["region_ons", "quarter", "fuel_type"]
+
+
+def newest_chargers(cells: DataFrame) -> DataFrame:
+    """Per region and quarter, all charger rows of the newest release in ``cells`` that holds it."""
+    return newest_per_key(_charger_rows(cells), release_order(release_coverage(cells), CHARGERS), CHARGER_KEY)
+
+
+def newest_vehicles(cells: DataFrame) -> DataFrame:
+    """Per region, quarter and fuel, the row of the newest release in ``cells`` that holds it."""
+    return newest_per_key(_vehicle_rows(cells), release_order(release_coverage(cells), VEHICLES), VEHICLE_KEY)
+
+
 def merge_chargers_history(store: TableStore, cells: DataFrame, table: str = "chargers_history") -> DataFrame:
     """Current charger history: per region and quarter, all rows of the newest release holding it."""
-    order = release_order(release_coverage(cells), CHARGERS)
-    return merge_history(store, table, cells, _charger_rows, order, ["region_ons", "quarter"], null_safe=["quarter"])
+    return merge_history(store, table, cells, _charger_rows, release_order(release_coverage(cells), CHARGERS), CHARGER_KEY)
 
 
 def merge_vehicles_history(store: TableStore, cells: DataFrame, table: str = "vehicles_history") -> DataFrame:
     """Current vehicle history: per region, quarter and fuel, the row of the newest release holding it."""
-    order = release_order(release_coverage(cells), VEHICLES)
-    return merge_history(store, table, cells, _vehicle_rows, order, ["region_ons", "quarter", "fuel_type"])
+    return merge_history(store, table, cells, _vehicle_rows, release_order(release_coverage(cells), VEHICLES), VEHICLE_KEY)
+
+
+def numbered_releases(order: DataFrame) -> DataFrame:
+    """``release_id, number`` in order of last period, then id, counted from 1.
+
+    Releases are numbered within the year of their last period and moved up by
+    the releases of earlier years, so no task has to order them all; only one
+    count for each year reaches the driver.
+    """
+    dated = order.withColumn("year", F.year("last_period"))
+    before, total = {}, 0
+    for r in sorted(dated.groupBy("year").count().collect(), key=lambda r: r["year"]):
+        before[r["year"]], total = total, total + r["count"]
+    earlier = F.create_map(*(F.lit(x) for item in before.items() for x in item)) if before else F.create_map(F.lit(0), F.lit(0))
+    place = F.row_number().over(Window.partitionBy("year").orderBy("last_period", "release_id"))
+    return dated.select("release_id", (place + earlier[F.col("year")]).alias("number"))
 
 
 def release_revisions(cells: DataFrame) -> DataFrame:
@@ -240,33 +262,18 @@ def release_revisions(cells: DataFrame) -> DataFrame:
     Keys held by exactly one row in both releases are compared; a NULL and a
     number differ, two NULLs are equal.
     """
-    rows = _charger_rows(cells)
-    order = release_order(release_coverage(cells), CHARGERS)
-    singles = rows.groupBy("release_id", "region_ons", "quarter").agg(
+    singles = _charger_rows(cells).groupBy("release_id", *CHARGER_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.first("all_chargers").alias("all_chargers")
-    ).where(F.col("n") == 1).drop("n")
-    # Release order is metadata (one row per release): pair each release with its predecessor
-    # on the driver and broadcast the pairs.
-    ordered = sorted((r.last_period, r.release_id) for r in order.collect())
-    pairs = F.broadcast(order.sparkSession.createDataFrame(
-        [(rid, prev) for (_, prev), (_, rid) in zip(ordered, ordered[1:])],
-        "release_id string, prev_release_id string",
-    ))
-    new = singles.join(pairs, "release_id").alias("n")
-    old = singles.alias("o")
-    cond = (
-        (F.col("o.release_id") == F.col("n.prev_release_id"))
-        & (F.col("o.region_ons") == F.col("n.region_ons"))
-        & F.col("o.quarter").eqNullSafe(F.col("n.quarter"))
-    )
-    return new.join(old, cond).where(~F.col("o.all_chargers").eqNullSafe(F.col("n.all_chargers"))).select(
-        F.col("n.region_ons").alias("region_ons"),
-        F.col("n.quarter").alias("quarter"),
-        F.col("o.release_id").alias("old_release_id"),
-        F.col("n.release_id").alias("new_release_id"),
-        F.col("o.all_chargers").alias("old_all_chargers"),
-        F.col("n.all_chargers").alias("new_all_chargers"),
+    ).where(F.col("n") == 1)
+    numbered = singles.join(numbered_releases(release_order(release_coverage(cells), CHARGERS)), "release_id")
+    key = Window.partitionBy(*CHARGER_KEY).orderBy("number")
+    compared = numbered.select(
+        *CHARGER_KEY, "number", F.lag("number").over(key).alias("old_number"),
+        F.lag("release_id").over(key).alias("old_release_id"), F.col("release_id").alias("new_release_id"),
+        F.lag("all_chargers").over(key).alias("old_all_chargers"), F.col("all_chargers").alias("new_all_chargers"),
     )
+    changed = (F.col("old_number") == F.col("number") - 1) & ~F.col("old_all_chargers").eqNullSafe(F.col("new_all_chargers"))
+    return compared.where(changed).drop("number", "old_number")
 
 
 # Ledger.
@@ -339,6 +346,18 @@ def latest_workbooks(coverage_rows) -> dict[str, tuple[str, str]]:
     return {kind: (path, rid) for kind, (_, path, rid) in best.items()}
 
 
+def usable_workbooks(cells: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, str]]]:
+    """All layout failures, and the latest workbook of each kind without one (see :func:`latest_workbooks`)."""
+    failures, _ = materialize(validate_workbook_layout(cells), "layout-failures")
+    return failures, latest_workbooks(release_coverage(valid_cells(cells, failures)).collect())
+
+
+def stage_cells(store: TableStore, table: str, cells: DataFrame) -> DataFrame:
+    """``cells`` stored by sheet, so that each cleaning job reads its own sheets only."""
+    store.replace(table, cells, partition_by=["sheet"])
+    return store.read(table, SHEET_CELLS)
+
+
 # Tables cleaned from each kind of workbook.
 PUBLISHED_CLEAN_TABLES = {
     CHARGERS: {
@@ -382,11 +401,8 @@ def refresh_release(
     Returns the ids recorded.
     """
     spark = store.spark
-    failures = spark.createDataFrame(validate_workbook_layout(cells).collect(), "path string, sheet string, problem string")
-    usable = valid_cells(cells, failures)
-    latest = latest_workbooks(release_coverage(usable).collect())
-    chosen = [latest[k] for k in (CHARGERS, VEHICLES) if k in latest]
-    ids = spark.createDataFrame([(rid,) for _, rid in chosen], "release_id string")
+    failures, latest = usable_workbooks(cells)
+    ids = spark.createDataFrame([(rid,) for _, rid in latest.values()], "release_id string")
     new_ids = ids.join(
         store.read(LEDGER, PROCESSED_FILES).select(F.col("filename").alias("release_id")), "release_id", "left_anti"
     ).distinct()
@@ -395,9 +411,7 @@ def refresh_release(
         return spark.createDataFrame([], "release_id string")
 
     store.replace("layout_quarantine", failures)
-    paths = [p for p, _ in chosen]
-    store.replace("refresh_cells", usable.where(F.col("path").isin(paths)))
-    latest_cells = store.read("refresh_cells")
+    latest_cells = stage_cells(store, "refresh_cells", cells.where(F.col("path").isin([path for path, _ in latest.values()])))
     publish = {
         table: (lambda t=table, clean=clean: store.replace(t, clean(latest_cells).drop("release_id")))
         for kind in latest for table, clean in PUBLISHED_CLEAN_TABLES[kind].items()

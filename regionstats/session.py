@@ -8,7 +8,6 @@ folder is only created when it is unset on a local master (tests, laptops).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_store(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's stored tables, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/regionstats-store/{name}-{uuid.uuid4().hex[:12]}"
-    local = _strip_scheme(path)
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-    return path
+    """A fresh folder name for one run's stored tables, under the shared checkpoint folder; Spark creates it when it writes."""
+    return f"{checkpoint_root(spark).rstrip('/')}/regionstats-store/{name}-{uuid.uuid4().hex[:12]}"

@@ -18,13 +18,13 @@ def replace_table_jdbc(
     """Replace a database table with ``df``: drop, recreate from the frame's schema, fill.
 
     Partitions write in parallel, at most ``max_connections`` at a time (the
-    frame is coalesced to that many partitions so the database is not flooded),
+    frame is repartitioned for the write only, so the work before it stays spread out),
     in batches of ``batch_size`` rows. No index column is added.
     """
     options = dict(properties or {})
     options.setdefault("batchsize", str(batch_size))
     (
-        df.coalesce(max_connections)
+        df.repartition(max_connections)
         .write.mode("overwrite")
         .option("truncate", "false")
         .jdbc(url, table, properties=options)

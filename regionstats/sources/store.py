@@ -12,11 +12,17 @@ stores and local disks. One writer per table is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from regionstats.session import new_store
 
 _VERSION_WIDTH = 8
+# Tables of up to this many bytes in memory are sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 class TableStore:
@@ -56,29 +62,44 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame | None:
         """The current version of ``table``; an empty frame of ``schema`` (or None) when absent."""
         versions = self.versions(table)
         if not versions:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._version_path(table, versions[-1]))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._version_path(table, versions[-1]))
 
-    def replace(self, table: str, df: DataFrame) -> int:
+    def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the next version of ``table`` and return its row count.
 
-        The count is observed while writing, so it costs no second pass.
+        The count is observed while writing, so it costs no second pass. Name
+        the schema when reading a table with ``partition_by`` columns, or Spark
+        guesses their types.
         """
         # Numbering skips folders of failed writes, which stay unread without _SUCCESS.
         folders = self._version_folders(table)
         path = self._version_path(table, (folders[-1][0] if folders else 0) + 1)
-        return write_counted(df, path)
+        return write_counted(df, path, partition_by)
 
 
-def write_counted(df: DataFrame, path: str) -> int:
+def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as Parquet at ``path`` (which must not exist) and return the rows written."""
+    return _write_observed(df, path, partition_by)["rows"]
+
+
+def _write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> dict[str, int]:
+    """Write ``df`` as Parquet at ``path``; its rows and their bytes in memory, both seen while writing."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    size = sum(texts, F.lit(16 * (len(df.columns) + 1)))
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return int(seen.get["rows"])
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes"))
+    counted.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return {name: int(value or 0) for name, value in seen.get.items()}
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return new_store(spark, name) + "/data"
 
 
 def materialize(df: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -86,18 +107,18 @@ def materialize(df: DataFrame, name: str) -> tuple[DataFrame, int]:
 
     The written copy has an exact size, cuts lineage and survives lost executors.
     """
-    from regionstats.session import new_store
-
-    path = new_store(df.sparkSession, name) + "/data"
+    path = _fresh_folder(df.sparkSession, name)
     rows = write_counted(df, path)
     return df.sparkSession.read.parquet(path), rows
 
 
-def broadcast_if_small(df: DataFrame, name: str, max_rows: int) -> DataFrame:
-    """``df`` materialized; marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, name: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` written once and read back; marked for broadcast when its rows take at most ``max_bytes`` in memory.
 
     Larger inputs stay an ordinary join side, so the join falls back to a
     shuffle instead of shipping an oversized table to every executor.
     """
-    table, rows = materialize(df, name)
-    return F.broadcast(table) if rows <= max_rows else table
+    path = _fresh_folder(df.sparkSession, name)
+    size = _write_observed(df, path)["bytes"]
+    table = df.sparkSession.read.parquet(path)
+    return F.broadcast(table) if size <= max_bytes else table

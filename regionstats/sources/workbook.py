@@ -51,6 +51,9 @@ MISSING_TEXTS = frozenset([
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ])
 
+# Compressed workbooks that one task decodes.
+PARTITION_BYTES = 32 << 20
+
 CELL_COLUMNS = ["path", "sheet", "row_idx", "col_idx", "value_type", "value", "error"]
 DECODED_SCHEMA = (
     "path string, sheet string, row_idx int, col_idx int, value_type string, value string, error string"
@@ -182,28 +185,18 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], batch_rows: int = 65536)
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
+            # A row without a sheet closes each file: readable, or broken for the reason given.
+            reason = None
             try:
-                decoded = list(decode_ods(content))
-            except Exception as exc:  # any failure makes the whole file unreadable
-                decoded = None
-                reason = f"{type(exc).__name__}: {exc}"
-            if decoded is None:
-                for c, v in zip(CELL_COLUMNS, [path, None, None, None, None, None, reason]):
-                    columns[c].append(v)
-            else:
-                # One row with no sheet marks the file as readable, even when it holds no cells.
-                for c in CELL_COLUMNS:
-                    columns[c].append(path if c == "path" else None)
-                for sheet, row_idx, col_idx, kind, value in decoded:
-                    columns["path"].append(path)
-                    columns["sheet"].append(sheet)
-                    columns["row_idx"].append(row_idx)
-                    columns["col_idx"].append(col_idx)
-                    columns["value_type"].append(kind)
-                    columns["value"].append(value)
-                    columns["error"].append(None)
+                for cell in decode_ods(content):
+                    for c, v in zip(CELL_COLUMNS, (path, *cell, None)):
+                        columns[c].append(v)
                     if len(columns["path"]) >= batch_rows:
                         yield flush()
+            except Exception as exc:  # any failure makes the whole file unreadable
+                reason = f"{type(exc).__name__}: {exc}"
+            for c in CELL_COLUMNS:
+                columns[c].append({"path": path, "error": reason}.get(c))
             if len(columns["path"]) >= batch_rows:
                 yield flush()
     if columns["path"]:
@@ -220,12 +213,16 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Rows with a NULL ``error`` and a sheet are cells; each readable file also
     gets one row with neither (see :func:`readable_files`); rows with an
-    ``error`` name an unreadable file and why.
-    Files are spread over partitions first so large landings decode in parallel.
+    ``error`` name an unreadable file and why. A worker holds one sheet at a
+    time, so a file that breaks midway may have rows of earlier sheets:
+    :func:`decoded_cells` leaves them out.
+    Files are spread over partitions first, by their total size where a
+    ``length`` column tells it, so large landings decode in parallel.
     """
-    spark = files.sparkSession
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
-    spread = files.select("path", "content").repartition(parallelism, "path")
+    parts = max(1, files.sparkSession.sparkContext.defaultParallelism)
+    if "length" in files.columns:
+        parts = max(parts, (files.agg(F.sum("length")).first()[0] or 0) // PARTITION_BYTES)
+    spread = files.select("path", "content").repartition(parts, "path")
     return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
@@ -237,9 +234,7 @@ def read_workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     or the files are decoded twice.
     """
     decoded = decode_workbooks(spreadsheet_files(files))
-    cells = decoded.where(F.col("error").isNull() & F.col("sheet").isNotNull()).drop("error")
-    quarantine = decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
-    return cells, quarantine
+    return decoded_cells(decoded), unreadable_files(decoded)
 
 
 def readable_files(decoded: DataFrame) -> DataFrame:
@@ -247,6 +242,11 @@ def readable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull() & F.col("sheet").isNull()).select("path")
 
 
+def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """``path, reason`` of the files in a :func:`decode_workbooks` result that are no whole spreadsheets."""
+    return decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+
+
 def decoded_cells(decoded: DataFrame) -> DataFrame:
-    """The cells of a :func:`decode_workbooks` result."""
-    return decoded.where(F.col("error").isNull() & F.col("sheet").isNotNull()).drop("error")
+    """The cells of the readable files in a :func:`decode_workbooks` result."""
+    return decoded.where(F.col("sheet").isNotNull()).drop("error").join(unreadable_files(decoded), "path", "left_anti")

@@ -85,13 +85,12 @@ def test_refresh_skips_when_nothing_new_and_keeps_ledger_on_failure(spark, sf000
     assert releases.refresh_release(store, cells, lookup).count() == 0
 
 
-def test_lookup_csv_replaces_stored_lookup_only_when_present(spark):
+def test_lookup_csv_replaces_stored_lookup_only_when_present(spark, tmp_path):
     store = _store(spark, "lookup-test")
-    landing = new_store(spark, "lookup-landing")
     stored = spark.createDataFrame([("K0", "Kingdom", None, None)], "region_ons string, region_name string, parent string, parent_ons string")
-    missing = f"{landing}/region_lookup.csv"
+    missing = f"{tmp_path}/region_lookup.csv"
     assert [r.region_ons for r in releases.current_lookup(store, stored, missing).collect()] == ["K0"]
-    with open(missing.removeprefix("file:"), "w") as out:
+    with open(missing, "w") as out:
         out.write("region_ons,region_name,parent,parent_ons\nK0,Kingdom,,\nE0,England,Kingdom,K0\n")
     got = sorted((r.region_ons, r.parent_ons) for r in releases.current_lookup(store, stored, missing).collect())
     assert got == [("E0", "K0"), ("K0", None)]
