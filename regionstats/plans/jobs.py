@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionstats.plans import cleaning, measures, models, releases
+from regionstats.plans import cleaning, landing, measures, models, quarters, releases
+from regionstats.schemas import LANDING_PAGES
 from regionstats.session import new_store
 from regionstats.sources.store import TableStore
 from regionstats.sources import landed, links, workbook
 from regionstats.sources.tables import read_table
-from regionstats.streaming import ingest
+from regionstats.streaming import alerts, ingest
 
 STORE_SETTING = "spark.regionstats.store"
 
@@ -149,6 +150,11 @@ def coverage_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.coverage_gap(chargers, models.chargers_atomic(chargers, closure), closure)
 
 
+def additive_charger_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported chargers less those of the regions directly below, so figures of all levels add up."""
+    return measures.additive_charger_totals(_chargers(spark, data_dir), _closure(spark, data_dir))
+
+
 # Cleaning.
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +264,23 @@ def refresh_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.refresh_release(store, _cells(spark, data_dir), _lookup(spark, data_dir))
 
 
+def refresh_from_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From newly landed files to finished models in one run; the rows of every table written."""
+    store = _store(spark, "landing")
+    releases.seed_ledger(store, _ledger(spark, data_dir))
+    return landing.refresh_from_landing(
+        store, read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "landed_lookups"),
+        _lookup(spark, data_dir), _chargers(spark, data_dir), _registrations(spark, data_dir),
+    )
+
+
+def update_atomic_quarters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the quarters of the atomic tables that the latest workbooks changed; rows before and after."""
+    return quarters.update_atomic_quarters(
+        _store(spark, "quarters"), _cells(spark, data_dir), _chargers(spark, data_dir), _registrations(spark, data_dir), _lookup(spark, data_dir)
+    )
+
+
 # Sources.
 
 def list_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,3 +320,10 @@ def ingest_new_releases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     releases.seed_ledger(store, _ledger(spark, data_dir))
     stream = ingest.listing_stream(spark, f"{data_dir}/landed_files.parquet")
     return ingest.ingest_new_releases(stream, store, f"{store.root}/_checkpoint")
+
+
+def alert_new_releases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the release pages once; one alert for every release not loaded yet."""
+    store = _store(spark, "alerts")
+    pages = ingest.listing_stream(spark, f"{data_dir}/landing_pages.parquet", LANDING_PAGES)
+    return alerts.alert_new_releases(pages, _ledger(spark, data_dir), f"{store.root}/alerts", f"{store.root}/_checkpoint")

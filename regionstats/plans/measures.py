@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from regionstats.functions import quarter_end, quarter_start, safe_ratio
 from regionstats.operators.hierarchy import ANCESTOR, DESCENDANT, covered_keys, rollup_to_ancestors, strict_pairs
 from regionstats.operators.ranking import first_and_last, top_and_bottom_k
+from regionstats.sources.store import materialize
 
 
 def rollup_chargers(atomic: DataFrame, closure: DataFrame) -> DataFrame:
@@ -137,6 +138,36 @@ def stalled_rollouts(ratios: DataFrame) -> DataFrame:
     return spells.drop("spell")
 
 
+def additive_charger_totals(chargers: DataFrame, closure: DataFrame) -> DataFrame:
+    """Each region's reported chargers less what the regions directly below it report, per quarter.
+
+    A region reports when it has a figure; of repeated rows the greatest counts.
+    A region lies directly below another when no third reporting region lies
+    between them in that quarter; regions on a common cycle aren't below each
+    other. Where no region is directly below two others, the remainders of a
+    region and all below it sum to its own figure, so nothing is lost or
+    counted twice. Remainders may be negative.
+    """
+    reported = chargers.where(F.col("region_ons").isNotNull() & F.col("all_chargers").isNotNull()).groupBy(
+        "region_ons", "quarter"
+    ).agg(F.max("all_chargers").alias("reported"))
+    reversed_pairs = closure.select(F.col(DESCENDANT).alias(ANCESTOR), F.col(ANCESTOR).alias(DESCENDANT))
+    below = closure.join(reversed_pairs, [ANCESTOR, DESCENDANT], "left_anti")
+    figures = reported.select(F.col("region_ons").alias(DESCENDANT), "quarter", "reported")
+    reporting = reported.select(F.col("region_ons").alias(ANCESTOR), "quarter")
+    pairs, _ = materialize(figures.join(below, DESCENDANT).join(reporting, [ANCESTOR, "quarter"], "left_semi"), "reporting-pairs")
+    upper = pairs.select(ANCESTOR, "quarter", F.col(DESCENDANT).alias("between"))
+    lower = pairs.select(F.col(ANCESTOR).alias("between"), "quarter", DESCENDANT)
+    indirect = upper.join(lower, ["between", "quarter"]).select(ANCESTOR, DESCENDANT, "quarter")
+    direct = pairs.join(indirect, [ANCESTOR, DESCENDANT, "quarter"], "left_anti").groupBy(F.col(ANCESTOR).alias("region_ons"), "quarter").agg(
+        F.count(F.lit(1)).alias("regions_below"), F.sum("reported").alias("reported_below")
+    )
+    return reported.join(direct, ["region_ons", "quarter"], "left").select(
+        "region_ons", "quarter", "reported", F.coalesce("regions_below", F.lit(0)).cast("long").alias("regions_below"),
+        (F.col("reported") - F.coalesce("reported_below", F.lit(0.0))).alias("remainder"),
+    )
+
+
 def vehicles_share_of_parent(rolled_vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each region's plug-in vehicles as a share of its parent's, per quarter and fuel.
 

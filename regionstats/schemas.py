@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
     "region_lookup": REGION_LOOKUP,
     "sheet_cells": SHEET_CELLS,
     "landed_files": LANDED_FILES,
+    "landed_lookups": LANDED_FILES,
     "landing_pages": LANDING_PAGES,
     "processed_files": PROCESSED_FILES,
     "chargers": CHARGERS,

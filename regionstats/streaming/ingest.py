@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regionstats.functions import release_id
 from regionstats.plans.concurrent import run_all
@@ -62,20 +63,21 @@ def _exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
     return files.exists(there) and (not folder or files.getFileStatus(there).isDirectory())
 
 
-def listing_stream(spark: SparkSession, table: str) -> DataFrame:
-    """A stored binary listing, one Parquet file or a folder of them, read as a stream."""
-    reader = spark.readStream.schema(LANDED_FILES)
+def listing_stream(spark: SparkSession, table: str, schema: StructType = LANDED_FILES) -> DataFrame:
+    """A stored table, by default a binary listing, read as a stream: one Parquet file or a folder of them."""
+    reader = spark.readStream.schema(schema)
     if _exists(spark, table, folder=True):
         return reader.parquet(table)
     folder, _, name = table.rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` by ``columns``, replacing the partitions that it has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path`` with the types of ``schema``, partition columns included; empty before the first write."""
     return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -91,13 +93,13 @@ class ReleaseIngest:
         return f"{self.root}/{name}"
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        return _read_or_empty(spark, self.table_path(name), schema)
+        return read_or_empty(spark, self.table_path(name), schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         numbered = F.lit(batch_id).cast("long").alias("batch_id")
         decoded = decode_workbooks(spreadsheet_files(batch.select("path", "content")))
-        _overwrite_partitions(decoded.select("*", release_id("path").alias("release_id"), numbered), self.table_path(STAGING), "batch_id", "sheet")
+        overwrite_partitions(decoded.select("*", release_id("path").alias("release_id"), numbered), self.table_path(STAGING), "batch_id", "sheet")
         staged = self.read(spark, STAGING, STAGED_SCHEMA)
         own = staged.where(F.col("batch_id") == batch_id)
         failed = own.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"), "batch_id")
@@ -114,16 +116,16 @@ class ReleaseIngest:
         self.store.replace("layout_failures", validate_workbook_layout(cells))
         failures = self.store.read("layout_failures")
         misplaced = failures.select("path", F.concat_ws(": ", "sheet", "problem").alias("reason"), numbered)
-        _overwrite_partitions(failed.unionByName(misplaced), self.table_path(QUARANTINE), "batch_id")
+        overwrite_partitions(failed.unionByName(misplaced), self.table_path(QUARANTINE), "batch_id")
         if releases.isEmpty():
             return
         valid = valid_cells(cells, failures)
         run_all({
-            table: (lambda t=table, clean=clean: _overwrite_partitions(clean(valid), self.table_path(f"published/{t}"), "release_id"))
+            table: (lambda t=table, clean=clean: overwrite_partitions(clean(valid), self.table_path(f"published/{t}"), "release_id"))
             for table, clean in PUBLISHED.items()
         })
         ingested = readable_files(files).distinct().select("path", release_id("path").alias("release_id"))
-        _overwrite_partitions(ingested, self.table_path(INGESTED), "release_id")
+        overwrite_partitions(ingested, self.table_path(INGESTED), "release_id")
         commit_release(self.store, releases)
 
 
