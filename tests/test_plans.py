@@ -35,6 +35,7 @@ def test_decoding_and_links_run_in_python_workers(spark, sf0001):
 
 
 def test_scans_are_pruned(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # plans show all pushed filters
     plan = _plan(jobs.clean_ev_registrations_job(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sheet_cells" in line]
     assert scans and all("EqualTo(sheet,VEH0142)" in line for line in scans)
