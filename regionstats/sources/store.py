@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -88,12 +88,10 @@ def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _write_observed(df, path, partition_by)["rows"]
 
 
-def _write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> dict[str, int]:
-    """Write ``df`` as Parquet at ``path``; its rows and their bytes in memory, both seen while writing."""
-    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
-    size = sum(texts, F.lit(16 * (len(df.columns) + 1)))
+def _write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, int]:
+    """Write ``df`` as Parquet at ``path``; its ``rows`` and other ``measures``, seen while writing."""
     seen = Observation()
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes"))
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[value.alias(name) for name, value in measures.items()])
     counted.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return {name: int(value or 0) for name, value in seen.get.items()}
 
@@ -119,6 +117,8 @@ def broadcast_if_small(df: DataFrame, name: str, max_bytes: int = BROADCAST_BYTE
     shuffle instead of shipping an oversized table to every executor.
     """
     path = _fresh_folder(df.sparkSession, name)
-    size = _write_observed(df, path)["bytes"]
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    row = sum(texts, F.lit(16 * (len(df.columns) + 1)))
+    size = _write_observed(df, path, bytes=F.sum(row))["bytes"]
     table = df.sparkSession.read.parquet(path)
     return F.broadcast(table) if size <= max_bytes else table
