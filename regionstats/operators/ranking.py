@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,50 +16,35 @@ def top_and_bottom_k(
     rank_col: str = "rank",
     side_col: str = "side",
     sides: tuple[str, str] = ("highest", "lowest"),
-    spread_by: Sequence[str] | None = None,
     buckets: int = 64,
 ) -> DataFrame:
-    """Rows whose ``rank()`` is at most ``k`` from the top and from the bottom, in one pass.
+    """Rows whose ``rank()`` is at most ``k`` from the top and from the bottom.
 
     ``rank()`` gives equal values the smaller rank and skips the following
     ranks, so ties can yield more than ``k`` rows per side, and a row can be on
-    both sides. A partition with very many rows (one quarter holding every
-    region) is first split into ``buckets`` sub-partitions by a hash of
-    ``spread_by``; only rows within their bucket's top or bottom ``k`` (ties
-    included) can reach the overall top or bottom ``k``, because a row's rank
-    in its bucket never exceeds its overall rank, and the extra candidates of
-    the other side can only push ranks that already exceed ``k`` further. The
-    candidates are ranked again per partition, which reproduces the exact
-    overall ranks, and each row is emitted once per side it qualifies for.
-    Both orders share one partitioning, so the input is read and shuffled once.
-    NULL ``order_col`` values are left out.
+    both sides. Distinct values are ranked with their counts, so rows that tie
+    never meet in one task; only values within the top or bottom ``k`` of their
+    hash bucket are ranked again per partition. The rows are then found by
+    their value, which reads ``df`` a second time. Rows with NULL in
+    ``order_col`` or ``partition_by`` are left out.
     """
     part = list(partition_by)
-    top, bottom = sides
-    rows = df.where(F.col(order_col).isNotNull())
-    if spread_by:
-        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)))
-        local = Window.partitionBy(*part, "_bucket")
-        rows = (
-            rows.withColumn("_local_top", F.rank().over(local.orderBy(F.col(order_col).desc())))
-            .withColumn("_local_bottom", F.rank().over(local.orderBy(F.col(order_col).asc())))
-            .where((F.col("_local_top") <= k) | (F.col("_local_bottom") <= k))
-            .drop("_bucket", "_local_top", "_local_bottom")
-        )
-    overall = Window.partitionBy(*part)
-    ranked = rows.withColumn("_top", F.rank().over(overall.orderBy(F.col(order_col).desc()))).withColumn(
-        "_bottom", F.rank().over(overall.orderBy(F.col(order_col).asc()))
-    )
-    both = F.explode(F.array(
-        F.struct(F.lit(top).alias(side_col), F.col("_top").alias(rank_col)),
-        F.struct(F.lit(bottom).alias(side_col), F.col("_bottom").alias(rank_col)),
-    )).alias("_side")
-    cols = [c for c in rows.columns]
-    return (
-        ranked.select(*cols, both)
-        .select(*cols, F.col(f"_side.{side_col}").alias(side_col), F.col(f"_side.{rank_col}").alias(rank_col))
-        .where(F.col(rank_col) <= k)
-    )
+    bucket = F.pmod(F.xxhash64(order_col), F.lit(buckets))
+    values = df.where(F.col(order_col).isNotNull()).groupBy(*part, order_col).agg(F.count(F.lit(1)).alias("_rows"))
+    for group in ([*part, bucket], part):
+        values = values.withColumns({
+            f"_{side}": _rows_before(group, order) + 1
+            for side, order in zip(sides, (F.col(order_col).desc(), F.col(order_col).asc()), strict=True)
+        }).where(F.least(*(f"_{side}" for side in sides)) <= k)
+    ranks = F.explode(F.array(*(F.struct(F.lit(s).alias(side_col), F.col(f"_{s}").alias(rank_col)) for s in sides)))
+    chosen = values.select(*part, order_col, ranks.alias("_place")).select(*part, order_col, "_place.*").where(F.col(rank_col) <= k)
+    return df.join(chosen, [*part, order_col])
+
+
+def _rows_before(group: Sequence[Column | str], order: Column) -> Column:
+    """How many rows of the group have a value that comes earlier in ``order``."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
 
 
 def first_and_last(

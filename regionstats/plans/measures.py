@@ -84,10 +84,8 @@ def vehicles_per_charger(rolled_vehicles: DataFrame, rolled_chargers: DataFrame)
 
 def rank_regions_by_ratio(ratios: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest and lowest vehicles-per-charger regions per quarter, ties included."""
-    ranked = top_and_bottom_k(
-        ratios, ["quarter"], "vehicles_per_charger", k,
-        rank_col="ratio_rank", side_col="side", sides=("highest", "lowest"), spread_by=["region_ons"],
-    )
+    written, _ = materialize(ratios, "region-ratios")
+    ranked = top_and_bottom_k(written, ["quarter"], "vehicles_per_charger", k, rank_col="ratio_rank")
     return ranked.select(
         "quarter", "side", F.col("ratio_rank").cast("int").alias("ratio_rank"), "region_ons", "vehicles_per_charger"
     )

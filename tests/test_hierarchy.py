@@ -200,10 +200,11 @@ def test_top_and_bottom_k_matches_plain_rank(spark):
 
     from regionstats.operators.ranking import top_and_bottom_k
 
-    # Many ties and a NULL, spread over few buckets so bucket winners must be re-ranked.
+    # Many ties and a NULL, spread over few buckets so bucket winners must be re-ranked; q3 has mostly distinct values.
     rows = [("q1" if i % 3 else "q2", f"r{i}", float((i * 7) % 5) if i % 11 else None) for i in range(60)]
+    rows += [("q3", f"r{i}", float((i * 7) % 23)) for i in range(30)]
     df = spark.createDataFrame(rows, "quarter string, region string, v double")
-    got = sorted(tuple(r) for r in top_and_bottom_k(df, ["quarter"], "v", 3, spread_by=["region"], buckets=4)
+    got = sorted(tuple(r) for r in top_and_bottom_k(df, ["quarter"], "v", 3, buckets=2)
                  .select("quarter", "side", "rank", "region").collect())
     valued = df.where("v IS NOT NULL")
     want = []
