@@ -7,6 +7,15 @@ The depth adapts to the region: where few documents share the shortest prefix,
 all of them are compared; where many do, only those that share a longer one,
 and neighbours keep the parts of the region connected.
 
+Some regions are crowded even at full depth. What their neighbours leave apart
+is compared with the majority of the region, the shingles that more than half of
+its sets have. Two sets that differ from it in different places are as far from
+each other as both distances add up to, so one set, the nearest to the majority,
+links all of those that are close enough. Any other link joins sets that share a
+difference; these form regions of at most half the size, treated the same way
+until they are small enough to compare all.
+All links are found like this without comparing all pairs.
+
 Candidates are confirmed on their full shingle sets. Equal sets are one node,
 however many documents have them. Of the remaining candidates, each document's
 strongest is confirmed first; the others matter only where they would join
@@ -33,6 +42,8 @@ SHINGLE = 5
 TREES, DEPTH, SHALLOW = 20, 6, 4
 #: Documents of a region that are all compared with each other.
 REGION = 8
+#: Sets of a crowded region that are all compared with each other, except those already linked.
+CROWD = 64
 _DRAW = np.random.default_rng(5)
 _FACTORS = _DRAW.integers(0, 2**63, TREES * DEPTH, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 _STEPS = _DRAW.integers(0, 2**63, SHINGLE, dtype=np.int64).astype(U64) * U64(2) + U64(1)
@@ -191,6 +202,69 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            sets = [unpacked(x.as_py()).view(np.int64) for x in part.column("shingles")]
+            sizes = [len(x) for x in sets]
+            repeated = {c: np.repeat(part.column(c).to_numpy(), sizes) for c in ("region", "n")}
+            yield pa.record_batch({**repeated, "value": np.concatenate(sets)})
+
+
+def _differences(percent: int):
+    """Compare each set with its region's majority: where they differ, and by how much that is too far.
+
+    Two sets are similar enough when ``(100 + percent) * differences`` is at most
+    ``(100 - percent) * both sizes``. ``excess`` is one set's part in that, so sets
+    of one region whose excesses add up to 0 or less are always linked.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            excess, apart = [], []
+            for own, most in zip(batch.column("shingles"), batch.column("majority"), strict=True):
+                x = unpacked(own.as_py())
+                y = most.values.to_numpy().view(U64) if most.is_valid else np.zeros(0, U64)
+                apart.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
+                excess.append((100 + percent) * len(apart[-1]) - (100 - percent) * len(x))
+            yield pa.record_batch({"region": batch.column("region"), "id": batch.column("id"), "excess": pa.array(excess, pa.int64()), "apart": pa.array(apart, pa.list_(pa.int64()))})
+
+    return compare
+
+
+def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``roots`` after every link between two sets of one region (``members``: ``region, id``)."""
+    while True:
+        named = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("region", "id", F.coalesce("root", "id").alias("root"))
+        parted = named.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        parted, found = materialize(parted.select("region", "n"), "parted-regions")
+        if not found:
+            return roots
+        current, _ = materialize(named.join(parted, "region"), "region-members")
+
+        few = current.where(F.col("n") <= CROWD)
+        first, second = (few.select("region", F.col("id").alias(end), F.col("root").alias(f"root_{end}")) for end in ("a", "b"))
+        pairs = first.join(second, "region").where("a < b and root_a != root_b").select("a", "b").distinct()
+
+        many = current.where(F.col("n") > CROWD).select("region", "n", "id").join(sets, "id")
+        counts = many.select("region", "n", "shingles").mapInArrow(_values, "region long, n long, value long").groupBy("region", "n", "value").count()
+        majority, _ = materialize(counts.where("2 * count > n").groupBy("region").agg(F.collect_list("value").alias("majority")), "majorities")
+        compared = many.join(majority.withColumn("majority", F.sort_array("majority")), "region", "left").select("region", "id", "shingles", "majority")
+        compared, _ = materialize(compared.mapInArrow(_differences(percent), "region long, id long, excess long, apart array<long>"), "differences")
+        nearest = compared.groupBy("region").agg(F.min(F.struct("excess", "id")).alias("nearest"))
+        compared = compared.join(nearest, "region").withColumn("both", F.col("excess") + F.col("nearest.excess"))
+        near = compared.where("both <= 0 and id != nearest.id").select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
+
+        links, found = materialize(_confirmed(pairs, sets, percent).unionByName(near).distinct(), "links")
+        if found:
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+        # A link needs this many shared differences at least, so one of them is among the first ones of both sets.
+        shared = F.greatest(F.lit(1), F.ceil(F.col("both") / (2 * (100 + percent)))).cast("int")
+        first_ones = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.size("apart") - shared + 1))
+        members, _ = materialize(compared.select("region", "id", F.explode(first_ones).alias("value")).select(F.xxhash64("region", "value").alias("region"), "id"), "regions")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: ``id_col, n_shingles, component_id, kept``.
 
@@ -210,10 +284,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     shape = "tree int, " + ", ".join(f"key{k} long" for k in range(DEPTH // 2)) + ", id long, n_shingles long"
     order = ["tree", *(f"key{k}" for k in range(DEPTH // 2)), "id"]
-    trees = firsts.mapInArrow(_ordered, shape).repartitionByRange(*order).sortWithinPartitions(*order)
+    unordered = firsts.mapInArrow(_ordered, shape)
+    trees = unordered.repartitionByRange(*order).sortWithinPartitions(*order)
     pairs, _ = materialize(trees.mapInArrow(_candidates(percent), "a long, b long").groupBy("a", "b").agg(F.count(F.lit(1)).alias("trees")), "candidates")
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = unordered.select(F.xxhash64(*order[:-1]).alias("region"), "id")
+    crowded, _ = materialize(members.groupBy("region").count().where(F.col("count") > REGION).select("region"), "crowded-regions")
+    members, crowd = materialize(members.join(crowded, "region", "left_semi"), "regions")
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.select("id")).distinct()
     sets = _sets(rows.where("id is not null"), *materialize(ids, "candidate-list"))
     strongest = pairs.groupBy("b").agg(F.max_by("a", F.struct("trees", "a")).alias("a")).select("a", "b")
     linked, _ = materialize(_confirmed(strongest, sets, percent), "links")
@@ -225,6 +304,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     more, found = materialize(_confirmed(others.where("root_a != root_b").select("a", "b"), sets, percent), "links")
     if found:
         roots = connected_components(linked.unionByName(more))
+    if crowd:
+        roots = _joined_regions(members, sets, roots, percent)
 
     named = groups.join(roots.withColumnRenamed("node", "first"), "first", "left").select(*key, F.coalesce("root", "first").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

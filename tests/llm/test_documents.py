@@ -50,6 +50,24 @@ def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [8, near_dedup.CROWD])
+def test_near_duplicates_in_a_crowded_region(spark, monkeypatch, crowd):
+    """Copies of an invented text, each with another word changed, are similar to it but not to each other."""
+
+    def copies(name: str, count: int) -> list[str]:
+        words = [f"{name}{k}" for k in range(100)]
+        return [" ".join([*words[:at], f"changed{at}", *words[at + 1 :]]) for at in range(4, 96, 92 // count)]
+
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    whole = " ".join(f"first{k}" for k in range(100))
+    with_original = [*copies("first", 18), whole]
+    without = copies("second", 18)
+    docs = spark.createDataFrame(list(enumerate(with_original + without)), "doc_id long, text string")
+    rows = near_dedup.near_duplicates(docs).collect()
+    alone = {i: i for i in range(len(with_original), len(with_original + without))}
+    assert {r.doc_id: r.component_id for r in rows} == dict.fromkeys(range(len(with_original)), 0) | alone
+
+
 def test_token_ids_counts_and_files_agree_with_the_library(spark, documents, texts, tokenizer, nothing):
     library = Tokenizer.from_file(tokenizer)
     ids = {i: library.encode(t, add_special_tokens=False).ids for i, t in texts.items()}
