@@ -25,8 +25,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each group of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """One document for each group of near duplicates, texts that share at least 80 percent of their shingles."""
+    return near_dedup.drop_near_duplicates(docs, percent=80)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

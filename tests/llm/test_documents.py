@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regionstats.llm import byte_pairs, exact_dedup, mixing, near_dedup, token_counts, token_files
 
 
@@ -68,6 +69,13 @@ def test_near_duplicates_in_a_crowded_region(spark, monkeypatch, crowd):
     assert {r.doc_id: r.component_id for r in rows} == dict.fromkeys(range(len(with_original)), 0) | alone
 
 
+def test_pipeline_drops_texts_with_two_changed_words(spark):
+    words = [f"word{k}" for k in range(100)]
+    changed = [*words[:30], "other", *words[31:70], "another", *words[71:]]
+    docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.distinct_contents(spark, docs, "").collect()] == [0]
+
+
 def test_token_ids_counts_and_files_agree_with_the_library(spark, documents, texts, tokenizer, nothing):
     library = Tokenizer.from_file(tokenizer)
     ids = {i: library.encode(t, add_special_tokens=False).ids for i, t in texts.items()}
