@@ -104,12 +104,14 @@ def train(
     Of each class about ``per_class`` labelled texts are used, drawn by a hash
     of their ids. That bound makes the list of drawn ids small enough to send
     to every worker, so the texts themselves aren't shuffled. A fifth of them
-    is kept out of the counts to fit the curve. Missing labels and texts are
-    left out; without any label every text scores one half.
+    is kept out of the counts to fit the curve, whose constant is then set back
+    to the classes' true shares. Missing labels and texts are left out; without
+    any label every text scores one half.
     """
     known = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)").dropna()
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    share = F.when(F.col("toxic") == 1, min(1.0, per_class / sizes.get(1, 1))).otherwise(min(1.0, per_class / sizes.get(0, 1)))
+    ordinary, toxic = (min(1.0, per_class / sizes.get(label, 1)) for label in (0, 1))
+    share = F.when(F.col("toxic") == 1, toxic).otherwise(ordinary)
     draw = F.pmod(F.xxhash64("label_id"), F.lit(1 << 20))
     drawn = known.where(draw < share * (1 << 20)).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
@@ -145,7 +147,8 @@ def train(
 
     fitted = sample.where(kept_out).mapInArrow(compare, "likeliest double, mean double, toxic int").toPandas()
     if fitted["toxic"].nunique() == 2:
-        model.curve = fit_curve(fitted[["likeliest", "mean"]].to_numpy(), fitted["toxic"].to_numpy())
+        *weights, constant = fit_curve(fitted[["likeliest", "mean"]].to_numpy(), fitted["toxic"].to_numpy())
+        model.curve = (*weights, constant - float(np.log(toxic / ordinary)))
     return model
 
 

@@ -48,6 +48,15 @@ def test_toxicity_of_held_out_texts(spark, documents, nothing):
     assert len(untrained) == documents.count() and all(0 <= r.score <= 1 for r in untrained)
 
 
+def test_toxicity_keeps_the_share_of_toxic_texts(spark):
+    """Invented texts that tell nothing about their labels score the share of toxic ones, however few are drawn."""
+    draw = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(draw.choice("one two three four five six".split()) for _ in range(30))) for i in range(4000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity.score(docs, toxicity.train(docs, labels, per_class=400)).collect()]
+    assert 0.05 < np.mean(scores) < 0.2
+
+
 def test_vector_search_equals_all_scores(spark):
     draw = np.random.default_rng(2)
     vectors = np.round(draw.normal(size=(300, 6)), 1)
