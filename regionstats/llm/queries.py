@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionstats.llm import (
-    byte_pairs, exact_dedup, language_id, language_model, mixing, near_dedup, token_counts, token_files, toxicity, vector_search,
+    byte_pairs, decontamination, exact_dedup, language_id, language_model, mixing, near_dedup, token_counts, token_files, toxicity, vector_search,
 )
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -110,3 +110,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85% or more."""
     return near_dedup.near_duplicates(_documents(spark, data_dir))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and which items these are from."""
+    found = decontamination.benchmark_passages(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hit = decontamination.covered_words(F.col("spans"))
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
