@@ -45,10 +45,15 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The feature of each position of all texts in lower case, and where the texts begin."""
+    """The feature of each position of all texts in lower case, and where the texts begin.
+
+    Two spaces follow each text, so its last features hold nothing of the next one.
+    """
     raw, at = text_buffers(pc.utf8_lower(texts.cast(pa.large_string())))
-    letters = np.append(_LETTERS[raw], np.array([32, 32], np.uint32))
-    three = letters[:-2] << np.uint32(16) | letters[1:-1] << np.uint32(8) | letters[2:]
+    letters = np.full(len(raw) + 2 * len(at), 32, np.uint32)
+    places = np.arange(len(raw)) + 2 * np.repeat(np.arange(len(at) - 1), np.diff(at))
+    letters[places] = _LETTERS[raw]
+    three = letters[places] << np.uint32(16) | letters[places + 1] << np.uint32(8) | letters[places + 2]
     return (three * np.uint32(2654435761)) >> np.uint32(17), at
 
 

@@ -36,6 +36,16 @@ def test_languages_of_held_out_texts(documents, nothing):
     assert len(np.unique(codes, axis=0)) == 12
 
 
+def test_language_of_a_short_text_depends_on_nothing_else(documents):
+    model = language_id.train(documents)
+    texts = ["der", "the water", "a", "", None, "die", "of", "wasser und", "é"]
+    alone = [tuple(x[0] for x in model.predict(pa.array([t], pa.string()))) for t in texts]
+    for order in (range(9), reversed(range(9)), (4, 2, 0, 7, 5, 1, 3, 8, 6)):
+        order = list(order)
+        best, score = model.predict(pa.array([texts[i] for i in order], pa.string()))
+        assert list(zip(best, score, strict=True)) == [alone[i] for i in order]
+
+
 def test_toxicity_of_held_out_texts(spark, documents, nothing):
     """Invented texts; the made-up word "grumpf" stands for an insult."""
     draw = random.Random(1)
