@@ -16,7 +16,7 @@ import functools
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -224,13 +224,8 @@ def vocabulary(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``token_ids`` for every row: its text's ids as unsigned 32-bit little-endian integers.
-
-    A missing or empty text has no ids; ids may be null or repeat, and other
-    columns play no part. A special token's string inside a text becomes that
-    token, as tokenizers do by default.
-    """
+def _encoder(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn batches of ``id, text`` into ``id, token_ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -239,19 +234,42 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
             column = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32).tobytes()), data])
             yield pa.record_batch({"id": batch.column("id"), "token_ids": column})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
+    return encode
 
 
-def decode_documents(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
-    """``encoded`` (``id_col, token_ids``) with ``decoded_text``; missing ids decode to an empty text."""
+def _decoder(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add ``decoded_text`` to batches of ``id, token_ids``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "token_ids"):
             texts = [vocabulary(tokenizer).decode(np.frombuffer(x.as_py() or b"", dtype="<u4")) for x in batch.column("token_ids")]
             yield pa.record_batch({"id": batch.column("id"), "token_ids": batch.column("token_ids"), "decoded_text": pa.array(texts, pa.string())})
 
+    return decode
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``token_ids`` for every row: its text's ids as unsigned 32-bit little-endian integers.
+
+    A missing or empty text has no ids; ids may be null or repeat, and other
+    columns play no part. A special token's string inside a text becomes that
+    token, as tokenizers do by default.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(_encoder(tokenizer), f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
+    """``encoded`` (``id_col, token_ids``) with ``decoded_text``; missing ids decode to an empty text."""
     rows = encoded.select(F.col(id_col).alias("id"), "token_ids")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"id {kind}, token_ids binary, decoded_text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(_decoder(tokenizer), f"id {kind}, token_ids binary, decoded_text string").withColumnRenamed("id", id_col)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What :func:`decode_documents` gives for the encoded ``docs``, with one worker and one vocabulary for each task."""
+    encode, decode = _encoder(tokenizer), _decoder(tokenizer)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), f"id {kind}, token_ids binary, decoded_text string").withColumnRenamed("id", id_col)

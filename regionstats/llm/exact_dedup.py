@@ -59,9 +59,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row per distinct text, the one with the smallest id; columns stay as they are.
 
-    Rows repeated with the same id count once. Rows without an id are dropped
-    when a copy with an id exists; otherwise they have no id to keep them by
-    and are dropped as well.
+    Rows repeated with one id and text count once, different texts under one id
+    all stay. Of copies that all lack an id, one stays.
     """
-    keep = exact_groups(docs, id_col, text_col).select(F.col("keep_id").alias(id_col))
-    return docs.join(keep, id_col, "left_semi").dropDuplicates([id_col])
+    content = normalised_text(F.col(text_col))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.md5(content).alias("content_hash"), F.sha2(content, 256).alias("text_sha256"))
+    keys = ["content_hash", "text_sha256"]
+    first = exact_groups(docs, id_col, text_col).select(*(F.col(k).alias(f"kept_{k}") for k in keys), "keep_id")
+    same = F.col(f"document.{id_col}").eqNullSafe(F.col("keep_id"))
+    for key in keys:
+        same &= F.col(key) == F.col(f"kept_{key}")
+    return rows.join(first, same, "left_semi").dropDuplicates(keys).select("document.*")

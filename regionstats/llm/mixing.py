@@ -138,5 +138,6 @@ def _same(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with each row as often as ``mix`` takes it; rows without an id are left out."""
-    copies = mix.where("copies > 0").select(F.col(id_col).alias("_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).distinct()
-    return docs.join(copies, docs[id_col] == F.col("_id")).drop("_id", "_copy")
+    copies = mix.where("copies > 0").select(F.col(id_col).alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    return rows.join(copies, F.col(f"document.{id_col}") == F.col("taken_id")).select("document.*")

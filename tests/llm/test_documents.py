@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -33,6 +34,18 @@ def test_exact_duplicates(documents, texts, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
+def test_texts_without_an_id_or_sharing_one_stay(spark):
+    rows = [(1, "a"), (1, "b"), (None, "c"), (None, "c"), (None, "a"), (2, "b"), (None, None), (3, "")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, "a"), (1, "b"), (None, "c"), (3, "")]))
+
+
+def test_mixed_documents_keep_columns_of_any_name(documents):
+    given = documents.withColumnsRenamed({"kept": "_id", "target": "copy"}).withColumn("_copy", F.lit(1))
+    mix = mixing.mix_sources(given, (5, 2, 1), 1.5)
+    assert mixing.mixed_documents(given, mix).columns == given.columns
+
+
 def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
     sets = {}
     for i, text in texts.items():
@@ -82,6 +95,7 @@ def test_token_ids_counts_and_files_agree_with_the_library(spark, documents, tex
     rows = byte_pairs.decode_documents(byte_pairs.encode_documents(documents, tokenizer), tokenizer).collect()
     assert {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in rows} == ids
     assert {r.doc_id: r.decoded_text for r in rows} == texts
+    assert sorted(byte_pairs.encode_and_decode(documents, tokenizer).collect()) == sorted(rows)
     counts = token_counts.count_tokens(documents, tokenizer).collect()
     assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in counts} == {i: (len(texts[i].encode()), len(ids[i])) for i in ids}
 
