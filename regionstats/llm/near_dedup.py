@@ -7,13 +7,15 @@ The depth adapts to the region: where few documents share the shortest prefix,
 all of them are compared; where many do, only those that share a longer one,
 and neighbours keep the parts of the region connected.
 
-Some regions are crowded even at full depth. What their neighbours leave apart
-is compared with the majority of the region, the shingles that more than half of
-its sets have. Two sets that differ from it in different places are as far from
-each other as both distances add up to, so one set, the nearest to the majority,
-links all of those that are close enough. Any other link joins sets that share a
-difference; these form regions of at most half the size, treated the same way
-until they are small enough to compare all.
+Some regions are crowded even at full depth. Those that share sets are taken as
+one, so that each set is treated once. What neighbours leave apart is compared
+with the majority of the region, the shingles that more than half of its sets
+have. Two sets that differ from it in different places are as far from each other
+as both distances add up to, so one set, the nearest to the majority, links all of
+those that are close enough. Any other link joins sets that share a number of
+differences. Rare ones, which the majority lacks, are looked at first, and a set
+alone with its differences is done. The others form regions of at most half the
+size, treated the same way until they are small enough to compare all.
 All links are found like this without comparing all pairs.
 
 Candidates are confirmed on their full shingle sets. Equal sets are one node,
@@ -43,7 +45,7 @@ TREES, DEPTH, SHALLOW = 20, 6, 4
 #: Documents of a region that are all compared with each other.
 REGION = 8
 #: Sets of a crowded region that are all compared with each other, except those already linked.
-CROWD = 64
+CROWD = 16
 _DRAW = np.random.default_rng(5)
 _FACTORS = _DRAW.integers(0, 2**63, TREES * DEPTH, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 _STEPS = _DRAW.integers(0, 2**63, SHINGLE, dtype=np.int64).astype(U64) * U64(2) + U64(1)
@@ -217,32 +219,49 @@ def _differences(percent: int):
 
     Two sets are similar enough when ``(100 + percent) * differences`` is at most
     ``(100 - percent) * both sizes``. ``excess`` is one set's part in that, so sets
-    of one region whose excesses add up to 0 or less are always linked.
+    of one region whose excesses add up to 0 or less are always linked. What only
+    the set has comes before what only the majority has. ``least`` differences at
+    least are shared by any set that is similar but not linked like this: such a
+    set has as many of its own, and a size that the similarity allows.
     """
+    more, less = 100 + percent, 100 - percent
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            excess, apart = [], []
+            excess, least, apart = [], [], []
             for own, most in zip(batch.column("shingles"), batch.column("majority"), strict=True):
                 x = unpacked(own.as_py())
                 y = most.values.to_numpy().view(U64) if most.is_valid else np.zeros(0, U64)
-                apart.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
-                excess.append((100 + percent) * len(apart[-1]) - (100 - percent) * len(x))
-            yield pa.record_batch({"region": batch.column("region"), "id": batch.column("id"), "excess": pa.array(excess, pa.int64()), "apart": pa.array(apart, pa.list_(pa.int64()))})
+                apart.append(np.concatenate((np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True))).view(np.int64))
+                excess.append(more * len(apart[-1]) - less * len(x))
+                least.append(max(1, -((less * len(x) * (percent + 100) // percent - more * len(apart[-1])) // more)))
+            columns = {"excess": pa.array(excess, pa.int64()), "least": pa.array(least, pa.int64()), "apart": pa.array(apart, pa.list_(pa.int64()))}
+            yield pa.record_batch({"region": batch.column("region"), "id": batch.column("id"), **columns})
 
     return compare
 
 
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of each ``id``, itself where it has no link."""
+    return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def _parted(rows: DataFrame) -> DataFrame:
+    """The regions of ``rows`` (``region, root``) that hold several components, with ``n`` rows each."""
+    ends = [F.min("root").alias("low"), F.max("root").alias("high")]
+    return rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), *ends).where("low != high").select("region", "n")
+
+
 def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """``roots`` after every link between two sets of one region (``members``: ``region, id``)."""
+    firsts = members.groupBy("region").agg(F.min("id").alias("a"))
+    overlapping = connected_components(members.join(firsts, "region").select("a", F.col("id").alias("b")).distinct())
+    regions = overlapping.unionByName(overlapping.select(F.col("root").alias("node"), "root").distinct())
+    members = _rooted(regions.select(F.col("root").alias("region"), F.col("node").alias("id")), roots)
     while True:
-        named = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("region", "id", F.coalesce("root", "id").alias("root"))
-        parted = named.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        parted, found = materialize(parted.select("region", "n"), "parted-regions")
+        current, found = materialize(members.join(_parted(members), "region"), "region-members")
         if not found:
             return roots
-        current, _ = materialize(named.join(parted, "region"), "region-members")
-
         few = current.where(F.col("n") <= CROWD)
         first, second = (few.select("region", F.col("id").alias(end), F.col("root").alias(f"root_{end}")) for end in ("a", "b"))
         pairs = first.join(second, "region").where("a < b and root_a != root_b").select("a", "b").distinct()
@@ -251,7 +270,7 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         counts = many.select("region", "n", "shingles").mapInArrow(_values, "region long, n long, value long").groupBy("region", "n", "value").count()
         majority, _ = materialize(counts.where("2 * count > n").groupBy("region").agg(F.collect_list("value").alias("majority")), "majorities")
         compared = many.join(majority.withColumn("majority", F.sort_array("majority")), "region", "left").select("region", "id", "shingles", "majority")
-        compared, _ = materialize(compared.mapInArrow(_differences(percent), "region long, id long, excess long, apart array<long>"), "differences")
+        compared, _ = materialize(compared.mapInArrow(_differences(percent), "region long, id long, excess long, least long, apart array<long>"), "differences")
         nearest = compared.groupBy("region").agg(F.min(F.struct("excess", "id")).alias("nearest"))
         compared = compared.join(nearest, "region").withColumn("both", F.col("excess") + F.col("nearest.excess"))
         near = compared.where("both <= 0 and id != nearest.id").select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
@@ -260,9 +279,10 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         if found:
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         # A link needs this many shared differences at least, so one of them is among the first ones of both sets.
-        shared = F.greatest(F.lit(1), F.ceil(F.col("both") / (2 * (100 + percent)))).cast("int")
+        shared = F.greatest("least", F.ceil(F.col("both") / (2 * (100 + percent)))).cast("int")
         first_ones = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.size("apart") - shared + 1))
-        members, _ = materialize(compared.select("region", "id", F.explode(first_ones).alias("value")).select(F.xxhash64("region", "value").alias("region"), "id"), "regions")
+        members = _rooted(compared.select("region", "id", first_ones.alias("first_ones")), roots)
+        members = members.select(F.explode("first_ones").alias("value"), "region", "id", "root").select(F.xxhash64("region", "value").alias("region"), "id", "root")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
