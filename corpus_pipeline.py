@@ -36,9 +36,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with a checksum of the text decoded from them."""
-    path = queries.tokenizer_path()
-    encoded = byte_pairs.encode_documents(docs.select("doc_id", "text"), path)
-    return byte_pairs.decode_documents(encoded, path).select(
+    return byte_pairs.encode_and_decode(docs.select("doc_id", "text"), queries.tokenizer_path()).select(
         "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("decoded_text", 256).alias("decoded_sha256")
     )
 
