@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from regionstats.session import new_store
-from regionstats.sources.store import broadcast_if_small, materialize
+from regionstats.sources.store import broadcast_if_small, fresh_folder, materialize
 
 ANCESTOR = "ancestor_ons"
 DESCENDANT = "descendant_ons"
@@ -44,7 +43,7 @@ def transitive_closure(
     executor only recomputes the current round.
     """
     spark = lookup.sparkSession
-    folder = new_store(spark, "closure")
+    folder = fresh_folder(spark, "closure")
     nodes = lookup.where(F.col(node).isNotNull()).select(F.col(node).alias(ANCESTOR)).distinct()
     edges = (
         lookup.where(F.col(node).isNotNull() & F.col(parent).isNotNull())

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionstats.plans import cleaning, landing, measures, models, quarters, releases
+from regionstats.plans import backfill, cleaning, closure_updates, landing, measures, models, quarters, releases
+from regionstats.functions import file_name
 from regionstats.schemas import LANDING_PAGES
 from regionstats.session import new_store
-from regionstats.sources.store import TableStore
-from regionstats.sources import landed, links, workbook
+from regionstats.sources import landed, links, lookups, workbook
+from regionstats.sources.store import TableStore, kept, scratch
 from regionstats.sources.tables import read_table
 from regionstats.streaming import alerts, ingest
 
@@ -274,6 +275,21 @@ def refresh_from_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_releases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all releases at once, each by a run of its own; rows loaded and still current for each."""
+    with scratch(spark, "backfill-steps"):
+        return kept(backfill.backfill_releases(_store(spark, "backfill"), _cells(spark, data_dir)), "backfilled-releases")
+
+
+def update_region_closure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored closure up to the landed lookup files; the pairs added and removed."""
+    files = read_table(spark, data_dir, "landed_lookups")
+    there = not files.where(file_name("path") == lookups.LOOKUP_FILE).isEmpty()
+    with scratch(spark, "closure-steps"):
+        landed_lines = lookups.landed_lookup_lines(files) if there else None
+        return kept(closure_updates.update_region_closure(_store(spark, "closure"), _lookup(spark, data_dir), landed_lines), "closure-changes")
+
+
 def update_atomic_quarters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the quarters of the atomic tables that the latest workbooks changed; rows before and after."""
     return quarters.update_atomic_quarters(

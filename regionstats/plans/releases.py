@@ -281,26 +281,18 @@ def release_revisions(cells: DataFrame) -> DataFrame:
 def commit_release(store: TableStore, release_ids: DataFrame) -> DataFrame:
     """Record release ids in the stored ledger once each, stamped with one commit time.
 
-    Ids already in the ledger are skipped, so a rerun adds nothing. The new
-    version of the ledger is written in one step; a failure before it leaves
-    the previous ledger current. Returns the whole ledger after the commit.
+    Ids already in the ledger are skipped, so a rerun adds nothing. A failure
+    leaves the ledger as it was, and runs that commit at once all keep their
+    ids. Returns the whole ledger after the commit.
     """
-    ledger = store.read(LEDGER, PROCESSED_FILES)
-    fresh = (
-        release_ids.select(F.col("release_id").alias("filename"))
-        .where(F.col("filename").isNotNull())
-        .distinct()
-        .join(ledger.select("filename"), "filename", "left_anti")
-    )
-    # Release ids are a handful per run; fixing them first keeps the commit a single write.
-    new = sorted(r.filename for r in fresh.collect())
-    if not new:
-        return ledger
-    stamped = store.spark.createDataFrame([(i,) for i in new], "filename string").withColumn(
-        "processed_at", F.current_timestamp()
-    )
-    store.replace(LEDGER, ledger.unionByName(stamped))
-    return store.read(LEDGER)
+    ids = release_ids.select(F.col("release_id").alias("filename")).where("filename is not null").distinct()
+    given, _ = materialize(ids.withColumn("processed_at", F.current_timestamp()), "committed-releases")
+
+    def add(ledger: DataFrame) -> DataFrame | None:
+        fresh = given.join(ledger.select("filename"), "filename", "left_anti")
+        return None if fresh.isEmpty() else ledger.unionByName(fresh)
+
+    return store.update(LEDGER, add, PROCESSED_FILES)
 
 
 def seed_ledger(store: TableStore, ledger: DataFrame) -> None:
