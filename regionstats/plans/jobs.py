@@ -224,13 +224,19 @@ def suppressed_cell_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_workbook_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing sheets and bad header cells of every charger and vehicle workbook."""
-    return releases.validate_workbook_layout(_cells(spark, data_dir))
+    """Missing sheets and bad header cells of every charger and vehicle workbook, kept as a quarantine table."""
+    with scratch(spark, "layout-steps"):
+        return releases.quarantine_failures(_store(spark, "layout"), _cells(spark, data_dir))
 
 
 def merge_chargers_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every charger release merged into a stored current history, newest release winning."""
-    return releases.merge_chargers_history(_store(spark, "history"), _cells(spark, data_dir))
+    """Every charger release merged into a stored current history, newest release winning.
+
+    Workbooks with a wrong layout are quarantined instead.
+    """
+    store, cells = _store(spark, "history"), _cells(spark, data_dir)
+    with scratch(spark, "history-steps"):
+        return releases.merge_chargers_history(store, releases.valid_cells(cells, releases.quarantine_failures(store, cells)))
 
 
 def merge_vehicles_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

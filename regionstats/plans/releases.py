@@ -165,6 +165,17 @@ def validate_workbook_layout(cells: DataFrame) -> DataFrame:
     return missing.unionByName(bad)
 
 
+def quarantine_failures(store: TableStore, cells: DataFrame) -> DataFrame:
+    """Store the layout failures of ``cells`` as ``layout_quarantine``, unless they are there already, and return them."""
+    found, _ = materialize(validate_workbook_layout(cells), "layout-failures")
+
+    def differ(known: DataFrame) -> DataFrame | None:
+        same = known.exceptAll(found).isEmpty() and found.exceptAll(known).isEmpty()
+        return None if same and store.exists("layout_quarantine") else found
+
+    return store.update("layout_quarantine", differ, "path string, sheet string, problem string")
+
+
 def valid_cells(cells: DataFrame, failures: DataFrame) -> DataFrame:
     """Cells of workbooks with no layout failure."""
     return cells.join(failures.select("path").distinct(), "path", "left_anti")
@@ -503,7 +514,9 @@ GROUP BY release_id
 """
 
 MERGE_CHARGERS_HISTORY_SQL = f"""
-WITH r AS (SELECT * FROM ({CLEAN_CHARGERS_SQL}) WHERE region_ons IS NOT NULL),
+WITH failing AS (SELECT DISTINCT {sql_release('path')} AS release_id FROM ({VALIDATE_WORKBOOK_LAYOUT_SQL})
+                 WHERE contains({_SQL_FILE}, 'evci9001_')),
+r AS (SELECT * FROM ({CLEAN_CHARGERS_SQL}) WHERE region_ons IS NOT NULL AND release_id NOT IN (SELECT release_id FROM failing)),
 ranked AS (
     SELECT r.*, dense_rank() OVER (PARTITION BY r.region_ons, r.quarter
                                    ORDER BY o.last_period DESC, r.release_id DESC) AS newest
