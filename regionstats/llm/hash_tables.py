@@ -121,6 +121,8 @@ class HashTable:
                 continue
             at = slice(int(edges[part]), int(edges[part + 1]))
             stored = mapped_arrays(f"{self.folder}/{self.files[part]}")["keys"]
+            if not len(stored):
+                continue
             rows = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
             hit = stored[rows] == keys[at]
             yield int(part), at, rows[hit], hit

@@ -241,6 +241,49 @@ def _differences(percent: int):
     return compare
 
 
+def _value_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of region and value for each of a batch's ``first_ones``, and the row that has it."""
+    lists = batch.column("first_ones")
+    rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+    regions = mix(batch.column("region").to_numpy().view(U64))
+    return mix(lists.flatten().to_numpy().view(U64) ^ regions[rows]), rows
+
+
+def _sharing(compared: DataFrame) -> DataFrame:
+    """``region, id``: the sets of each region that share one of their ``first_ones``, as regions of their own.
+
+    Sets that are ``linked`` to the nearest one have their links, so a value
+    counts only where another set has it too. Values are counted as packed
+    hashes; those of a single set never become rows.
+    """
+    values = compared.agg(F.sum(F.size("first_ones"))).first()[0] or 0
+    ranges = 1 + int(values) // 5_000_000
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Partials(ranges)
+        for batch in batches:
+            keys, rows = _value_keys(batch)
+            weights = np.where(batch.column("linked").to_numpy(zero_copy_only=False), 1, 1 << 32)
+            yield from held.add(*counted(keys, weights[rows]))
+        yield from held.rest()
+
+    def several(table: pa.Table) -> tuple[dict[str, np.ndarray], dict[str, int]]:
+        keys, counts = merged(table)
+        open_ones = counts >> 32
+        return {"keys": keys[(open_ones > 0) & (open_ones + (counts & 0xFFFFFFFF) > 1)]}, {}
+
+    shared = build_table(compared.mapInArrow(hold, Partials.schema), "shared-values", ranges, several)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = _value_keys(batch)
+            distinct, which = np.unique(keys, return_inverse=True)
+            hits = np.flatnonzero((shared.find(distinct) >= 0)[which])
+            yield pa.record_batch({"region": keys[hits].view(np.int64), "id": batch.column("id").to_numpy()[rows[hits]]})
+
+    return materialize(compared.mapInArrow(emit, "region long, id long"), "regions")[0]
+
+
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """``rows`` with the ``root`` of each ``id``, itself where it has no link."""
     return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -281,8 +324,7 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         # A link needs this many shared differences at least, so one of them is among the first ones of both sets.
         shared = F.greatest("least", F.ceil(F.col("both") / (2 * (100 + percent)))).cast("int")
         first_ones = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.size("apart") - shared + 1))
-        members = _rooted(compared.select("region", "id", first_ones.alias("first_ones")), roots)
-        members = members.select(F.explode("first_ones").alias("value"), "region", "id", "root").select(F.xxhash64("region", "value").alias("region"), "id", "root")
+        members = _rooted(_sharing(compared.select("region", "id", (F.col("both") <= 0).alias("linked"), first_ones.alias("first_ones"))), roots)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
