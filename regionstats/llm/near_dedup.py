@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from regionstats.llm.arrays import U64, chunks, counted, mix, packed, unpacked, word_hashes
 from regionstats.llm.components import connected_components
-from regionstats.llm.hash_tables import Partials, build_table, merged
+from regionstats.llm.hash_tables import HELD_KEYS, Partials, build_table, merged
 from regionstats.sources.store import materialize
 
 #: Words of a shingle.
@@ -204,14 +204,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle of each set."""
+def _region_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets have each shingle, for each region: one row for a region now and then, with packed keys and counts."""
+    held: dict[int, tuple[int, list[np.ndarray]]] = {}
+    size = 0
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for region, (n, sets) in held.items():
+            keys, counts = counted(np.concatenate(sets))
+            yield pa.record_batch({"region": [region], "n": [n], "keys": [packed(keys)], "counts": [packed(counts)]})
+
     for batch in batches:
-        for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-            sets = [unpacked(x.as_py()).view(np.int64) for x in part.column("shingles")]
-            sizes = [len(x) for x in sets]
-            repeated = {c: np.repeat(part.column(c).to_numpy(), sizes) for c in ("region", "n")}
-            yield pa.record_batch({**repeated, "value": np.concatenate(sets)})
+        for region, n, own in zip(*(batch.column(c) for c in ("region", "n", "shingles")), strict=True):
+            values = unpacked(own.as_py())
+            held.setdefault(region.as_py(), (n.as_py(), []))[1].append(values)
+            size += len(values)
+            if size >= HELD_KEYS:
+                yield from rows()
+                held, size = {}, 0
+    yield from rows()
+
+
+def _majority(table: pa.Table) -> pa.Table:
+    """The shingles that more than half of a region's sets have."""
+    keys, counts = merged(table)
+    most = keys[2 * counts > table["n"][0].as_py()].view(np.int64)
+    return pa.table({"region": table["region"].slice(0, 1), "majority": pa.array([most], pa.list_(pa.int64()))})
 
 
 def _differences(percent: int):
@@ -310,9 +328,9 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         pairs = first.join(second, "region").where("a < b and root_a != root_b").select("a", "b").distinct()
 
         many = current.where(F.col("n") > CROWD).select("region", "n", "id").join(sets, "id")
-        counts = many.select("region", "n", "shingles").mapInArrow(_values, "region long, n long, value long").groupBy("region", "n", "value").count()
-        majority, _ = materialize(counts.where("2 * count > n").groupBy("region").agg(F.collect_list("value").alias("majority")), "majorities")
-        compared = many.join(majority.withColumn("majority", F.sort_array("majority")), "region", "left").select("region", "id", "shingles", "majority")
+        counts = many.select("region", "n", "shingles").mapInArrow(_region_counts, "region long, n long, keys binary, counts binary")
+        majority = counts.groupBy("region").applyInArrow(_majority, "region long, majority array<long>")
+        compared = many.join(majority, "region", "left").select("region", "id", "shingles", "majority")
         compared, _ = materialize(compared.mapInArrow(_differences(percent), "region long, id long, excess long, least long, apart array<long>"), "differences")
         nearest = compared.groupBy("region").agg(F.min(F.struct("excess", "id")).alias("nearest"))
         compared = compared.join(nearest, "region").withColumn("both", F.col("excess") + F.col("nearest.excess"))
