@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionstats.plans import backfill, cleaning, closure_updates, landing, measures, models, quarters, releases
+from regionstats.plans import (
+    backfill, cleaning, closure_updates, corrections, forecast, landing, measures, models, published, quarters, releases,
+)
 from regionstats.functions import file_name
 from regionstats.schemas import LANDING_PAGES
 from regionstats.session import new_store
@@ -131,6 +133,21 @@ def stalled_rollouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.stalled_rollouts(_vehicles_per_charger(spark, data_dir))
 
 
+def regional_disparity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly chargers are spread over the regions under each parent, measured against vehicles."""
+    return measures.regional_disparity(_vehicles_per_charger(spark, data_dir), _lookup(spark, data_dir))
+
+
+def suspect_charger_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charger figures that look like reporting errors."""
+    return measures.suspect_charger_figures(_chargers(spark, data_dir))
+
+
+def forecast_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of every region forecast for the coming year, and for the past year as a test."""
+    return forecast.forecast_vehicles(_rolled_vehicles(spark, data_dir), _registrations(spark, data_dir))
+
+
 def rank_regions_by_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five highest and lowest vehicles-per-charger regions per quarter."""
     return measures.rank_regions_by_ratio(_vehicles_per_charger(spark, data_dir), k=5)
@@ -244,6 +261,27 @@ def merge_vehicles_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.merge_vehicles_history(_store(spark, "history"), _cells(spark, data_dir))
 
 
+def vehicles_per_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plug-in vehicles per 1,000 people, from the stored histories of both kinds of workbook."""
+    chargers, vehicles = merge_chargers_history_job(spark, data_dir), merge_vehicles_history_job(spark, data_dir)
+    return measures.vehicles_per_head(vehicles, chargers, cleaning.clean_chargers_per_100k(_cells(spark, data_dir)))
+
+
+def charger_figures_as_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every charger figure ever published, with the releases that brought and replaced it."""
+    store, cells = _store(spark, "published"), _cells(spark, data_dir)
+    with scratch(spark, "published-steps"):
+        return published.publish_figures(store, releases.valid_cells(cells, releases.quarantine_failures(store, cells)))
+
+
+def load_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load charger workbooks that are new or whose content changed since the last run; what changed in each."""
+    store, cells = _store(spark, "deliveries"), _cells(spark, data_dir)
+    with scratch(spark, "delivery-steps"):
+        valid = releases.valid_cells(cells, releases.quarantine_failures(store, cells))
+        return kept(corrections.load_delivery(store, valid), "delivery-report")
+
+
 def release_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charger figures each release revised relative to the one before it."""
     return releases.release_revisions(_cells(spark, data_dir))

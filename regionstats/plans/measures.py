@@ -267,6 +267,76 @@ def rapid_share_shift(speeds: DataFrame) -> DataFrame:
     )
 
 
+def regional_disparity(ratios: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How far chargers are spread otherwise than vehicles over the regions under each parent code, per quarter.
+
+    ``misplaced_share`` is the share of a group's chargers that would have to
+    move to another of its regions for every region to have as many chargers
+    for each vehicle. It is NULL when the group has no chargers or no vehicles.
+    ``year_change`` compares it with the same quarter of the year before.
+    Totals are summed by group first, so a parent of very many regions is
+    never gathered in one task.
+    """
+    links = lookup.where(F.col("parent_ons").isNotNull()).select("region_ons", "parent_ons").distinct()
+    both = ratios.where(F.col("vehicles").isNotNull() & F.col("chargers").isNotNull())
+    members, _ = materialize(both.join(links, "region_ons").select("parent_ons", "quarter", "vehicles", "chargers"), "parent-groups")
+    totals = members.groupBy("parent_ons", "quarter").agg(
+        F.sum("vehicles").alias("all_vehicles"), F.sum("chargers").alias("all_chargers")
+    )
+    difference = F.abs(safe_ratio("chargers", "all_chargers") - safe_ratio("vehicles", "all_vehicles"))
+    groups = members.join(totals, ["parent_ons", "quarter"]).groupBy("parent_ons", "quarter").agg(
+        F.count(F.lit(1)).alias("regions"), (F.sum(difference) / 2).alias("misplaced_share")
+    )
+    year_before = Window.partitionBy("parent_ons").orderBy(F.year("quarter") * 4 + F.quarter("quarter")).rangeBetween(-4, -4)
+    return groups.withColumn("year_change", F.col("misplaced_share") - F.max("misplaced_share").over(year_before))
+
+
+def suspect_charger_figures(chargers: DataFrame) -> DataFrame:
+    """Charger figures that look like reporting errors, one row for each figure and problem.
+
+    A figure is ``too high`` when it is more than twice the larger of the
+    region's nearest earlier and later figures, and ``too low`` when it is less
+    than half the smaller one. ``fast above all`` marks more fast devices than
+    devices. Of repeated rows the greatest figure counts.
+    """
+    reported = chargers.where(F.col("region_ons").isNotNull()).groupBy("region_ons", "quarter").agg(
+        F.max("all_chargers").alias("all_chargers"), F.max("fast_chargers").alias("fast_chargers")
+    )
+    figures = reported.select(
+        "region_ons", "quarter", F.col("all_chargers").alias("devices"),
+        F.explode(F.create_map(*[x for m in ("all_chargers", "fast_chargers") for x in (F.lit(m), F.col(m))])).alias("measure", "figure"),
+    ).where(F.col("figure").isNotNull())
+    series = Window.partitionBy("region_ons", "measure").orderBy("quarter")
+    beside = figures.withColumn("before", F.lag("figure").over(series)).withColumn("after", F.lead("figure").over(series))
+    between = F.col("before").isNotNull() & F.col("after").isNotNull()
+    problems = F.array_compact(F.array(
+        F.when(between & (F.col("figure") > 2 * F.greatest("before", "after")), F.lit("too high")),
+        F.when(between & (2 * F.col("figure") < F.least("before", "after")), F.lit("too low")),
+        F.when((F.col("measure") == "fast_chargers") & (F.col("figure") > F.col("devices")), F.lit("fast above all")),
+    ))
+    return beside.select("region_ons", "quarter", "measure", F.explode(problems).alias("problem"), "figure", "before", "after")
+
+
+def vehicles_per_head(vehicle_history: DataFrame, charger_history: DataFrame, rates: DataFrame) -> DataFrame:
+    """Plug-in vehicles per 1,000 people by region and calendar quarter.
+
+    The workbooks hold no population, but a region's devices over its devices
+    per 100,000 people give it. ``rates`` are those of the release that each row
+    of the charger history comes from. Of several populations the greatest counts.
+    """
+    vehicles = vehicle_history.groupBy("region_ons", quarter_start("quarter").alias("quarter")).agg(F.sum("vehicles").alias("vehicles"))
+    rate = rates.groupBy("release_id", "region_ons", "quarter").agg(
+        # The least rate above 0 gives the greatest population.
+        F.min(F.when(F.col("all_chargers") != 0, F.col("all_chargers"))).alias("rate")
+    )
+    people = charger_history.where(F.col("all_chargers") != 0).join(rate, ["release_id", "region_ons", "quarter"]).groupBy(
+        "region_ons", quarter_start("quarter").alias("quarter")
+    ).agg(F.max(100_000 * F.col("all_chargers") / F.col("rate")).alias("people"))
+    return vehicles.join(people, ["region_ons", "quarter"]).where("vehicles is not null and people is not null").select(
+        "region_ons", "quarter", "vehicles", "people", (1000 * F.col("vehicles") / F.col("people")).alias("vehicles_per_1000")
+    )
+
+
 # Independent statements of the measures in SQL over views named after the stored tables.
 
 ALIGN_CHARGERS_TO_VEHICLE_QUARTERS_SQL = """
@@ -305,3 +375,38 @@ SELECT release_id, first_date, last_date, first_rapid, last_rapid,
          - (CASE WHEN first_total = 0 THEN NULL ELSE first_rapid / first_total END) AS share_shift
 FROM j
 """
+
+SUSPECT_CHARGER_FIGURES_SQL = """
+WITH reported AS (
+    SELECT region_ons, quarter, max(all_chargers) AS all_chargers, max(fast_chargers) AS fast_chargers
+    FROM chargers WHERE region_ons IS NOT NULL GROUP BY region_ons, quarter),
+figures AS (
+    SELECT region_ons, quarter, 'all_chargers' AS measure, all_chargers AS figure, NULL AS devices FROM reported
+    UNION ALL
+    SELECT region_ons, quarter, 'fast_chargers', fast_chargers, all_chargers FROM reported),
+beside AS (
+    SELECT *, lag(figure) OVER series AS before, lead(figure) OVER series AS after FROM figures WHERE figure IS NOT NULL
+    WINDOW series AS (PARTITION BY region_ons, measure ORDER BY quarter))
+SELECT region_ons, quarter, measure, 'too high' AS problem, figure, before, after FROM beside
+WHERE figure > 2 * before AND figure > 2 * after
+UNION ALL
+SELECT region_ons, quarter, measure, 'too low', figure, before, after FROM beside
+WHERE figure < before / 2 AND figure < after / 2
+UNION ALL
+SELECT region_ons, quarter, measure, 'fast above all', figure, before, after FROM beside WHERE figure > devices
+"""
+
+
+def vehicles_per_head_sql(vehicle_history_sql: str, charger_history_sql: str, rates_sql: str) -> str:
+    """SQL of :func:`vehicles_per_head` over statements giving its three inputs."""
+    return f"""
+WITH v AS (SELECT region_ons, CAST(date_trunc('quarter', quarter) AS DATE) AS quarter, sum(vehicles) AS vehicles
+           FROM ({vehicle_history_sql}) GROUP BY ALL),
+p AS (SELECT h.region_ons, CAST(date_trunc('quarter', h.quarter) AS DATE) AS quarter,
+             max(100000 * h.all_chargers / r.all_chargers) AS people
+      FROM ({charger_history_sql}) h JOIN ({rates_sql}) r
+        ON r.release_id = h.release_id AND r.region_ons = h.region_ons AND r.quarter = h.quarter
+      WHERE h.all_chargers <> 0 AND r.all_chargers <> 0 GROUP BY ALL)
+SELECT v.region_ons, v.quarter, vehicles, people, 1000 * vehicles / people AS vehicles_per_1000
+FROM v JOIN p ON p.region_ons = v.region_ons AND p.quarter = v.quarter WHERE vehicles IS NOT NULL
+"""
