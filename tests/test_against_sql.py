@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duck_connection
-from regionstats.plans import cleaning, jobs, measures, releases
+from regionstats.plans import cleaning, jobs, measures, published, releases
 from regionstats.sources import landed, links
 
 CASES = {
@@ -26,6 +26,10 @@ CASES = {
     "merge_vehicles_history": (jobs.merge_vehicles_history_job, releases.MERGE_VEHICLES_HISTORY_SQL),
     "release_revisions": (jobs.release_revisions_job, releases.RELEASE_REVISIONS_SQL),
     "refresh_release": (jobs.refresh_release_job, releases.REFRESH_RELEASE_SQL),
+    "suspect_charger_figures": (jobs.suspect_charger_figures_job, measures.SUSPECT_CHARGER_FIGURES_SQL),
+    "vehicles_per_head": (jobs.vehicles_per_head_job, measures.vehicles_per_head_sql(
+        releases.MERGE_VEHICLES_HISTORY_SQL, releases.MERGE_CHARGERS_HISTORY_SQL, cleaning.CLEAN_CHARGERS_PER_100K_SQL)),
+    "charger_figures_as_published": (jobs.charger_figures_as_published_job, published.CHARGER_FIGURES_AS_PUBLISHED_SQL),
     "list_landed_files": (jobs.list_landed_files_job, landed.LIST_LANDED_FILES_SQL),
     "extract_links": (jobs.extract_links_job, links.EXTRACT_LINKS_SQL),
     "discover_release": (jobs.discover_release_job, links.DISCOVER_RELEASE_SQL),
