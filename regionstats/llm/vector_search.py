@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 #: Vectors and queries that meet in one task.
 BLOCK, QUERIES = 8192, 1024
 #: Shares of the lists that are read before each look at the bounds.
-LEVELS = (0.25, 0.6)
+LEVELS = (0.9, 0.97)
 #: Times k vectors that may be left for exact scores.
 LEFT = 8
 
@@ -48,11 +48,25 @@ def _exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
     return np.float32 if most < 2**22 else np.float64 if most < 2**51 else np.int64
 
 
+def bounds(values: np.ndarray, rank: np.ndarray, lists: np.ndarray, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest scores that each vector can have for each query once ``depth`` entries of every list are read."""
+    n, kind = len(values), values.dtype
+    if depth == n:
+        scores = values @ queries.T
+        return scores, scores
+    rising, falling = np.maximum(queries, 0).T, np.minimum(queries, 0).T
+    high, low = rank >= n - depth, rank < depth
+    seen = (values * high) @ rising + (values * low) @ falling
+    unseen_high, unseen_low = (~high).astype(kind), (~low).astype(kind)
+    upper = seen + unseen_high @ (lists[n - depth - 1][:, None] * rising) + unseen_low @ (lists[depth][:, None] * falling)
+    lower = seen + unseen_high @ (lists[0][:, None] * rising) + unseen_low @ (lists[-1][:, None] * falling)
+    return lower, upper
+
+
 def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best vectors of a block, itself excepted: numbers of queries, ids and scores.
 
-    All vectors whose score equals the k-th best are returned, so ties can be
-    settled over all blocks.
+    Ties go to the smaller id, as they do over all blocks.
     """
     kind = _exact_type(vectors, queries)
     n = len(ids)
@@ -61,27 +75,22 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     np.put_along_axis(rank, order, np.arange(n)[:, None], axis=0)
     lists = np.take_along_axis(vectors, order, axis=0).astype(kind)
     values, queries = vectors.astype(kind), queries.astype(kind)
-    waiting, found = np.arange(len(queries)), []
+    waiting = np.arange(len(queries))
+    found = [(np.zeros(0, np.int64),) * 3]
     for level in (*LEVELS, 1.0):
         depth = min(n, math.ceil(level * n))
-        rising, falling = np.maximum(queries[waiting], 0).T, np.minimum(queries[waiting], 0).T
-        if depth == n:
-            lower = upper = values @ queries[waiting].T
-        else:
-            high, low = rank >= n - depth, rank < depth
-            seen = (values * high) @ rising + (values * low) @ falling
-            unseen_high, unseen_low = (~high).astype(kind), (~low).astype(kind)
-            upper = seen + unseen_high @ (lists[n - depth - 1][:, None] * rising) + unseen_low @ (lists[depth][:, None] * falling)
-            lower = seen + unseen_high @ (lists[0][:, None] * rising) + unseen_low @ (lists[-1][:, None] * falling)
+        lower, upper = bounds(values, rank, lists, queries[waiting], depth)
         own = ids[:, None] == query_ids[waiting][None, :]
         least = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
         lower = np.where(own, least, lower)
         bar = np.partition(lower, n - k, axis=0)[n - k] if n > k else np.full(len(waiting), least)
         open_ = (upper >= bar) & ~own
         done = open_.sum(axis=0) <= (LEFT * k if depth < n else n)
-        rows, columns = np.nonzero(open_[:, done])
-        chosen = waiting[done][columns]
-        found.append((chosen, ids[rows], np.einsum("ij,ij->i", values[rows], queries[chosen]).astype(np.int64)))
+        for column in np.flatnonzero(done):
+            query, rows = waiting[column], np.flatnonzero(open_[:, column])
+            scores = upper[rows, column] if depth == n else values[rows] @ queries[query]
+            best = np.lexsort((ids[rows], -scores))[:k]
+            found.append((np.full(len(best), query), ids[rows[best]], scores[best].astype(np.int64)))
         waiting = waiting[~done]
         if not len(waiting):
             break
@@ -92,12 +101,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     """For each vector that ``is_query`` holds for: its ``k`` best others as ``query_id, rank, vec_id, score``.
 
     Ties go to the smaller id; with fewer than ``k`` others, all are returned.
-    All vectors that take part must be equally long. An empty table gives an
-    empty result.
+    Vectors of unequal length raise an error. An empty table gives an empty
+    result.
     """
     whole = quantised(vectors, id_col, vector_col)
     asking = quantised(vectors.where(is_query), id_col, vector_col)
-    sizes = whole.agg(F.count(F.lit(1))).first()[0], asking.agg(F.count(F.lit(1))).first()[0]
+    n, length, longest = whole.agg(F.count(F.lit(1)), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if length != longest:
+        raise ValueError(f"vectors have from {length} to {longest} components")
+    sizes = n, asking.count()
     blocks, groups = (max(1, -(-n // size)) for n, size in zip(sizes, (BLOCK, QUERIES), strict=True))
     kind = whole.schema["id"].dataType.simpleString()
 
@@ -117,8 +129,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
                 queries, rows, scores = best_of_block(ids, _rows(row["v_values"], len(ids), length), asked, _rows(row["q_values"], len(asked), length), k)
                 yield pa.record_batch({"query_id": asked[queries], "vec_id": rows, "score": scores})
 
-    first = whole.select(F.size("vector")).first()
-    length = first[0] if first else 1
     meeting = packed(whole.select(F.col("id").cast("long"), "vector"), blocks, "v").withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     pairs = meeting.join(packed(asking.select(F.col("id").cast("long"), "vector"), groups, "q"), "q_block")
     found = pairs.repartition(blocks * groups, "v_block", "q_block").mapInArrow(search, "query_id long, vec_id long, score long")
