@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regionstats.sources.store import materialize
@@ -22,11 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = current.unionByName(current.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        hooked = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        hooked = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         lowest = hooked.groupBy("node").agg(F.min("root").alias("least"))
         inner = hooked.join(lowest, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        current, rows = materialize(inner.unionByName(lowest.withColumnRenamed("least", "root")).distinct(), "components")
-        state = rows, current.agg(F.bit_xor(F.xxhash64("node", "root"))).first()[0]
+        # A round never adds rows, so repeated ones need no shuffle of their own; the last round leaves one for each node.
+        seen = Observation()
+        changed = inner.unionByName(lowest.withColumnRenamed("least", "root")).observe(
+            seen, F.sum(F.xxhash64("node", "root").bitwiseAND(F.lit(0x7FFFFFFF))).alias("links")
+        )
+        current, rows = materialize(changed, "components")
+        state = rows, seen.get["links"]
         if state == before:
             return current
         before = state

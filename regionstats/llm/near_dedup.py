@@ -383,7 +383,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         others = others.join(named, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
     more, found = materialize(_confirmed(others.where("root_a != root_b").select("a", "b"), sets, percent), "links")
     if found:
-        roots = connected_components(linked.unionByName(more))
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     if crowd:
         roots = _joined_regions(members, sets, roots, percent)
 
