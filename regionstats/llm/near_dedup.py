@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from regionstats.llm.arrays import U64, chunks, counted, mix, packed, unpacked, word_hashes
 from regionstats.llm.components import connected_components
 from regionstats.llm.hash_tables import HELD_KEYS, Partials, build_table, merged
-from regionstats.sources.store import materialize
+from regionstats.sources.store import materialize, release
 
 #: Words of a shingle.
 SHINGLE = 5
@@ -357,10 +357,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed, _ = materialize(signatures(rows), "signatures")
-    key = ["n_shingles", "low", "high"]
-    filled = signed.where("n_shingles > 0 and id is not null")
-    groups = filled.groupBy(*key).agg(F.min("id").alias("first"))
-    firsts = filled.join(groups.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n_shingles", "trees")
+    key, filled = ["n_shingles", "low", "high"], "n_shingles > 0 and id is not null"
+    keyed, _ = materialize(signed.select("id", *key), "set-keys")
+    groups = keyed.where(filled).groupBy(*key).agg(F.min("id").alias("first"))
+    firsts = signed.where(filled).join(groups.select(F.col("first").alias("id")), "id", "left_semi")
+    firsts, _ = materialize(firsts.select("id", "n_shingles", "trees"), "first-signatures")
+    release(signed)
 
     shape = "tree int, " + ", ".join(f"key{k} long" for k in range(DEPTH // 2)) + ", id long, n_shingles long"
     order = ["tree", *(f"key{k}" for k in range(DEPTH // 2)), "id"]
@@ -371,6 +373,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     members = unordered.select(F.xxhash64(*order[:-1]).alias("region"), "id")
     crowded, _ = materialize(members.groupBy("region").count().where(F.col("count") > REGION).select("region"), "crowded-regions")
     members, crowd = materialize(members.join(crowded, "region", "left_semi"), "regions")
+    release(firsts)
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.select("id")).distinct()
     sets = _sets(rows.where("id is not null"), *materialize(ids, "candidate-list"))
@@ -389,7 +392,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     named = groups.join(roots.withColumnRenamed("node", "first"), "first", "left").select(*key, F.coalesce("root", "first").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return signed.select("id", *key).join(named, key, "left").select(
+    return keyed.join(named, key, "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
 
