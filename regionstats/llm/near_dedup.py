@@ -316,7 +316,7 @@ def _parted(rows: DataFrame) -> DataFrame:
 def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """``roots`` after every link between two sets of one region (``members``: ``region, id``)."""
     firsts = members.groupBy("region").agg(F.min("id").alias("a"))
-    overlapping = connected_components(members.join(firsts, "region").select("a", F.col("id").alias("b")).distinct())
+    overlapping = connected_components(members.join(firsts, "region").select("a", F.col("id").alias("b")))
     regions = overlapping.unionByName(overlapping.select(F.col("root").alias("node"), "root").distinct())
     members = _rooted(regions.select(F.col("root").alias("region"), F.col("node").alias("id")), roots)
     while True:
@@ -327,16 +327,17 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         first, second = (few.select("region", F.col("id").alias(end), F.col("root").alias(f"root_{end}")) for end in ("a", "b"))
         pairs = first.join(second, "region").where("a < b and root_a != root_b").select("a", "b").distinct()
 
-        many = current.where(F.col("n") > CROWD).select("region", "n", "id").join(sets, "id")
-        counts = many.select("region", "n", "shingles").mapInArrow(_region_counts, "region long, n long, keys binary, counts binary")
+        many = current.where(F.col("n") > CROWD).select("region", "n", "id")
+        counts = many.join(sets, "id").select("region", "n", "shingles").mapInArrow(_region_counts, "region long, n long, keys binary, counts binary")
         majority = counts.groupBy("region").applyInArrow(_majority, "region long, majority array<long>")
-        compared = many.join(majority, "region", "left").select("region", "id", "shingles", "majority")
+        # Majorities move to the sets: few regions share an id, while one region can hold a large part of the sets.
+        compared = many.join(majority, "region", "left").join(sets, "id").select("region", "id", "shingles", "majority")
         compared, _ = materialize(compared.mapInArrow(_differences(percent), "region long, id long, excess long, least long, apart array<long>"), "differences")
         nearest = compared.groupBy("region").agg(F.min(F.struct("excess", "id")).alias("nearest"))
         compared = compared.join(nearest, "region").withColumn("both", F.col("excess") + F.col("nearest.excess"))
         near = compared.where("both <= 0 and id != nearest.id").select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
 
-        links, found = materialize(_confirmed(pairs, sets, percent).unionByName(near).distinct(), "links")
+        links, found = materialize(_confirmed(pairs, sets, percent).unionByName(near), "links")
         if found:
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         # A link needs this many shared differences at least, so one of them is among the first ones of both sets.
