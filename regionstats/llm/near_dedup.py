@@ -260,21 +260,23 @@ def _differences(percent: int):
 
 
 def _value_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of region and value for each of a batch's ``first_ones``, and the row that has it."""
-    lists = batch.column("first_ones")
+    """An even hash of region and value for each of a batch's differences (``apart``), and the row that has it."""
+    lists = batch.column("apart")
     rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
     regions = mix(batch.column("region").to_numpy().view(U64))
-    return mix(lists.flatten().to_numpy().view(U64) ^ regions[rows]), rows
+    return mix(lists.flatten().to_numpy().view(U64) ^ regions[rows]) & ~U64(1), rows
 
 
 def _sharing(compared: DataFrame) -> DataFrame:
-    """``region, id``: the sets of each region that share one of their ``first_ones``, as regions of their own.
+    """``region, id``: the sets of each region that share one of their rarest differences, as regions of their own.
 
-    Sets that are ``linked`` to the nearest one have their links, so a value
-    counts only where another set has it too. Values are counted as packed
-    hashes; those of a single set never become rows.
+    All sets order differences by how many sets have them, so two sets that share
+    enough have one in common among the first ``firsts`` of both. Sets that are
+    ``linked`` to the nearest one have their links, so a value counts only where
+    another set has it too. Values are counted as packed hashes; those of a single
+    set never become rows, and values of the same sets make one region.
     """
-    values = compared.agg(F.sum(F.size("first_ones"))).first()[0] or 0
+    values = compared.agg(F.sum(F.size("apart"))).first()[0] or 0
     ranges = 1 + int(values) // 5_000_000
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,13 +284,16 @@ def _sharing(compared: DataFrame) -> DataFrame:
         for batch in batches:
             keys, rows = _value_keys(batch)
             weights = np.where(batch.column("linked").to_numpy(zero_copy_only=False), 1, 1 << 32)
-            yield from held.add(*counted(keys, weights[rows]))
+            holders = mix(batch.column("id").to_numpy()).view(np.int64)
+            # The even key adds up how many sets have the value, the odd one which.
+            yield from held.add(*counted(np.concatenate((keys, keys | U64(1))), np.concatenate((weights[rows], holders[rows]))))
         yield from held.rest()
 
     def several(table: pa.Table) -> tuple[dict[str, np.ndarray], dict[str, int]]:
-        keys, counts = merged(table)
-        open_ones = counts >> 32
-        return {"keys": keys[(open_ones > 0) & (open_ones + (counts & 0xFFFFFFFF) > 1)]}, {}
+        keys, sums = merged(table)
+        open_ones, linked = sums[::2] >> 32, sums[::2] & 0xFFFFFFFF
+        found = (open_ones > 0) & (open_ones + linked > 1)
+        return {"keys": keys[::2][found], "sets": (open_ones + linked)[found], "holders": sums[1::2][found]}, {}
 
     shared = build_table(compared.mapInArrow(hold, Partials.schema), "shared-values", ranges, several)
 
@@ -296,10 +301,16 @@ def _sharing(compared: DataFrame) -> DataFrame:
         for batch in batches:
             keys, rows = _value_keys(batch)
             distinct, which = np.unique(keys, return_inverse=True)
-            hits = np.flatnonzero((shared.find(distinct) >= 0)[which])
-            yield pa.record_batch({"region": keys[hits].view(np.int64), "id": batch.column("id").to_numpy()[rows[hits]]})
+            sets, holders = (found[which] for found in shared.values(distinct, "sets", "holders"))
+            order = np.lexsort((keys, holders, sets, rows))
+            sets, holders = sets[order], holders[order]
+            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            hits = np.flatnonzero((place < batch.column("firsts").to_numpy()[rows]) & (sets > 0))
+            again = (np.diff(rows[hits], prepend=-1) == 0) & (np.diff(holders[hits], prepend=0) == 0)
+            hits = hits[~again]
+            yield pa.record_batch({"region": holders[hits], "id": batch.column("id").to_numpy()[rows[hits]]})
 
-    return materialize(compared.mapInArrow(emit, "region long, id long"), "regions")[0]
+    return materialize(compared.mapInArrow(emit, "region long, id long").distinct(), "regions")[0]
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -342,8 +353,9 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         # A link needs this many shared differences at least, so one of them is among the first ones of both sets.
         shared = F.greatest("least", F.ceil(F.col("both") / (2 * (100 + percent)))).cast("int")
-        first_ones = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.size("apart") - shared + 1))
-        members = _rooted(_sharing(compared.select("region", "id", (F.col("both") <= 0).alias("linked"), first_ones.alias("first_ones"))), roots)
+        firsts = (F.size("apart") - shared + 1).alias("firsts")
+        sharers = compared.select("region", "id", (F.col("both") <= 0).alias("linked"), "apart", firsts).where("firsts > 0")
+        members = _rooted(_sharing(sharers), roots)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -82,6 +82,15 @@ def test_near_duplicates_in_a_crowded_region(spark, monkeypatch, crowd):
     assert {r.doc_id: r.component_id for r in rows} == dict.fromkeys(range(len(with_original)), 0) | alone
 
 
+def test_sets_with_several_common_differences_form_one_region(spark):
+    rows = [(7, 1, False, [10, 11, 12, 30], 4), (7, 2, False, [10, 11, 12, 40], 4), (7, 3, False, [30, 50], 2), (7, 4, False, [60], 1)]
+    compared = spark.createDataFrame(rows, "region long, id long, linked boolean, apart array<long>, firsts int")
+    regions = {}
+    for r in near_dedup._sharing(compared).collect():
+        regions.setdefault(r.region, []).append(r.id)
+    assert sorted(map(sorted, regions.values())) == [[1, 2], [1, 3]]
+
+
 def test_pipeline_drops_texts_with_two_changed_words(spark):
     words = [f"word{k}" for k in range(100)]
     changed = [*words[:30], "other", *words[31:70], "another", *words[71:]]

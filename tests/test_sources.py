@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import time
 import zipfile
 
 from regionstats.schemas import LANDED_FILES, LANDING_PAGES
 from regionstats.sources import landed, links, workbook
+from regionstats.sources.store import materialize
 
 NS = (
     'xmlns:office="urn:oasis:names:tc:opendocument:xmlns:office:1.0" '
@@ -171,3 +173,17 @@ def test_stored_workbook_round_trips_through_the_decoder(spark, sf0001):
         tables.append(f'<table:table table:name="{sheet}">{body}</table:table>')
     decoded = set(workbook.decode_ods(ods_bytes("".join(tables))))
     assert decoded == rows
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    assert materialize(spark.range(1000).groupBy("id").count(), "groups")[1] == 1000
+    waited = 0
+    while (left := shuffle_files() - before) and waited < 50:
+        time.sleep(0.1)
+        waited += 1
+    assert not left
