@@ -23,6 +23,8 @@ from regionstats.sources.store import broadcast_if_small
 
 CELL_KEY = ["path", "sheet", "row_idx", "col_idx"]
 ROW_KEY = ["path", "sheet", "row_idx"]
+#: Chosen cells that one task holds while it removes repeats (a few hundred bytes each).
+TASK_CELLS = 250_000
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -153,5 +155,12 @@ def chosen_values(
     )
     columns = headers.where(keep_columns).select("path", "sheet", "col_idx", *header_values)
     values = body.where(~is_id).join(columns, ["path", "sheet", "col_idx"])
-    chosen = values.join(broadcast_if_small(rows.where(keep_rows), "rows"), ROW_KEY)
+    wanted = broadcast_if_small(rows.where(keep_rows), "rows")
+    widths = columns.groupBy("path").agg(F.count(F.lit(1)).alias("width"))
+    count = wanted.groupBy("path").agg(F.count(F.lit(1)).alias("height")).join(widths, "path").agg(F.sum(F.col("width") * F.col("height"))).first()[0]
+    tasks = -(-(count or 0) // TASK_CELLS)
+    if tasks > 1:
+        # Repeats meet by row, in tasks of a fixed size; otherwise a task holds all cells of a file that compresses well.
+        values = values.repartition(tasks, *ROW_KEY)
+    chosen = values.join(wanted, ROW_KEY)
     return chosen.select(*CELL_KEY, *ids_by_header, *header_values, "value").distinct()

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cells import Date, cells_df, d
+from regionstats.operators import cells as cell_operators
 from regionstats.plans import cleaning
 from regionstats.sources.tables import read_table
 
@@ -142,3 +143,10 @@ def test_stray_space_in_vehicle_headers_changes_nothing(spark, sf0001):
     spaced = cells.withColumn("value", F.when((F.col("row_idx") == 5) & (F.col("value") == "Fuel"), "Fuel ").otherwise(F.col("value")))
     rows = Counter(map(tuple, cleaning.clean_ev_registrations(cells).collect()))
     assert rows and rows == Counter(map(tuple, cleaning.clean_ev_registrations(spaced).collect()))
+
+
+def test_vehicle_cells_are_spread_over_tasks_of_a_fixed_size(spark, sf0001, monkeypatch):
+    cells = read_table(spark, sf0001, "sheet_cells")
+    at_once = Counter(map(tuple, cleaning.clean_ev_registrations(cells).collect()))
+    monkeypatch.setattr(cell_operators, "TASK_CELLS", 2000)
+    assert at_once and at_once == Counter(map(tuple, cleaning.clean_ev_registrations(cells.unionByName(cells)).collect()))
