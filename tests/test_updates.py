@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +98,18 @@ def test_overlapping_loads_equal_one_merge(spark, sf0001):
     versions = store.versions("chargers_history")
     assert sorted(backfill.backfill_releases(store, cells).collect()) == sorted(rows)
     assert store.versions("chargers_history") == versions
+
+
+def test_runs_that_wait_are_merged_by_one_write(spark):
+    store = TableStore(spark, new_store(spark, "shared-merge"))
+    order = spark.createDataFrame([(f"r{i}", dt.date(2024, i, 1)) for i in (1, 2, 3)], releases.RELEASE_ORDER)
+    shared = backfill.SharedMerge(store, releases.VEHICLES, order)
+    rows = {f"r{i}": spark.createDataFrame([("E1", i, "Diesel", f"r{i}"), (f"E{i}", 9, "Diesel", f"r{i}")], "region_ons string, quarter int, fuel_type string, release_id string") for i in (1, 2, 3)}
+    with ThreadPoolExecutor(3) as pool:
+        with shared.turn:
+            runs = [pool.submit(shared.merge, release, own) for release, own in rows.items()]
+            while len(shared.waiting) < 3:
+                time.sleep(0.01)
+        for run in runs:
+            run.result()
+    assert store.versions("vehicles_history") == [1] and store.read("vehicles_history").count() == 6
