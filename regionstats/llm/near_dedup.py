@@ -13,8 +13,8 @@ with the majority of the region, the shingles that more than half of its sets
 have. Two sets that differ from it in different places are as far from each other
 as both distances add up to, so one set, the nearest to the majority, links all of
 those that are close enough. Any other link joins sets that share a number of
-differences. Rare ones, which the majority lacks, are looked at first, and a set
-alone with its differences is done. The others form regions of at most half the
+differences. The rarest are looked at first, and a set alone with its differences
+is done. The others form regions of at most half the
 size, treated the same way until they are small enough to compare all.
 All links are found like this without comparing all pairs.
 
