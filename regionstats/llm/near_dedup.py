@@ -15,7 +15,7 @@ as both distances add up to, so one set, the nearest to the majority, links all
 those that are close enough. Any other link joins sets that share a number of
 differences. The rarest are looked at first, and a set alone with its differences
 is done. The others form regions of at most half the
-size, treated the same way until they are small enough to compare all.
+size, treated the same way until one task can compare all sets of a region.
 All links are found like this without comparing all pairs.
 
 Candidates are confirmed on their full shingle sets. Equal sets are one node,
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.llm.arrays import U64, chunks, counted, mix, packed, unpacked, word_hashes
-from regionstats.llm.components import connected_components
+from regionstats.llm.components import block_roots, connected_components
 from regionstats.llm.hash_tables import HELD_KEYS, Partials, build_table, merged
 from regionstats.sources.store import materialize, release
 
@@ -44,8 +44,10 @@ SHINGLE = 5
 TREES, DEPTH, SHALLOW = 20, 6, 4
 #: Documents of a region that are all compared with each other.
 REGION = 8
-#: Sets of a crowded region that are all compared with each other, except those already linked.
-CROWD = 16
+#: Sets of a crowded region that one task compares with each other at once.
+CROWD = 64
+#: Shingles that such a comparison looks at together.
+COLUMNS = 4096
 _DRAW = np.random.default_rng(5)
 _FACTORS = _DRAW.integers(0, 2**63, TREES * DEPTH, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 _STEPS = _DRAW.integers(0, 2**63, SHINGLE, dtype=np.int64).astype(U64) * U64(2) + U64(1)
@@ -204,6 +206,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of these sets have in common, as a square table."""
+    rows = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders > 1
+    rows, columns = rows[several[which]], (np.cumsum(several) - 1)[which[several[which]]]
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(several.sum()), COLUMNS):
+        inside = (columns >= start) & (columns < start + COLUMNS)
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[rows[inside], columns[inside] - start] = 1
+        both += (has @ has.T).astype(np.int64)
+    np.fill_diagonal(both, [len(own) for own in sets])
+    return both
+
+
+def _region_links(percent: int):
+    """Compare all sets of a small region; its links come as one for each set that they lead to a smaller id."""
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, roots = table["id"].to_numpy(), table["root"].to_numpy()
+        sets = [unpacked(own.as_py()) for own in table["shingles"]]
+        both, sizes = common_sizes(sets), np.array([len(own) for own in sets])
+        similar = (100 * both >= percent * (sizes[:, None] + sizes - both)) & (roots[:, None] != roots)
+        one, other = np.nonzero(np.triu(similar))
+        node, root = block_roots(ids[one], ids[other])
+        return pa.table({"a": root, "b": node})
+
+    return link
+
+
 def _region_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many sets have each shingle, for each region: one row for a region now and then, with packed keys and counts."""
     held: dict[int, tuple[int, list[np.ndarray]]] = {}
@@ -334,9 +367,9 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         current, found = materialize(members.join(_parted(members), "region"), "region-members")
         if not found:
             return roots
-        few = current.where(F.col("n") <= CROWD)
-        first, second = (few.select("region", F.col("id").alias(end), F.col("root").alias(f"root_{end}")) for end in ("a", "b"))
-        pairs = first.join(second, "region").where("a < b and root_a != root_b").select("a", "b").distinct()
+        # The sets themselves move to their small regions, so no pair becomes a row unless it is a link.
+        few = current.where(F.col("n") <= CROWD).join(sets, "id").select("region", "id", "root", "shingles")
+        close = few.groupBy("region").applyInArrow(_region_links(percent), "a long, b long")
 
         many = current.where(F.col("n") > CROWD).select("region", "n", "id")
         counts = many.join(sets, "id").select("region", "n", "shingles").mapInArrow(_region_counts, "region long, n long, keys binary, counts binary")
@@ -348,7 +381,7 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         compared = compared.join(nearest, "region").withColumn("both", F.col("excess") + F.col("nearest.excess"))
         near = compared.where("both <= 0 and id != nearest.id").select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
 
-        links, found = materialize(_confirmed(pairs, sets, percent).unionByName(near), "links")
+        links, found = materialize(close.unionByName(near), "links")
         if found:
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         # A link needs this many shared differences at least, so one of them is among the first ones of both sets.

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,3 +143,13 @@ def test_budgets():
         best = max(7 * a + 5 * b + 3 * c for a in range(3) for b in range(3) for c in range(3) if 7 * a + 5 * b + 3 * c <= budget)
         taken = mixing.fit_budget(lengths, counts, budget)
         assert (taken <= counts).all() and best - 3 <= int(taken @ lengths) <= budget
+
+
+def test_small_regions_give_one_link_for_each_joined_set():
+    """Sets of numbers, made up for the test: 30 that differ in one number each, and one that is unlike them."""
+    sets = [np.array([*range(40), 100 + k], np.uint64) for k in range(30)] + [np.arange(20, 60, dtype=np.uint64)]
+    both = near_dedup.common_sizes(sets)
+    assert both.tolist() == [[len(np.intersect1d(x, y)) for y in sets] for x in sets]
+    region = pa.table({"region": [1] * 31, "id": range(31), "root": range(31), "shingles": [near_dedup.packed(x) for x in sets]})
+    links = near_dedup._region_links(85)(region)
+    assert links.to_pylist() == [{"a": 0, "b": k} for k in range(1, 30)]
