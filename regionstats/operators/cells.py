@@ -25,6 +25,8 @@ CELL_KEY = ["path", "sheet", "row_idx", "col_idx"]
 ROW_KEY = ["path", "sheet", "row_idx"]
 #: Chosen cells that one task holds while it removes repeats (a few hundred bytes each).
 TASK_CELLS = 250_000
+#: Bytes of stored cells that one task reads. They compress so well that Spark's usual 128 MB hold tens of millions of cells.
+READ_BYTES = 16 << 20
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -141,6 +143,8 @@ def chosen_values(
     other rows and columns are dropped at the scan and never shuffled. Each
     value cell comes once with its key, ids, derived columns and ``value``.
     """
+    # A task sorts the cells that identify its rows, so its memory follows from what it reads.
+    cells.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", READ_BYTES)
     scoped = select_sheets(cells, [sheet], path_filter)
     is_id = F.col("col_idx") <= id_columns
     headers = header_cells(scoped, header_row).select(
