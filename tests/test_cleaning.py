@@ -150,3 +150,15 @@ def test_vehicle_cells_are_spread_over_tasks_of_a_fixed_size(spark, sf0001, monk
     at_once = Counter(map(tuple, cleaning.clean_ev_registrations(cells).collect()))
     monkeypatch.setattr(cell_operators, "TASK_CELLS", 2000)
     assert at_once and at_once == Counter(map(tuple, cleaning.clean_ev_registrations(cells.unionByName(cells)).collect()))
+
+
+def test_vehicle_cells_are_read_in_small_parts(spark, tmp_path, monkeypatch):
+    """A task sorts what it reads, so a task gets one of these files and not as many as fit into Spark's usual split."""
+    grid = [["VEH0142"], ["Units"], [None], ["Source"], ["Units", "ONS Sort", "BodyType", "ONS Geography", "Fuel", "ONS Code", "Keepership", "2020 Q1"]]
+    cells_df(spark, ("landing/v1/veh0142.ods", "VEH0142", grid)).repartition(24).write.parquet(str(tmp_path / "cells"))
+    monkeypatch.setattr(cell_operators, "READ_BYTES", 1 << 20)
+    try:
+        cleaning.clean_ev_registrations(spark.read.parquet(str(tmp_path / "cells")))
+        assert spark.read.parquet(str(tmp_path / "cells")).rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
