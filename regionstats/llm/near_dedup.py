@@ -300,14 +300,15 @@ def _value_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return mix(lists.flatten().to_numpy().view(U64) ^ regions[rows]) & ~U64(1), rows
 
 
-def _sharing(compared: DataFrame) -> DataFrame:
+def _sharing(compared: DataFrame, *also: str) -> DataFrame:
     """``region, id``: the sets of each region that share one of their rarest differences, as regions of their own.
 
     All sets order differences by how many sets have them, so two sets that share
     enough have one in common among the first ``firsts`` of both. Sets that are
     ``linked`` to the nearest one have their links, so a value counts only where
     another set has it too. Values are counted as packed hashes; those of a single
-    set never become rows, and values of the same sets make one region.
+    set never become rows, and values of the same sets make one region. Long
+    columns named in ``also`` come with each id.
     """
     values = compared.agg(F.sum(F.size("apart"))).first()[0] or 0
     ranges = 1 + int(values) // 5_000_000
@@ -341,9 +342,9 @@ def _sharing(compared: DataFrame) -> DataFrame:
             hits = np.flatnonzero((place < batch.column("firsts").to_numpy()[rows]) & (sets > 0))
             again = (np.diff(rows[hits], prepend=-1) == 0) & (np.diff(holders[hits], prepend=0) == 0)
             hits = hits[~again]
-            yield pa.record_batch({"region": holders[hits], "id": batch.column("id").to_numpy()[rows[hits]]})
+            yield pa.record_batch({"region": holders[hits], **{c: batch.column(c).to_numpy()[rows[hits]] for c in ("id", *also)}})
 
-    return materialize(compared.mapInArrow(emit, "region long, id long").distinct(), "regions")[0]
+    return materialize(compared.mapInArrow(emit, ", ".join(f"{c} long" for c in ("region", "id", *also))).distinct(), "regions")[0]
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -384,11 +385,19 @@ def _joined_regions(members: DataFrame, sets: DataFrame, roots: DataFrame, perce
         links, found = materialize(close.unionByName(near), "links")
         if found:
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+        # Only links to sets outside the nearest one's component are left to find, and those sets are too far from the nearest one.
+        placed = _rooted(compared.select("region", "id", "excess", "least", "apart"), roots)
+        centres = placed.groupBy("region").agg(F.min(F.struct("excess", "id", "root")).alias("nearest"))
+        lowest, linked = F.col("nearest.excess"), F.col("root") == F.col("nearest.root")
+        other = F.when(linked, F.greatest(lowest, 1 - lowest)).otherwise(lowest)
         # A link needs this many shared differences at least, so one of them is among the first ones of both sets.
-        shared = F.greatest("least", F.ceil(F.col("both") / (2 * (100 + percent)))).cast("int")
+        shared = F.greatest("least", F.ceil((F.col("excess") + other) / (2 * (100 + percent)))).cast("int")
         firsts = (F.size("apart") - shared + 1).alias("firsts")
-        sharers = compared.select("region", "id", (F.col("both") <= 0).alias("linked"), "apart", firsts).where("firsts > 0")
-        members = _rooted(_sharing(sharers), roots)
+        sharers = placed.join(centres, "region").select("region", "id", "root", linked.alias("linked"), "apart", firsts).where("firsts > 0")
+        sharers, found = materialize(sharers, "sharers")
+        if not found:
+            return roots
+        members = _sharing(sharers, "root")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from regionstats.llm import byte_pairs, exact_dedup, mixing, near_dedup, token_counts, token_files
+from regionstats.sources.store import materialize
 
 
 def _words(text: str) -> list[str]:
@@ -92,6 +93,20 @@ def test_sets_with_several_common_differences_form_one_region(spark):
     assert sorted(map(sorted, regions.values())) == [[1, 2], [1, 3]]
 
 
+def test_connected_sets_form_no_further_regions(spark, monkeypatch):
+    """Sets of numbers, made up for the test: one component whose sets share differences in pairs, and one set apart."""
+    written = []
+    monkeypatch.setattr(near_dedup, "CROWD", 4)
+    monkeypatch.setattr(near_dedup, "materialize", lambda df, name: written.append((name, *materialize(df, name))) or written[-1][1:])
+    own = {k: [*range(80), *range(100 + 20 * (k // 2), 120 + 20 * (k // 2))] for k in range(12)} | {12: [*range(80), *range(900, 920)]}
+    members = spark.createDataFrame([(7, k) for k in own], "region long, id long")
+    sets = spark.createDataFrame([(k, near_dedup.packed(np.array(x, np.uint64))) for k, x in own.items()], "id long, shingles binary")
+    connected = [(k, 0) for k in range(1, 12)]
+    roots = near_dedup._joined_regions(members, sets, spark.createDataFrame(connected, "node long, root long"), 85)
+    assert sorted(map(tuple, roots.collect())) == connected
+    assert sum(rows for name, _, rows in written if name == "regions") == 0
+
+
 def test_pipeline_drops_texts_with_two_changed_words(spark):
     words = [f"word{k}" for k in range(100)]
     changed = [*words[:30], "other", *words[31:70], "another", *words[71:]]
