@@ -8,7 +8,7 @@ import time
 import zipfile
 
 from regionstats.schemas import LANDED_FILES, LANDING_PAGES
-from regionstats.sources import landed, links, workbook
+from regionstats.sources import landed, links, tables, workbook
 from regionstats.sources.store import materialize
 
 NS = (
@@ -187,3 +187,17 @@ def test_written_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
         waited += 1
     assert not left
+
+
+def test_tasks_grow_with_stored_cells(spark, tmp_path, monkeypatch):
+    def most_tasks(cells: int) -> int:
+        rows = spark.range(cells).selectExpr("'a.ods' path", "'1a' sheet", "int(id) row_idx", "1 col_idx", "'string' value_type", "uuid() value")
+        rows.write.parquet(f"{tmp_path}/{cells}/sheet_cells.parquet")
+        tables.read_table(spark, f"{tmp_path}/{cells}", "sheet_cells")
+        return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+
+    monkeypatch.setattr(tables, "CELL_BYTES", 10_000)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert most_tasks(20_000) > 3 * most_tasks(5_000) > 3 * usual
+    monkeypatch.undo()
+    assert most_tasks(10) == usual
