@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.functions import is_charger_workbook, release_id
-from regionstats.operators.cells import distinct_cells
+from regionstats.operators.cells import ROW_KEY, distinct_cells
 from regionstats.operators.history import newest_per_key
 from regionstats.plans import releases
 from regionstats.schemas import SHEET_CELLS
-from regionstats.sources.store import TableStore, materialize, write_counted
+from regionstats.sources.store import TableStore, materialize, release, write_counted
 
 WORKBOOKS, HISTORY = "loaded_workbooks", "chargers_history"
 WORKBOOKS_SCHEMA = "path string, release_id string, last_period date, fingerprint string, load string"
@@ -34,9 +34,9 @@ def _content(*columns: str) -> Column:
 
 
 def fingerprints(cells: DataFrame) -> DataFrame:
-    """``path, fingerprint`` of each workbook: equal for equal cells, whatever their order or repeats."""
+    """``path, fingerprint`` of each workbook: equal for equal cells, whatever their order. ``cells`` has each cell once."""
     columns = ["sheet", "row_idx", "col_idx", "value_type", "value"]
-    hashed = distinct_cells(cells).select("path", _content(*columns).alias("a"), _content(*reversed(columns)).alias("b"))
+    hashed = cells.select("path", _content(*columns).alias("a"), _content(*reversed(columns)).alias("b"))
     return hashed.groupBy("path").agg(F.concat_ws("-", F.count(F.lit(1)), F.hex(F.bit_xor("a")), F.hex(F.bit_xor("b"))).alias("fingerprint"))
 
 
@@ -75,24 +75,28 @@ def load_delivery(store: TableStore, cells: DataFrame) -> DataFrame:
     another figure. A delivery without changes writes nothing to the store.
     """
     spark = store.spark
-    cells = cells.where(is_charger_workbook("path"))
+    # Written once without repeats: a delivery can be a small part of a large table, or costly to derive.
+    # Rows of sheets meet in one task first, so their cells are sorted once.
+    delivered, _ = materialize(distinct_cells(cells.where(is_charger_workbook("path")).repartition(*ROW_KEY)), "delivered-cells")
     known = store.read(WORKBOOKS, WORKBOOKS_SCHEMA)
     old = known.select("path", F.col("fingerprint").alias("known_fingerprint"), F.col("load").alias("known_load"))
-    periods = releases.release_coverage(cells).select("path", "last_period")
+    periods = releases.release_coverage(delivered).select("path", "last_period")
     load = uuid.uuid4().hex
     given, _ = materialize(
-        fingerprints(cells).join(periods, "path").join(old, "path", "left").select(
+        fingerprints(delivered).join(periods, "path").join(old, "path", "left").select(
             "path", release_id("path").alias("release_id"), "last_period", "fingerprint", F.lit(load).alias("load"), "known_load",
             F.coalesce(F.col("fingerprint") != F.col("known_fingerprint"), F.lit(False)).alias("corrected"),
         ), "delivered-workbooks",
     )
     to_load = given.where("corrected or known_load is null").select("release_id").distinct()
     if to_load.isEmpty():
+        release(delivered)
         nothing = F.lit(0).cast("long")
         return given.select("path", "release_id", "corrected", nothing.alias("corrected_cells"), nothing.alias("changed_rows"))
 
     # Each load adds a folder to both records; rows of superseded loads are left out when reading.
-    write_counted(distinct_cells(releases.of_releases(cells, to_load)).select(*SHEET_CELLS.names), f"{store.root}/loaded_cells/load={load}")
+    write_counted(releases.of_releases(delivered, to_load).select(*SHEET_CELLS.names), f"{store.root}/loaded_cells/load={load}")
+    release(delivered)
     recorded = spark.read.schema(_CELLS_SCHEMA).parquet(f"{store.root}/loaded_cells")
     own = recorded.where(F.col("load") == load).drop("load")
     write_counted(releases._charger_rows(own), f"{store.root}/loaded_rows/load={load}")

@@ -53,6 +53,23 @@ def test_only_corrected_workbooks_are_merged_again(spark):
     assert _history(store)["A", "01"] == (10.0, "r1") and ("A", "04") not in _history(store)
 
 
+def test_a_delivery_is_read_once(spark):
+    """Cells can be costly to read or to derive, so each passes a single time, whether it is loaded or known already."""
+    store = TableStore(spark, new_store(spark, "read-once"))
+    cells = cells_df(spark, *FIRST, *SECOND)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    delivery = cells.mapInArrow(counted, cells.schema)
+    for times in (1, 2):
+        assert corrections.load_delivery(store, delivery).count() == 2
+        assert seen.value == times * cells.count()
+
+
 def _rows(figures):
     return {(r.region_ons, str(r.quarter)[5:7], r.from_release, r.until_release, r.all_chargers) for r in figures.collect()}
 
